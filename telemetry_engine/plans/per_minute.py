@@ -67,7 +67,7 @@ def per_minute_series(df: DataFrame, context: Mapping[str, str], end: dt.datetim
     """
     rows = filter_trailing_hour(filter_context(df, context), end)
     counts = rows.select(bucket_minute().alias("minute_ts")).groupBy("minute_ts").agg(
-        F.count(F.lit(1)).alias("txn_count")
+        F.count("*").alias("txn_count")
     )
     # At most 60 rows: one task sorts them, no range shuffle.
     return fill_minute_gaps(counts, end).coalesce(1).sortWithinPartitions("slot")
@@ -166,7 +166,7 @@ def txn_count_per_minute_all_contexts(
     """
     df = scan_table(spark, root, "data_collector")
     rows = filter_trailing_hour(df, end).withColumn("minute_ts", bucket_minute())
-    counts = rows.groupBy(*schemas.CONTEXT, "minute_ts").agg(F.count(F.lit(1)).alias("txn_count"))
+    counts = rows.groupBy(*schemas.CONTEXT, "minute_ts").agg(F.count("*").alias("txn_count"))
     start = minute_ts_literal(window_start(end))
     spine = (
         counts.select(*schemas.CONTEXT).distinct()
@@ -278,7 +278,7 @@ def txn_count_per_minute_requests(spark: SparkSession, root: str) -> DataFrame:
     activity = scan_table(spark, root, "data_collector").select(*schemas.CONTEXT, *schemas.CALENDAR_HOUR, "minutes")
     counts = (
         activity.join(cells, schemas.CONTEXT + schemas.CALENDAR_HOUR + ["minutes"], "inner")
-        .groupBy(*schemas.CONTEXT, "minute_ts").agg(F.count(F.lit(1)).alias("txn_count"))
+        .groupBy(*schemas.CONTEXT, "minute_ts").agg(F.count("*").alias("txn_count"))
     )
     out = asked.join(counts, schemas.CONTEXT + ["minute_ts"], "left")
     return out.select(
@@ -324,7 +324,7 @@ def request_context_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     requests = scan_table(spark, root, "minute_requests")
     activity = scan_table(spark, root, "data_collector")
-    exact = activity.groupBy(*schemas.CONTEXT).agg(F.count(F.lit(1)).alias("exact_rows"))
+    exact = activity.groupBy(*schemas.CONTEXT).agg(F.count("*").alias("exact_rows"))
     loose_cols = [f"_l_{c}" for c in schemas.CONTEXT]
     loose = exact.select(*[_loose(c).alias(n) for c, n in zip(schemas.CONTEXT, loose_cols)]).distinct()
     loose = loose.withColumn("_loose_hit", F.lit(True))
