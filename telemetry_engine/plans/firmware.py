@@ -1,0 +1,101 @@
+"""Firmware reports: versions per organisation, changes per device, daily rollout.
+
+Firmware text is normalised by removing surrounding white space and
+lower-casing, because devices report the same version in varying case and
+padding.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from telemetry_engine.functions.calendar import bucket_date, bucket_second
+from telemetry_engine.operators.timelines import with_previous
+from telemetry_engine.plans.tenants import _VALID_DATE, _VALID_SECOND
+from telemetry_engine.sources.tables import scan_table
+
+
+def normalise_firmware(col: str = "device_firmware") -> Column:
+    """Firmware without surrounding white space, lower-cased; null stays null."""
+    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+
+
+_NORM_SQL = r"lower(regexp_replace(device_firmware, '^\s+|\s+$', '', 'g'))"
+
+
+def firmware_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices and rows per organisation and normalised firmware."""
+    df = scan_table(spark, root, "data_collector").withColumn("firmware", normalise_firmware())
+    return df.groupBy("org_id", "firmware").agg(
+        F.count_distinct("device_id").alias("device_count"), F.count("*").alias("row_count")
+    )
+
+
+FIRMWARE_DISTRIBUTION_SQL = f"""
+SELECT org_id, {_NORM_SQL} AS firmware, count(DISTINCT device_id) AS device_count, count(*) AS row_count
+FROM data_collector GROUP BY ALL
+"""
+
+
+def firmware_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of normalised firmware per device in receive order
+    (bucket second, then device timestamp, then firmware).
+
+    Identical (device, second, timestamp, firmware) events collapse first;
+    the previous event of each device is found per device and day with a
+    carried-over last event of the previous active day.
+    """
+    events = (
+        scan_table(spark, root, "data_collector")
+        .where(F.col("device_id").isNotNull() & F.col("device_firmware").isNotNull())
+        .select("device_id", bucket_second().alias("_ts"), "timestamp", normalise_firmware().alias("firmware"))
+        .where(F.col("_ts").isNotNull())
+        .distinct()
+    )
+    paired = with_previous(events, "device_id", "_ts", value="firmware",
+                           tie=[F.col("timestamp"), F.col("firmware")])
+    changed = paired.where(F.col("_prev_value").isNotNull() & (F.col("_prev_value") != F.col("firmware")))
+    return changed.select("device_id", F.col("_ts").alias("changed_at"),
+                          F.col("_prev_value").alias("from_firmware"), F.col("firmware").alias("to_firmware"))
+
+
+FIRMWARE_CHANGES_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT device_id, make_timestamp(year, month, day, hour, minutes, seconds) AS ts, "timestamp",
+         {_NORM_SQL} AS firmware
+  FROM data_collector WHERE device_id IS NOT NULL AND device_firmware IS NOT NULL AND {_VALID_SECOND}
+), p AS (
+  SELECT device_id, ts, firmware,
+         lag(firmware) OVER (PARTITION BY device_id ORDER BY ts, "timestamp" NULLS FIRST, firmware) AS prev
+  FROM e
+)
+SELECT device_id, ts AS changed_at, prev AS from_firmware, firmware AS to_firmware
+FROM p WHERE prev IS NOT NULL AND prev <> firmware
+"""
+
+
+def firmware_rollout_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per normalised firmware and day: devices reporting it and their share
+    of all devices reporting any firmware that day."""
+    rows = (
+        scan_table(spark, root, "data_collector")
+        .select("device_id", normalise_firmware().alias("firmware"), bucket_date().alias("day_date"))
+        .where(F.col("device_id").isNotNull() & F.col("firmware").isNotNull() & F.col("day_date").isNotNull())
+        .distinct()
+    )
+    per = rows.groupBy("firmware", "day_date").agg(F.count("*").alias("device_count"))
+    day_total = rows.groupBy("day_date").agg(F.count_distinct("device_id").alias("_day_devices"))
+    out = per.join(day_total, "day_date")
+    return out.select("firmware", "day_date", "device_count",
+                      (F.col("device_count") / F.col("_day_devices")).alias("share_of_devices"))
+
+
+FIRMWARE_ROLLOUT_DAILY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT device_id, {_NORM_SQL} AS firmware, make_date(year, month, day) AS day_date
+  FROM data_collector WHERE device_id IS NOT NULL AND device_firmware IS NOT NULL AND {_VALID_DATE}
+), t AS (SELECT day_date, count(DISTINCT device_id) AS n FROM r GROUP BY day_date)
+SELECT firmware, day_date, count(*) AS device_count, count(*) / any_value(t.n) AS share_of_devices
+FROM r JOIN t USING (day_date) GROUP BY firmware, day_date
+"""
