@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from telemetry_engine import schemas
-from telemetry_engine.session import new_work_path
+from telemetry_engine.session import work_root
 
 
 class SchemaMismatch(ValueError):
@@ -179,8 +179,43 @@ def upsert_table(
     else:
         kept = stored_touched.join(incoming, list(key), "left_anti")
     merged = kept.select(*cols).unionByName(incoming.select(*cols))
+    # The merge reads the table it replaces: materialise it in the shared
+    # checkpoint folder first, so the overwrite no longer depends on the
+    # files it deletes.
+    _overwrite_partitions(merged, path, partition_by)
+    return read_partitioned(spark, path, schema)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    work_root(df.sparkSession)
+    write_partitioned(df.checkpoint(eager=True), path, partition_by, mode="overwrite")
+
+
+def replace_cells(
+    fresh: DataFrame,
+    touched: DataFrame,
+    path: str,
+    cell: Sequence[str],
+    partition_by: Sequence[str],
+    schema: T.StructType,
+) -> DataFrame:
+    """Replace every stored row of the ``touched`` cells with ``fresh``.
 
-    staging = new_work_path(spark, "upsert-staging")
-    write_partitioned(merged, staging, partition_by)
-    write_partitioned(read_partitioned(spark, staging, schema), path, partition_by, mode="overwrite")
+    ``touched`` lists the cells (values of ``cell``, which include the
+    partition columns) whose rows were recomputed.  Rows of other cells are
+    kept.  Dynamic overwrite only replaces partitions that receive rows, so
+    ``fresh`` should hold at least one row per touched cell (a marker row
+    where a cell has nothing else).  A rerun gives the same table.
+    """
+    spark = fresh.sparkSession
+    cols = [f.name for f in schema]
+    fresh = fresh.select(*cols)
+    if not _exists(spark, path):
+        write_partitioned(fresh, path, partition_by)
+        return read_partitioned(spark, path, schema)
+    stored = read_partitioned(spark, path, schema)
+    parts = touched.select(*partition_by).distinct()
+    kept = stored.join(parts, list(partition_by), "left_semi").join(touched.select(*cell).distinct(), list(cell), "left_anti")
+    merged = kept.select(*cols).unionByName(fresh)
+    _overwrite_partitions(merged, path, partition_by)
     return read_partitioned(spark, path, schema)
