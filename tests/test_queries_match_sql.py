@@ -19,6 +19,7 @@ MODULES = [
     "telemetry_engine.plans.approximate",
     "telemetry_engine.plans.graphs",
     "telemetry_engine.plans.anomalies",
+    "telemetry_engine.streaming.jobs",
 ]
 
 
