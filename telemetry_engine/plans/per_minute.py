@@ -257,9 +257,9 @@ def txn_count_per_minute_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every filed request: 60 zero-filled minute counts per valid request.
 
     Invalid requests are dropped first.  Each valid request expands to its 60
-    minutes; the distinct requested (context, minute) cells are joined with
-    the activity rows and counted there, so only requested minutes are
-    aggregated, and the counts are joined back to every request that asked.
+    minutes; the activity's per-minute counts are joined with the distinct
+    requested (context, minute) cells, and those counts are joined back to
+    every request that asked.
     Adaptive execution broadcasts the requested cells when they are small and
     shuffles otherwise.
     """
@@ -275,10 +275,12 @@ def txn_count_per_minute_requests(spark: SparkSession, root: str) -> DataFrame:
         "year": F.year("minute_ts"), "month": F.month("minute_ts"), "day": F.dayofmonth("minute_ts"),
         "hour": F.hour("minute_ts"), "minutes": F.minute("minute_ts"),
     })
-    activity = scan_table(spark, root, "data_collector").select(*schemas.CONTEXT, *schemas.CALENDAR_HOUR, "minutes")
-    counts = (
-        activity.join(cells, schemas.CONTEXT + schemas.CALENDAR_HOUR + ["minutes"], "inner")
-        .groupBy(*schemas.CONTEXT, "minute_ts").agg(F.count("*").alias("txn_count"))
+    # Activity is counted per stored minute first (combined map-side, so only
+    # one row per minute and context crosses the network), then matched to
+    # the requested cells.
+    per_cell = _count_per_minute(scan_table(spark, root, "data_collector"))
+    counts = per_cell.join(cells, schemas.CONTEXT + schemas.CALENDAR_HOUR + ["minutes"], "inner").select(
+        *schemas.CONTEXT, "minute_ts", "txn_count"
     )
     out = asked.join(counts, schemas.CONTEXT + ["minute_ts"], "left")
     return out.select(
