@@ -328,16 +328,28 @@ def request_context_coverage(spark: SparkSession, root: str) -> DataFrame:
     activity = scan_table(spark, root, "data_collector")
     exact = activity.groupBy(*schemas.CONTEXT).agg(F.count("*").alias("exact_rows"))
     loose_cols = [f"_l_{c}" for c in schemas.CONTEXT]
-    loose = exact.select(*[_loose(c).alias(n) for c, n in zip(schemas.CONTEXT, loose_cols)]).distinct()
-    loose = loose.withColumn("_loose_hit", F.lit(True))
+    # Normalised once per distinct context, after the aggregation: summing the
+    # exact counts keeps Catalyst from folding the two aggregates into one
+    # that would normalise every raw row.
+    loose = exact.groupBy(*[_loose(c).alias(n) for c, n in zip(schemas.CONTEXT, loose_cols)]).agg(
+        F.sum("exact_rows").alias("_loose_rows")
+    )
     req = requests.select("request_id", *schemas.CONTEXT).withColumns(
         {n: _loose(c) for c, n in zip(schemas.CONTEXT, loose_cols)}
     )
-    out = req.join(exact, schemas.CONTEXT, "left").join(loose, loose_cols, "left")
+    # Null-safe keys: an equi-join would infer not-null filters and push them,
+    # regular expressions included, below the aggregate onto every raw row.
+    # A request with a null field matches nothing.
+    loose = loose.select(*[F.col(n).alias(f"_k{n}") for n in loose_cols], "_loose_rows")
+    by_loose = [F.col(n).eqNullSafe(F.col(f"_k{n}")) for n in loose_cols]
+    complete = F.lit(True)
+    for c in schemas.CONTEXT:
+        complete = complete & F.col(c).isNotNull()
+    out = req.join(exact, schemas.CONTEXT, "left").join(loose, by_loose, "left")
     return out.select(
         "request_id",
         F.col("exact_rows").isNotNull().alias("exact_match"),
-        F.coalesce(F.col("_loose_hit"), F.lit(False)).alias("loose_match"),
+        (F.col("_loose_rows").isNotNull() & complete).alias("loose_match"),
         F.coalesce(F.col("exact_rows"), F.lit(0)).cast("long").alias("exact_rows"),
     )
 
