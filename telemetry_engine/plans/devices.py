@@ -180,8 +180,10 @@ def device_cohort_retention(spark: SparkSession, root: str, days: int = 14) -> D
         _activity(spark, root).where(F.col("device_id").isNotNull())
         .select("device_id", bucket_date().alias("_d")).where(F.col("_d").isNotNull()).distinct()
     )
-    # One row per device and active day: a device's window spans at most its active days.
-    active = active.withColumn("cohort_day", F.min("_d").over(Window.partitionBy("device_id")))
+    # One row per device and active day, so even the busiest device adds at
+    # most one row per day to the join with its first day.
+    first = active.groupBy("device_id").agg(F.min("_d").alias("cohort_day"))
+    active = active.join(first, "device_id")
     active = active.withColumn("day_offset", F.date_diff("_d", "cohort_day").cast("int"))
     hits = active.where(F.col("day_offset") < days).groupBy("cohort_day", "day_offset").agg(
         F.count("*").alias("active_devices")

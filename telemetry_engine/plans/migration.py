@@ -96,11 +96,13 @@ WITH leg AS (
     AND minutes IS NOT NULL AND seconds IS NOT NULL AND device_id IS NOT NULL
 ), legw AS (
   SELECT * FROM leg QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL}
-      ORDER BY "timestamp" DESC NULLS LAST, device_firmware DESC NULLS LAST, device_type DESC NULLS LAST) = 1
+      ORDER BY "timestamp" DESC NULLS LAST, device_firmware DESC NULLS LAST, device_type DESC NULLS LAST,
+               list_sort(map_entries(user_param)) DESC NULLS LAST) = 1
 ), curw AS (
   SELECT {_CURRENT_COLS} FROM data_collector QUALIFY row_number() OVER (PARTITION BY {_KEY_SQL}
       ORDER BY "timestamp" DESC NULLS LAST, data_points DESC NULLS LAST, device_firmware DESC NULLS LAST,
-               device_type DESC NULLS LAST, transaction_id DESC NULLS LAST, volume_size DESC NULLS LAST) = 1
+               device_type DESC NULLS LAST, transaction_id DESC NULLS LAST, volume_size DESC NULLS LAST,
+               list_sort(map_entries(user_param)) DESC NULLS LAST) = 1
 )
 SELECT {_CURRENT_COLS} FROM legw
 UNION ALL
