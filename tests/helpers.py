@@ -1,4 +1,7 @@
-"""Small hand-built activity tables for edge-case tests."""
+"""Small hand-built activity tables for edge-case tests.
+
+All tenants, devices and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 
