@@ -9,6 +9,8 @@ rerun (or a restart after a failure) gives the same target.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ def _stage_current(spark: SparkSession, root: str) -> str:
     return target
 
 
+def _quarantine_run(spark: SparkSession, quarantine: str | None, name: str) -> str:
+    """A new folder for this run's quarantined rows: under ``quarantine`` when
+    given (earlier runs' folders are left alone), else under the work root."""
+    if quarantine is None:
+        return new_work_path(spark, name)
+    return f"{quarantine.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
+
+
 def migrate_legacy(
     spark: SparkSession,
     root: str,
@@ -58,11 +68,11 @@ def migrate_legacy(
 ) -> DataFrame:
     """Upsert the legacy table under ``root`` into the partitioned current
     table at ``target``; legacy rows with a null key column are written to
-    ``quarantine`` instead.  Returns the target read back."""
+    a new run folder under ``quarantine`` instead.  Returns the target read
+    back."""
     legacy = scan_table(spark, root, "data_collector2")
     bad = null_key_predicate(schemas.LEGACY_KEY)
-    quarantine = quarantine or new_work_path(spark, "migration-quarantine")
-    legacy.where(bad).write.mode("overwrite").parquet(quarantine)
+    legacy.where(bad).write.parquet(_quarantine_run(spark, quarantine, "migration-quarantine"))
     rows = legacy_to_current(legacy.where(~bad), map_mode)
     return upsert_table(rows, target, schemas.KEY, schemas.CALENDAR_HOUR, schemas.CURRENT)
 
@@ -142,9 +152,9 @@ def validate_legacy_activity(spark: SparkSession, root: str, quarantine: str | N
     time, each with its reason; written to a quarantine folder and read back."""
     legacy = scan_table(spark, root, "data_collector2")
     bad = legacy_row_problems(legacy).where(F.col("reason").isNotNull()).select(*VALIDATION_COLUMNS, "reason")
-    quarantine = quarantine or new_work_path(spark, "legacy-quarantine")
-    bad.write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(quarantine).select(*VALIDATION_COLUMNS, "reason")
+    folder = _quarantine_run(spark, quarantine, "legacy-quarantine")
+    bad.write.parquet(folder)
+    return spark.read.parquet(folder).select(*VALIDATION_COLUMNS, "reason")
 
 
 VALIDATE_LEGACY_ACTIVITY_SQL = f"""

@@ -148,9 +148,10 @@ def upsert_table(
     null an ordinary key value.
 
     Only partitions that receive rows are rewritten: the merge of those
-    partitions is staged under the work root and then swapped in with dynamic
-    partition overwrite, so a rerun, or a restart after a failure, gives the
-    same table.  The partition columns must be part of the key.
+    partitions is checkpointed to the shared checkpoint folder and then
+    swapped in with dynamic partition overwrite, so a rerun, or a restart
+    after a failure, gives the same table.  The partition columns must be
+    part of the key.
     """
     if not set(partition_by) <= set(key):
         raise ValueError("partition columns must be part of the key")
