@@ -382,3 +382,23 @@ def stream_per_minute_alerts(
         return None
     alerts = read_partitioned(spark, alerts_path, ALERT_TABLE)
     return alerts.where(F.col("minute_ts").isNotNull()).drop("alert_date")
+
+
+# The crossings over the whole table, at the default threshold.
+STREAM_PER_MINUTE_ALERTS_SQL = f"""
+WITH m AS (
+  SELECT org_bucket, project_bucket, org_id, project_id, environment,
+         make_timestamp(year, month, day, hour, minutes, 0.0) AS minute_ts, count(*) AS c
+  FROM data_collector WHERE {_VALID_MINUTE} GROUP BY ALL
+), r AS (
+  SELECT *,
+    sum(c) OVER (PARTITION BY org_bucket, project_bucket, org_id, project_id, environment ORDER BY minute_ts
+                 RANGE BETWEEN INTERVAL 59 MINUTE PRECEDING AND CURRENT ROW) AS cur,
+    coalesce(sum(c) OVER (PARTITION BY org_bucket, project_bucket, org_id, project_id, environment ORDER BY minute_ts
+                 RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MINUTE PRECEDING), 0) AS prev
+  FROM m
+)
+SELECT org_bucket, project_bucket, org_id, project_id, environment, minute_ts,
+       CAST(cur AS BIGINT) AS trailing_count, CAST(prev AS BIGINT) AS previous_count
+FROM r WHERE cur >= {ALERT_THRESHOLD} AND prev < {ALERT_THRESHOLD}
+"""
