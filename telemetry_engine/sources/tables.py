@@ -91,10 +91,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mod
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a partitioned table in declared column order.
+    """Read back a partitioned table in declared column order; a table that
+    was never written reads as empty.
 
     Partition values are parsed back to the declared types, not inferred.
     """
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*[f.name for f in schema])
 
@@ -120,6 +123,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], ts_col: str = "timestamp")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable table (some data files)."""
     try:
         spark.read.parquet(path).schema
     except AnalysisException as exc:
@@ -168,7 +172,8 @@ def upsert_table(
         incoming = latest_per_key(incoming, key, ts_col)
 
     if not _exists(spark, path):
-        write_partitioned(incoming, path, partition_by)
+        # Append: the folder may exist already, empty, after an empty batch.
+        write_partitioned(incoming, path, partition_by, mode="append")
         return read_partitioned(spark, path, schema)
 
     stored = read_partitioned(spark, path, schema)
@@ -212,7 +217,7 @@ def replace_cells(
     cols = [f.name for f in schema]
     fresh = fresh.select(*cols)
     if not _exists(spark, path):
-        write_partitioned(fresh, path, partition_by)
+        write_partitioned(fresh, path, partition_by, mode="append")
         return read_partitioned(spark, path, schema)
     stored = read_partitioned(spark, path, schema)
     parts = touched.select(*partition_by).distinct()

@@ -61,3 +61,13 @@ def test_alerts_match_batch_crossings(spark, sf001):
     got = sorted(tuple(r) for r in out.collect())
     want = sorted(tuple(r) for r in batch.drop("alert_date").collect())
     assert got == want and len(got) > 0
+
+
+def test_empty_source_gives_empty_tables(spark):
+    from telemetry_engine import schemas
+
+    root = tempfile.mkdtemp(prefix="empty-")
+    spark.createDataFrame([], schemas.CURRENT).write.parquet(os.path.join(root, "data_collector.parquet"))
+    assert jobs.stream_hourly_aggregates(spark, root).count() == 0
+    assert jobs.stream_per_minute_alerts(spark, root).count() == 0
+    assert jobs.stream_device_last_seen(spark, root).count() == 0
