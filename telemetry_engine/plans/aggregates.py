@@ -22,6 +22,10 @@ from telemetry_engine.sources.tables import read_partitioned, scan_table, upsert
 
 
 
+# Row order inside stored aggregate files: hour, then tenant and device.
+HOURLY_SORT = ["hour"] + schemas.CONTEXT + ["device_id"]
+
+
 def hourly_counts(activity: DataFrame) -> DataFrame:
     """Rows per receive hour, tenant context and device (null device its own group)."""
     return activity.groupBy(*schemas.HOURLY_CELL).agg(F.count("*").alias("txn_count"))
@@ -31,7 +35,8 @@ def build_hourly_aggregates(spark: SparkSession, root: str, target: str | None =
     """Count current activity at the grain of the hourly aggregate table and
     write it partitioned by year, month, day; returns the stored table."""
     target = target or new_work_path(spark, "hourly_aggregator")
-    write_partitioned(hourly_counts(scan_table(spark, root, "data_collector")), target, schemas.CALENDAR_DAY)
+    write_partitioned(hourly_counts(scan_table(spark, root, "data_collector")), target, schemas.CALENDAR_DAY,
+                      sort_by=HOURLY_SORT)
     return read_partitioned(spark, target, schemas.HOURLY)
 
 
@@ -72,10 +77,12 @@ def upsert_hourly_aggregates(spark: SparkSession, root: str, target: str | None
         target = new_work_path(spark, "hourly_aggregator")
         stored = scan_table(spark, root, "hourly_aggregator")
         one_per_cell = stored.groupBy(*schemas.HOURLY_CELL).agg(F.max("txn_count").alias("txn_count"))
-        write_partitioned(one_per_cell.select(*schemas.HOURLY.names), target, schemas.CALENDAR_DAY)
+        write_partitioned(one_per_cell.select(*schemas.HOURLY.names), target, schemas.CALENDAR_DAY,
+                          sort_by=HOURLY_SORT)
     activity = scan_table(spark, root, "data_collector").where(F.col("device_id").isNotNull())
     fresh = hourly_counts(activity)
-    return upsert_table(fresh, target, schemas.HOURLY_CELL, schemas.CALENDAR_DAY, schemas.HOURLY, ts_col=None)
+    return upsert_table(fresh, target, schemas.HOURLY_CELL, schemas.CALENDAR_DAY, schemas.HOURLY, ts_col=None,
+                        sort_by=HOURLY_SORT)
 
 
 UPSERT_HOURLY_AGGREGATES_SQL = """

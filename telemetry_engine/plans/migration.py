@@ -35,7 +35,8 @@ def load_activity_partitioned(spark: SparkSession, root: str, target: str | None
     A file whose columns or types differ from the declaration is refused.
     """
     target = target or new_work_path(spark, "data_collector")
-    write_partitioned(scan_table(spark, root, "data_collector"), target, schemas.CALENDAR_HOUR)
+    write_partitioned(scan_table(spark, root, "data_collector"), target, schemas.CALENDAR_HOUR,
+                      sort_by=schemas.ACTIVITY_SORT)
     return read_partitioned(spark, target, schemas.CURRENT)
 
 
@@ -47,7 +48,7 @@ def _stage_current(spark: SparkSession, root: str) -> str:
     timestamp), to migrate into."""
     target = new_work_path(spark, "data_collector")
     current = latest_per_key(scan_table(spark, root, "data_collector"), schemas.KEY)
-    write_partitioned(current, target, schemas.CALENDAR_HOUR)
+    write_partitioned(current, target, schemas.CALENDAR_HOUR, sort_by=schemas.ACTIVITY_SORT)
     return target
 
 
@@ -74,7 +75,8 @@ def migrate_legacy(
     bad = null_key_predicate(schemas.LEGACY_KEY)
     legacy.where(bad).write.parquet(_quarantine_run(spark, quarantine, "migration-quarantine"))
     rows = legacy_to_current(legacy.where(~bad), map_mode)
-    return upsert_table(rows, target, schemas.KEY, schemas.CALENDAR_HOUR, schemas.CURRENT)
+    return upsert_table(rows, target, schemas.KEY, schemas.CALENDAR_HOUR, schemas.CURRENT,
+                        sort_by=schemas.ACTIVITY_SORT)
 
 
 def migrate_activity(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

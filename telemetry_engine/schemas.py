@@ -17,6 +17,10 @@ LEGACY_RENAMES = {"user_bucket": "org_bucket", "user_id": "org_id"}
 KEY = CALENDAR_HOUR + CONTEXT + ["minutes", "seconds", "device_id"]
 LEGACY_KEY = CALENDAR_HOUR + LEGACY_CONTEXT + ["minutes", "seconds", "device_id"]
 
+# Order of rows inside stored activity files: tenant first, then time, the
+# access path of the per-minute series.
+ACTIVITY_SORT = CONTEXT + ["minutes", "seconds"]
+
 # Grain of the hourly and daily aggregate tables.
 HOURLY_CELL = CALENDAR_HOUR + CONTEXT + ["device_id"]
 DAILY_CELL = CALENDAR_DAY + CONTEXT + ["device_id"]

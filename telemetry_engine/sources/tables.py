@@ -74,15 +74,26 @@ def scan_table(
     return df.select(*[f.name for f in schema])
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists") -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    mode: str = "errorifexists",
+    sort_by: Sequence[str] = (),
+) -> None:
     """Write a table partitioned by ``partition_by``.
 
     The rebalance hint lets adaptive execution split a hot partition value
     over several tasks and merge cold ones, so files stay near the advisory
-    size whatever the skew across hours.
+    size whatever the skew across hours.  ``sort_by`` orders rows inside each
+    file (after the partition columns the writer sorts by anyway), so Parquet
+    row-group statistics let tenant predicates skip row groups.
     """
+    rebalanced = df.hint("rebalance", *partition_by)
+    if sort_by:
+        rebalanced = rebalanced.sortWithinPartitions(*partition_by, *sort_by)
     (
-        df.hint("rebalance", *partition_by)
+        rebalanced
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -141,6 +152,7 @@ def upsert_table(
     schema: T.StructType,
     ts_col: str | None = "timestamp",
     null_safe_key: bool = False,
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``incoming`` into the partitioned table at ``path`` by key.
 
@@ -173,7 +185,7 @@ def upsert_table(
 
     if not _exists(spark, path):
         # Append: the folder may exist already, empty, after an empty batch.
-        write_partitioned(incoming, path, partition_by, mode="append")
+        write_partitioned(incoming, path, partition_by, mode="append", sort_by=sort_by)
         return read_partitioned(spark, path, schema)
 
     stored = read_partitioned(spark, path, schema)
@@ -188,13 +200,13 @@ def upsert_table(
     # The merge reads the table it replaces: materialise it in the shared
     # checkpoint folder first, so the overwrite no longer depends on the
     # files it deletes.
-    _overwrite_partitions(merged, path, partition_by)
+    _overwrite_partitions(merged, path, partition_by, sort_by)
     return read_partitioned(spark, path, schema)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
     work_root(df.sparkSession)
-    write_partitioned(df.checkpoint(eager=True), path, partition_by, mode="overwrite")
+    write_partitioned(df.checkpoint(eager=True), path, partition_by, mode="overwrite", sort_by=sort_by)
 
 
 def replace_cells(
