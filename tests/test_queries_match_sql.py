@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns what DuckDB returns for
+"""Every job that has SQL stated beside it returns what DuckDB returns for
 that SQL over the same tables, on the regular and the odd data set."""
 
 import importlib
@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 MODULES = [
     "telemetry_engine.plans.per_minute",

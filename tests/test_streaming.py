@@ -5,7 +5,7 @@ import tempfile
 
 from telemetry_engine.session import new_work_path
 from telemetry_engine.streaming import jobs
-from tests.oracle import assert_same, duckdb_rows
+from tests.sqlcheck import assert_same, duckdb_rows
 
 
 def _split(spark, root, table, parts):
@@ -18,7 +18,7 @@ def _split(spark, root, table, parts):
     return folder, [os.path.join(staged, f) for f in files]
 
 
-def _run_in_two_rounds(spark, sf001, table, fn, **kw):
+def _run_with_restart(spark, sf001, table, fn, **kw):
     folder, files = _split(spark, sf001, table, 4)
     src = os.path.join(folder, "incoming")
     os.makedirs(src)
@@ -33,22 +33,22 @@ def _run_in_two_rounds(spark, sf001, table, fn, **kw):
 
 
 def test_hourly_aggregates_restart(spark, sf001):
-    out = _run_in_two_rounds(spark, sf001, "data_collector", jobs.stream_hourly_aggregates)
+    out = _run_with_restart(spark, sf001, "data_collector", jobs.stream_hourly_aggregates)
     assert_same(out, sf001, jobs.STREAM_HOURLY_AGGREGATES_SQL)
 
 
 def test_minute_counts_restart(spark, sf001):
-    out = _run_in_two_rounds(spark, sf001, "data_collector", jobs.stream_txn_count_per_minute)
+    out = _run_with_restart(spark, sf001, "data_collector", jobs.stream_txn_count_per_minute)
     assert_same(out, sf001, jobs.STREAM_TXN_COUNT_PER_MINUTE_SQL)
 
 
 def test_device_state_restart(spark, sf001):
-    out = _run_in_two_rounds(spark, sf001, "data_collector", jobs.stream_device_last_seen)
+    out = _run_with_restart(spark, sf001, "data_collector", jobs.stream_device_last_seen)
     assert_same(out, sf001, jobs.STREAM_DEVICE_LAST_SEEN_SQL)
 
 
 def test_ingest_restart_exactly_once(spark, sf001):
-    out = _run_in_two_rounds(spark, sf001, "data_collector2", jobs.stream_ingest_legacy_activity)
+    out = _run_with_restart(spark, sf001, "data_collector2", jobs.stream_ingest_legacy_activity)
     assert_same(out, sf001, jobs.STREAM_INGEST_LEGACY_ACTIVITY_SQL)
 
 
@@ -56,7 +56,7 @@ def test_alerts_match_batch_crossings(spark, sf001):
     from telemetry_engine.plans.tenants import minute_counts
     from telemetry_engine.sources.tables import scan_table
 
-    out = _run_in_two_rounds(spark, sf001, "data_collector", jobs.stream_per_minute_alerts, threshold=8)
+    out = _run_with_restart(spark, sf001, "data_collector", jobs.stream_per_minute_alerts, threshold=8)
     batch = jobs.trailing_hour_crossings(minute_counts(scan_table(spark, sf001, "data_collector")), 8)
     got = sorted(tuple(r) for r in out.collect())
     want = sorted(tuple(r) for r in batch.drop("alert_date").collect())
