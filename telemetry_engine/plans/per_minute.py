@@ -278,7 +278,13 @@ def txn_count_per_minute_requests(spark: SparkSession, root: str) -> DataFrame:
     # Activity is counted per stored minute first (combined map-side, so only
     # one row per minute and context crosses the network), then matched to
     # the requested cells.
-    per_cell = _count_per_minute(scan_table(spark, root, "data_collector"))
+    # Only the hours some request asks for are counted: the semi join on the
+    # (at most two per request, bounded by the calendar) requested hours
+    # runs before the aggregation, and prunes hour partitions of a
+    # partitioned table at run time.
+    hours = cells.select(*schemas.CALENDAR_HOUR).distinct()
+    activity = scan_table(spark, root, "data_collector").join(hours, schemas.CALENDAR_HOUR, "left_semi")
+    per_cell = _count_per_minute(activity)
     counts = per_cell.join(cells, schemas.CONTEXT + schemas.CALENDAR_HOUR + ["minutes"], "inner").select(
         *schemas.CONTEXT, "minute_ts", "txn_count"
     )
