@@ -17,12 +17,7 @@ from pyspark.sql import functions as F
 
 from telemetry_engine import schemas
 from telemetry_engine.functions.calendar import bucket_minute, minute_ts_literal
-from telemetry_engine.operators.filters import (
-    context_predicate,
-    filter_context,
-    filter_trailing_hour,
-    trailing_hour_predicate,
-)
+from telemetry_engine.operators.filters import filter_context, filter_trailing_hour
 from telemetry_engine.operators.counts import count_per_minute as _count_per_minute
 from telemetry_engine.operators.series import WINDOW_MINUTES, fill_minute_gaps, window_start
 from telemetry_engine.sources.tables import scan_table
