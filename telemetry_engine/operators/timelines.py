@@ -3,9 +3,12 @@
 Consecutive-event logic (gaps, sessions, value changes) needs each device's
 events in time order.  A window partitioned by device alone would put the
 busiest device's whole history in one task.  These helpers partition by
-device *and day*: within a day a window does the work, and a small per-day
-summary (one row per device and day) carries the state across day
-boundaries.
+device *and time bucket* (a day, hour or minute): within a bucket a window
+does the work, and a small per-bucket summary (one row per device and
+bucket) carries the state across bucket boundaries.  Choose the bucket so
+that one device's events in one bucket fit a task: days suit events already
+collapsed to distinct seconds (at most 86,400 a day), minutes suit raw
+events.
 """
 
 from __future__ import annotations
@@ -14,15 +17,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, device: str, ts: str, value: str | None = None, tie: list[Column] | None = None) -> DataFrame:
+def _bucket(ts: str, unit: str) -> Column:
+    if unit == "day":
+        return F.to_date(F.col(ts))
+    if unit in ("hour", "minute"):
+        return F.date_trunc(unit, F.col(ts))
+    raise ValueError(f"unknown bucket {unit!r}")
+
+
+def with_previous(
+    df: DataFrame,
+    device: str,
+    ts: str,
+    value: str | None = None,
+    tie: list[Column] | None = None,
+    bucket: str = "day",
+) -> DataFrame:
     """Add ``_prev_ts`` (and ``_prev_value``): the previous event of the same
-    device in ``(ts, *tie)`` order, across day boundaries.
+    device in ``(ts, *tie)`` order, across bucket boundaries.
 
     The first event of a device gets nulls.
     """
     tie = tie or []
-    day = F.to_date(F.col(ts))
-    df = df.withColumn("_day", day)
+    df = df.withColumn("_day", _bucket(ts, bucket))
     order = [F.col(ts)] + tie
     w_day = Window.partitionBy(device, "_day").orderBy(*order)
     df = df.withColumn("_lag_ts", F.lag(ts).over(w_day))
@@ -44,12 +61,21 @@ def with_previous(df: DataFrame, device: str, ts: str, value: str | None = None,
     return df.drop("_lag_ts", "_lag_value", "_carry")
 
 
-def carry_forward(df: DataFrame, device: str, ts: str, marker: str, out: str, tie: list[Column] | None = None) -> DataFrame:
+def carry_forward(
+    df: DataFrame,
+    device: str,
+    ts: str,
+    marker: str,
+    out: str,
+    tie: list[Column] | None = None,
+    bucket: str = "day",
+) -> DataFrame:
     """Set ``out`` to the latest non-null ``marker`` at or before each event
-    of the device (e.g. the start of the session an event belongs to)."""
+    of the device (e.g. the start of the session an event belongs to).
+    Markers must grow with time, as session start times do."""
     tie = tie or []
     order = [F.col(ts)] + tie
-    df = df.withColumn("_day", F.to_date(F.col(ts)))
+    df = df.withColumn("_day", _bucket(ts, bucket))
     w_day = Window.partitionBy(device, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_within", F.max(marker).over(w_day))
     days = df.groupBy(device, "_day").agg(F.max(marker).alias("_day_marker"))

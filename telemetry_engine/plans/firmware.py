@@ -43,8 +43,8 @@ def firmware_changes(spark: SparkSession, root: str) -> DataFrame:
     (bucket second, then device timestamp, then firmware).
 
     Identical (device, second, timestamp, firmware) events collapse first;
-    the previous event of each device is found per device and day with a
-    carried-over last event of the previous active day.
+    the previous event of each device is found per device and minute with a
+    carried-over last event of the previous active minute.
     """
     events = (
         scan_table(spark, root, "data_collector")
@@ -53,8 +53,10 @@ def firmware_changes(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("_ts").isNotNull())
         .distinct()
     )
+    # Device timestamps make raw events nearly unique, so a busy device's day
+    # is too much for one task: order within minutes and carry across them.
     paired = with_previous(events, "device_id", "_ts", value="firmware",
-                           tie=[F.col("timestamp"), F.col("firmware")])
+                           tie=[F.col("timestamp"), F.col("firmware")], bucket="minute")
     changed = paired.where(F.col("_prev_value").isNotNull() & (F.col("_prev_value") != F.col("firmware")))
     return changed.select("device_id", F.col("_ts").alias("changed_at"),
                           F.col("_prev_value").alias("from_firmware"), F.col("firmware").alias("to_firmware"))

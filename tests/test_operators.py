@@ -94,3 +94,31 @@ def test_series_sums_to_filtered_rows(spark, events, end_hour, end_minute):
     assert sum(r.txn_count for r in out) == filter_trailing_hour(df, end).count()
     start = end - dt.timedelta(minutes=60)
     assert sum(r.txn_count for r in out) == sum(1 for h, m, _ in events if start <= D(2018, 1, 27, h, m) < end)
+
+
+event = st.tuples(
+    st.sampled_from(["a", "b"]),
+    st.integers(min_value=0, max_value=3),  # day offset
+    st.integers(min_value=0, max_value=2),  # minute
+    st.integers(min_value=0, max_value=2),  # second
+    st.sampled_from(["x", "y", "z"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(event, min_size=1, max_size=30), st.sampled_from(["day", "minute"]))
+def test_previous_event_matches_a_sorted_walk(spark, events, bucket):
+    from telemetry_engine.operators.timelines import with_previous
+
+    rows = [(dev, D(2024, 1, 1 + d, 23, m, s), v) for dev, d, m, s, v in set(events)]
+    df = spark.createDataFrame(rows, "device string, ts timestamp_ntz, v string")
+    got = {(r.device, r.ts, r.v): (r._prev_ts, r._prev_value)
+           for r in with_previous(df, "device", "ts", value="v", tie=[F.col("v")], bucket=bucket).collect()}
+    want = {}
+    for dev in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == dev), key=lambda r: (r[1], r[2]))
+        prev = (None, None)
+        for r in ordered:
+            want[r] = prev
+            prev = (r[1], r[2])
+    assert got == want
