@@ -71,3 +71,8 @@ def test_empty_source_gives_empty_tables(spark):
     assert jobs.stream_hourly_aggregates(spark, root).count() == 0
     assert jobs.stream_per_minute_alerts(spark, root).count() == 0
     assert jobs.stream_device_last_seen(spark, root).count() == 0
+
+
+def test_active_devices_restart(spark, sf001):
+    out = _run_with_restart(spark, sf001, "data_collector", jobs.stream_approx_active_devices_hourly)
+    assert_same(out, sf001, jobs.STREAM_APPROX_ACTIVE_DEVICES_HOURLY_SQL)
