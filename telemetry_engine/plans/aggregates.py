@@ -105,6 +105,49 @@ WHERE NOT EXISTS (
 """
 
 
+DAILY_SORT = schemas.CONTEXT + ["device_id"]
+
+
+def upsert_daily_aggregates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Refresh the daily aggregate table from current activity by cell key.
+
+    Same rules as the hourly refresh at day grain: cells the raw table covers
+    (null device ids skipped) get the new count, other stored cells keep
+    theirs (the largest non-null count when the stored table repeats a cell).
+    Partitioned by year and month; a rerun leaves the table unchanged.
+    """
+    partition_by = ["year", "month"]
+    if target is None:
+        target = new_work_path(spark, "daily_aggregator")
+        stored = scan_table(spark, root, "daily_aggregator").where(F.col("device_id").isNotNull())
+        one_per_cell = stored.groupBy(*schemas.DAILY_CELL).agg(F.max("txn_count").alias("txn_count"))
+        write_partitioned(one_per_cell.select(*schemas.DAILY.names), target, partition_by, sort_by=DAILY_SORT)
+    activity = scan_table(spark, root, "data_collector").where(F.col("device_id").isNotNull())
+    fresh = activity.groupBy(*schemas.DAILY_CELL).agg(F.count("*").alias("txn_count"))
+    return upsert_table(fresh, target, schemas.DAILY_CELL, partition_by, schemas.DAILY, ts_col=None,
+                        sort_by=DAILY_SORT)
+
+
+UPSERT_DAILY_AGGREGATES_SQL = """
+WITH fresh AS (
+  SELECT year, month, day, org_bucket, project_bucket, org_id, project_id, environment, device_id,
+         count(*) AS txn_count
+  FROM data_collector WHERE device_id IS NOT NULL GROUP BY ALL
+), old AS (
+  SELECT year, month, day, org_bucket, project_bucket, org_id, project_id, environment, device_id,
+         max(txn_count) AS txn_count
+  FROM daily_aggregator WHERE device_id IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM old
+WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.year = old.year AND f.month = old.month AND f.day = old.day
+    AND f.org_bucket = old.org_bucket AND f.project_bucket = old.project_bucket AND f.org_id = old.org_id
+    AND f.project_id = old.project_id AND f.environment = old.environment AND f.device_id = old.device_id)
+"""
+
+
 def device_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the daily aggregate table per device id (rows, not summed counts)."""
     return count_by_device(scan_table(spark, root, "daily_aggregator"))
