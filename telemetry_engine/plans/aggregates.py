@@ -114,6 +114,7 @@ def upsert_daily_aggregates(spark: SparkSession, root: str, target: str | None =
     Same rules as the hourly refresh at day grain: cells the raw table covers
     (null device ids skipped) get the new count, other stored cells keep
     theirs (the largest non-null count when the stored table repeats a cell).
+    Stored cells without a device id cannot be keyed and are dropped.
     Partitioned by year and month; a rerun leaves the table unchanged.
     """
     partition_by = ["year", "month"]
