@@ -129,27 +129,29 @@ def device_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Da
     """Sessions of each device: runs of rows with no silence over ``gap_minutes``.
 
     Rows are first reduced to (device, second, context) cells with counts;
-    session starts are found by comparing each second with the device's
-    previous one (day-partitioned, see ``operators.timelines``) and each cell
-    takes the latest start at or before it.
+    a session starts at a cell more than ``gap_minutes`` after the device's
+    previous cell (day-partitioned, see ``operators.timelines``), and each
+    cell takes the latest start at or before it.
     """
     cells = (
         _activity(spark, root).where(F.col("device_id").isNotNull())
         .withColumn("_ts", bucket_second()).where(F.col("_ts").isNotNull())
         .groupBy("device_id", "_ts", *schemas.CONTEXT).agg(F.count("*").alias("_n"))
+        .withColumn("_ctx", F.struct(*schemas.CONTEXT))
     )
-    secs = cells.groupBy("device_id", "_ts").agg(F.sum("_n").alias("_n"))
-    paired = with_previous(secs, "device_id", "_ts")
+    # Cells of one second follow each other with no gap, so only the first
+    # cell of a second can open a session.
+    tie = [F.col("_ctx")]
+    paired = with_previous(cells, "device_id", "_ts", tie=tie)
     gap_s = interval_seconds(F.col("_ts") - F.col("_prev_ts"))
     starts = paired.withColumn(
         "_start", F.when(F.col("_prev_ts").isNull() | (gap_s > gap_minutes * 60), F.col("_ts"))
     )
-    assigned = carry_forward(starts, "device_id", "_ts", "_start", "session_start").select("device_id", "_ts", "session_start")
-    tagged = cells.join(assigned, ["device_id", "_ts"])
+    tagged = carry_forward(starts, "device_id", "_ts", "_start", "session_start", tie=tie)
     return tagged.groupBy("device_id", "session_start").agg(
         F.max("_ts").alias("session_end"),
         F.sum("_n").cast("long").alias("txn_count"),
-        F.count_distinct(F.struct(*schemas.CONTEXT)).alias("context_count"),
+        F.count_distinct("_ctx").alias("context_count"),
     )
 
 
