@@ -25,6 +25,9 @@ def _bucket(ts: str, unit: str) -> Column:
     raise ValueError(f"unknown bucket {unit!r}")
 
 
+_COARSER = {"minute": "day", "hour": "day"}
+
+
 def with_previous(
     df: DataFrame,
     device: str,
@@ -36,29 +39,38 @@ def with_previous(
     """Add ``_prev_ts`` (and ``_prev_value``): the previous event of the same
     device in ``(ts, *tie)`` order, across bucket boundaries.
 
-    The first event of a device gets nulls.
+    Within a (device, bucket) a window finds the previous event.  The first
+    event of a bucket takes the last event of the device's previous non-empty
+    bucket, found on a summary with one row per device and bucket: for day
+    buckets by a window per device (at most one row per day), for finer
+    buckets by the same method one level up (minutes within their day, then
+    days), so no window ever holds more than a calendar-bounded number of a
+    device's rows.  The first event of a device gets nulls.
     """
     tie = tie or []
-    df = df.withColumn("_day", _bucket(ts, bucket))
     order = [F.col(ts)] + tie
-    w_day = Window.partitionBy(device, "_day").orderBy(*order)
-    df = df.withColumn("_lag_ts", F.lag(ts).over(w_day))
+    b = f"_b_{bucket}"
+    df = df.withColumn(b, _bucket(ts, bucket))
+    w = Window.partitionBy(device, b).orderBy(*order)
+    df = df.withColumn("_lag_ts", F.lag(ts).over(w))
     if value is not None:
-        df = df.withColumn("_lag_value", F.lag(value).over(w_day))
+        df = df.withColumn("_lag_value", F.lag(value).over(w))
 
-    # Last event of each device-day, then the previous day's last event.
-    last_struct = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                           *([F.col(value).alias("_v")] if value is not None else []))
-    days = df.groupBy(device, "_day").agg(F.max(last_struct).alias("_last"))
-    w_days = Window.partitionBy(device).orderBy("_day")
-    days = days.withColumn("_carry", F.lag("_last").over(w_days)).drop("_last")
-    df = df.join(days, [device, "_day"], "left")
-    df = df.withColumn("_prev_ts", F.coalesce(F.col("_lag_ts"), F.col("_carry._o0")))
+    event = F.struct(F.col(ts).alias("ts"), *([F.col(value).alias("v")] if value is not None else []))
+    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], event.alias("_e"))
+    buckets = df.groupBy(device, b).agg(F.max(ordered).getField("_e").alias("_last"))
+    if bucket == "day":
+        carry = buckets.withColumn("_carry", F.lag("_last").over(Window.partitionBy(device).orderBy(b)))
+    else:
+        up = with_previous(buckets.withColumn("_bts", F.col(b)), device, "_bts", value="_last", bucket=_COARSER[bucket])
+        carry = up.withColumn("_carry", F.col("_prev_value"))
+    df = df.join(carry.select(device, b, "_carry"), [device, b], "left")
+    df = df.withColumn("_prev_ts", F.coalesce(F.col("_lag_ts"), F.col("_carry.ts")))
     if value is not None:
         df = df.withColumn(
-            "_prev_value", F.when(F.col("_lag_ts").isNotNull(), F.col("_lag_value")).otherwise(F.col("_carry._v"))
+            "_prev_value", F.when(F.col("_lag_ts").isNotNull(), F.col("_lag_value")).otherwise(F.col("_carry.v"))
         )
-    return df.drop("_lag_ts", "_lag_value", "_carry")
+    return df.drop("_lag_ts", "_lag_value", "_carry", b)
 
 
 def carry_forward(
