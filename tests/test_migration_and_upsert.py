@@ -122,3 +122,11 @@ def test_size_report_empty_and_missing_tables(spark):
         aggregates.table_size_report_timed(spark, root)
     assert err.value.counts[0][:2] == ("data_collector", 0) and err.value.counts[1][:2] == ("hourly_aggregator", 0)
     assert err.value.table == "daily_aggregator"
+
+
+def test_timed_report_counts_match_the_single_job_report(spark, sf001):
+    timed = aggregates.table_size_report_timed(spark, sf001).collect()
+    assert [r.table_name for r in timed] == list(aggregates.MAIN_TABLES)
+    assert all(r.elapsed_s >= 0 for r in timed)
+    plain = {r.table_name: r.row_count for r in aggregates.table_size_report(spark, sf001).collect()}
+    assert {r.table_name: r.row_count for r in timed} == plain
