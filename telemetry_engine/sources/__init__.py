@@ -3,6 +3,7 @@
 from telemetry_engine.sources.tables import (
     SchemaMismatch,
     read_partitioned,
+    replace_cells,
     scan_table,
     table_path,
     upsert_table,
@@ -12,6 +13,7 @@ from telemetry_engine.sources.tables import (
 __all__ = [
     "SchemaMismatch",
     "read_partitioned",
+    "replace_cells",
     "scan_table",
     "table_path",
     "upsert_table",

@@ -167,7 +167,7 @@ def upsert_table(
     partitions is checkpointed to the shared checkpoint folder and then
     swapped in with dynamic partition overwrite, so a rerun, or a restart
     after a failure, gives the same table.  The partition columns must be
-    part of the key.
+    part of the key, and one writer at a time may upsert into a table.
     """
     if not set(partition_by) <= set(key):
         raise ValueError("partition columns must be part of the key")
