@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from telemetry_engine import schemas
 from telemetry_engine.functions.calendar import bucket_date
-from telemetry_engine.plans.tenants import _VALID_DATE, minute_counts
+from telemetry_engine.plans.calendar_sql import VALID_DATE
+from telemetry_engine.plans.tenants import minute_counts
 from telemetry_engine.sources.tables import scan_table
 
 # HLL sketch size: 2^14 buckets, about 0.8 % standard error, exact-count
@@ -44,7 +45,7 @@ def approx_distinct_devices_per_org_day(spark: SparkSession, root: str) -> DataF
 # Exact counts: the estimate equals them for the small groups of the test tables.
 APPROX_DISTINCT_DEVICES_PER_ORG_DAY_SQL = f"""
 SELECT org_id, make_date(year, month, day) AS day_date, count(DISTINCT device_id) AS approx_devices
-FROM data_collector WHERE {_VALID_DATE} GROUP BY ALL
+FROM data_collector WHERE {VALID_DATE} GROUP BY ALL
 """
 
 QUANTILE_ACCURACY = 10000

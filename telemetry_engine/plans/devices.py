@@ -22,7 +22,7 @@ from telemetry_engine.functions.calendar import (
     minute_ts_literal,
 )
 from telemetry_engine.operators.timelines import carry_forward, with_previous
-from telemetry_engine.plans.tenants import _VALID_DATE, _VALID_SECOND
+from telemetry_engine.plans.calendar_sql import VALID_DATE, VALID_SECOND
 from telemetry_engine.sources.tables import scan_table
 
 
@@ -60,7 +60,7 @@ WITH both_tables AS (
 SELECT device_id, min(make_timestamp(year, month, day, hour, minutes, seconds)) AS first_seen,
        max(make_timestamp(year, month, day, hour, minutes, seconds)) AS last_seen, count(*) AS row_count,
        count(DISTINCT (org_bucket, project_bucket, org_id, project_id, environment)) AS context_count
-FROM both_tables WHERE device_id IS NOT NULL AND device_id <> '' AND {_VALID_SECOND}
+FROM both_tables WHERE device_id IS NOT NULL AND device_id <> '' AND {VALID_SECOND}
 GROUP BY device_id
 """
 
@@ -91,7 +91,7 @@ def silent_devices(spark: SparkSession, root: str, cutoff: dt.datetime = SILENCE
 SILENT_DEVICES_SQL = f"""
 WITH r AS (
   SELECT device_id, make_timestamp(year, month, day, hour, minutes, seconds) AS ts
-  FROM data_collector WHERE device_id IS NOT NULL AND device_id <> '' AND {_VALID_SECOND}
+  FROM data_collector WHERE device_id IS NOT NULL AND device_id <> '' AND {VALID_SECOND}
 )
 SELECT device_id, max(ts) AS last_seen, count(*) AS rows_in_week
 FROM r WHERE ts >= TIMESTAMP '2026-03-03 00:00:00' AND ts < TIMESTAMP '2026-03-10 00:00:00'
@@ -116,7 +116,7 @@ def device_activity_gaps(spark: SparkSession, root: str, min_hours: float = 6.0)
 DEVICE_ACTIVITY_GAPS_SQL = f"""
 WITH s AS (
   SELECT DISTINCT device_id, make_timestamp(year, month, day, hour, minutes, seconds) AS ts
-  FROM data_collector WHERE device_id IS NOT NULL AND {_VALID_SECOND}
+  FROM data_collector WHERE device_id IS NOT NULL AND {VALID_SECOND}
 ), p AS (
   SELECT device_id, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS gap_start, ts AS gap_end FROM s
 )
@@ -159,7 +159,7 @@ DEVICE_SESSIONS_SQL = f"""
 WITH r AS (
   SELECT device_id, make_timestamp(year, month, day, hour, minutes, seconds) AS ts,
          org_bucket, project_bucket, org_id, project_id, environment
-  FROM data_collector WHERE device_id IS NOT NULL AND {_VALID_SECOND}
+  FROM data_collector WHERE device_id IS NOT NULL AND {VALID_SECOND}
 ), s AS (SELECT DISTINCT device_id, ts FROM r),
 f AS (
   SELECT device_id, ts,
@@ -200,7 +200,7 @@ def device_cohort_retention(spark: SparkSession, root: str, days: int = 14) -> D
 DEVICE_COHORT_RETENTION_SQL = f"""
 WITH a AS (
   SELECT DISTINCT device_id, make_date(year, month, day) AS d
-  FROM data_collector WHERE device_id IS NOT NULL AND {_VALID_DATE}
+  FROM data_collector WHERE device_id IS NOT NULL AND {VALID_DATE}
 ), c AS (SELECT device_id, min(d) AS cohort_day FROM a GROUP BY device_id),
 sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM c GROUP BY cohort_day),
 hits AS (
@@ -247,7 +247,7 @@ def daily_active_devices_rolling(spark: SparkSession, root: str, window_days: in
 DAILY_ACTIVE_DEVICES_ROLLING_SQL = f"""
 WITH a AS (
   SELECT DISTINCT org_id, device_id, make_date(year, month, day) AS d
-  FROM data_collector WHERE device_id IS NOT NULL AND {_VALID_DATE}
+  FROM data_collector WHERE device_id IS NOT NULL AND {VALID_DATE}
 ), span AS (SELECT org_id, min(d) AS lo, max(d) AS hi FROM a GROUP BY org_id),
 days AS (SELECT org_id, CAST(g AS DATE) AS day_date FROM span, generate_series(lo, hi, INTERVAL 1 DAY) t(g))
 SELECT days.org_id, days.day_date,
@@ -281,7 +281,7 @@ def clock_skew_report(spark: SparkSession, root: str) -> DataFrame:
 CLOCK_SKEW_REPORT_SQL = f"""
 WITH r AS (
   SELECT device_id, epoch(make_timestamp(year, month, day, hour, minutes, seconds)) - epoch("timestamp") AS lag
-  FROM data_collector WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL AND {_VALID_SECOND}
+  FROM data_collector WHERE device_id IS NOT NULL AND "timestamp" IS NOT NULL AND {VALID_SECOND}
 )
 SELECT device_id, count(*) AS rows, min(lag) AS min_lag_s, max(lag) AS max_lag_s, avg(lag) AS avg_lag_s,
        count(*) FILTER (WHERE lag > 3600) AS late_rows, count(*) FILTER (WHERE lag < 0) AS ahead_rows
@@ -303,7 +303,7 @@ LATE_ROWS_SQL = f"""
 WITH r AS (
   SELECT org_bucket, project_bucket, org_id, project_id, environment, device_id,
          make_timestamp(year, month, day, hour, minutes, seconds) AS bucket_ts, "timestamp"
-  FROM data_collector WHERE "timestamp" IS NOT NULL AND {_VALID_SECOND}
+  FROM data_collector WHERE "timestamp" IS NOT NULL AND {VALID_SECOND}
 )
 SELECT *, epoch(bucket_ts) - epoch("timestamp") AS lag_s FROM r WHERE epoch(bucket_ts) - epoch("timestamp") > 3600
 """

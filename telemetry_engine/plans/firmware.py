@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetry_engine.functions.calendar import bucket_date, bucket_second
 from telemetry_engine.operators.timelines import with_previous
-from telemetry_engine.plans.tenants import _VALID_DATE, _VALID_SECOND
+from telemetry_engine.plans.calendar_sql import VALID_DATE, VALID_SECOND
 from telemetry_engine.sources.tables import scan_table
 
 
@@ -66,7 +66,7 @@ FIRMWARE_CHANGES_SQL = f"""
 WITH e AS (
   SELECT DISTINCT device_id, make_timestamp(year, month, day, hour, minutes, seconds) AS ts, "timestamp",
          {_NORM_SQL} AS firmware
-  FROM data_collector WHERE device_id IS NOT NULL AND device_firmware IS NOT NULL AND {_VALID_SECOND}
+  FROM data_collector WHERE device_id IS NOT NULL AND device_firmware IS NOT NULL AND {VALID_SECOND}
 ), p AS (
   SELECT device_id, ts, firmware,
          lag(firmware) OVER (PARTITION BY device_id ORDER BY ts, "timestamp" NULLS FIRST, firmware) AS prev
@@ -96,7 +96,7 @@ def firmware_rollout_daily(spark: SparkSession, root: str) -> DataFrame:
 FIRMWARE_ROLLOUT_DAILY_SQL = f"""
 WITH r AS (
   SELECT DISTINCT device_id, {_NORM_SQL} AS firmware, make_date(year, month, day) AS day_date
-  FROM data_collector WHERE device_id IS NOT NULL AND device_firmware IS NOT NULL AND {_VALID_DATE}
+  FROM data_collector WHERE device_id IS NOT NULL AND device_firmware IS NOT NULL AND {VALID_DATE}
 ), t AS (SELECT day_date, count(DISTINCT device_id) AS n FROM r GROUP BY day_date)
 SELECT firmware, day_date, count(*) AS device_count, count(*) / any_value(t.n) AS share_of_devices
 FROM r JOIN t USING (day_date) GROUP BY firmware, day_date

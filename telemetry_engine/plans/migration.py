@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from telemetry_engine import schemas
 from telemetry_engine.functions.calendar import bucket_second
 from telemetry_engine.operators.migration import legacy_to_current, null_key_predicate
-from telemetry_engine.plans.tenants import _VALID_SECOND
+from telemetry_engine.plans.calendar_sql import VALID_SECOND
 from telemetry_engine.session import new_work_path
 from telemetry_engine.sources.tables import (
     latest_per_key,
@@ -171,7 +171,7 @@ FROM data_collector2
 WHERE year IS NULL OR month IS NULL OR day IS NULL OR hour IS NULL OR user_bucket IS NULL
    OR project_bucket IS NULL OR user_id IS NULL OR project_id IS NULL OR environment IS NULL
    OR minutes IS NULL OR seconds IS NULL OR device_id IS NULL OR device_id = ''
-   OR NOT ({_VALID_SECOND})
+   OR NOT ({VALID_SECOND})
 """
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from telemetry_engine import schemas
 from telemetry_engine.functions.calendar import bucket_hour, bucket_minute
 from telemetry_engine.plans.approximate import distinct_sketch
+from telemetry_engine.plans.calendar_sql import VALID_HOUR, VALID_MINUTE, VALID_SECOND
 from telemetry_engine.plans.migration import legacy_row_problems
-from telemetry_engine.plans.tenants import _VALID_HOUR, _VALID_MINUTE, _VALID_SECOND
 from telemetry_engine.session import new_work_path
 from telemetry_engine.sources.tables import (
     check_schema,
@@ -108,7 +108,7 @@ SELECT * FROM data_collector2
 WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL AND user_bucket IS NOT NULL
   AND project_bucket IS NOT NULL AND user_id IS NOT NULL AND project_id IS NOT NULL AND environment IS NOT NULL
   AND minutes IS NOT NULL AND seconds IS NOT NULL AND device_id IS NOT NULL AND device_id <> ''
-  AND {_VALID_SECOND}
+  AND {VALID_SECOND}
 """
 
 # ------------------------------------------------------- per-minute counts
@@ -152,7 +152,7 @@ def stream_txn_count_per_minute(
 STREAM_TXN_COUNT_PER_MINUTE_SQL = f"""
 SELECT org_bucket, project_bucket, org_id, project_id, environment,
        make_timestamp(year, month, day, hour, minutes, 0.0) AS minute_ts, count(*) AS txn_count
-FROM data_collector WHERE {_VALID_MINUTE} GROUP BY ALL
+FROM data_collector WHERE {VALID_MINUTE} GROUP BY ALL
 """
 
 # ------------------------------------------------------------ device state
@@ -294,7 +294,7 @@ def stream_approx_active_devices_hourly(
 STREAM_APPROX_ACTIVE_DEVICES_HOURLY_SQL = f"""
 SELECT org_bucket, project_bucket, org_id, project_id, environment,
        make_timestamp(year, month, day, hour, 0, 0.0) AS hour_ts, count(DISTINCT device_id) AS approx_devices
-FROM data_collector WHERE {_VALID_HOUR} GROUP BY ALL
+FROM data_collector WHERE {VALID_HOUR} GROUP BY ALL
 """
 
 # ------------------------------------------------------ trailing-hour alerts
@@ -389,7 +389,7 @@ STREAM_PER_MINUTE_ALERTS_SQL = f"""
 WITH m AS (
   SELECT org_bucket, project_bucket, org_id, project_id, environment,
          make_timestamp(year, month, day, hour, minutes, 0.0) AS minute_ts, count(*) AS c
-  FROM data_collector WHERE {_VALID_MINUTE} GROUP BY ALL
+  FROM data_collector WHERE {VALID_MINUTE} GROUP BY ALL
 ), r AS (
   SELECT *,
     sum(c) OVER (PARTITION BY org_bucket, project_bucket, org_id, project_id, environment ORDER BY minute_ts
