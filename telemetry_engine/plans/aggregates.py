@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,12 +251,10 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("table_name", F.lit(t))
         )
     hours = parts[0].unionByName(parts[1])
-    totals = hours.groupBy("table_name").agg(F.sum("row_count").alias("_total"))
-    # ``totals`` has one row per table: a join with it is bounded by the table count.
-    out = hours.join(F.broadcast(totals), "table_name")
-    return out.select(
-        "table_name", *schemas.CALENDAR_HOUR, "row_count",
-        (F.col("row_count") / F.col("_total")).alias("share"),
+    # One row per stored hour: a table's window holds its hours, not its rows.
+    total = F.sum("row_count").over(Window.partitionBy("table_name"))
+    return hours.select(
+        "table_name", *schemas.CALENDAR_HOUR, "row_count", (F.col("row_count") / total).alias("share"),
     )
 
 

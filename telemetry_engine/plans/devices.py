@@ -23,6 +23,7 @@ from telemetry_engine.functions.calendar import (
 )
 from telemetry_engine.operators.timelines import carry_forward, with_previous
 from telemetry_engine.plans.calendar_sql import VALID_DATE, VALID_SECOND
+from telemetry_engine.session import materialize
 from telemetry_engine.sources.tables import scan_table
 
 
@@ -106,7 +107,7 @@ def device_activity_gaps(spark: SparkSession, root: str, min_hours: float = 6.0)
         _activity(spark, root).where(F.col("device_id").isNotNull())
         .select("device_id", bucket_second().alias("_ts")).where(F.col("_ts").isNotNull()).distinct()
     )
-    paired = with_previous(secs, "device_id", "_ts")
+    paired = with_previous(materialize(secs), "device_id", "_ts")
     gap_h = interval_seconds(F.col("_ts") - F.col("_prev_ts")) / 3600.0
     return paired.where(F.col("_prev_ts").isNotNull()).select(
         "device_id", F.col("_prev_ts").alias("gap_start"), F.col("_ts").alias("gap_end"), gap_h.alias("gap_hours")
@@ -139,14 +140,15 @@ def device_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> Da
         .groupBy("device_id", "_ts", *schemas.CONTEXT).agg(F.count("*").alias("_n"))
         .withColumn("_ctx", F.struct(*schemas.CONTEXT))
     )
+    cells = materialize(cells)
     # Cells of one second follow each other with no gap, so only the first
     # cell of a second can open a session.
     tie = [F.col("_ctx")]
     paired = with_previous(cells, "device_id", "_ts", tie=tie)
     gap_s = interval_seconds(F.col("_ts") - F.col("_prev_ts"))
-    starts = paired.withColumn(
+    starts = materialize(paired.withColumn(
         "_start", F.when(F.col("_prev_ts").isNull() | (gap_s > gap_minutes * 60), F.col("_ts"))
-    )
+    ))
     tagged = carry_forward(starts, "device_id", "_ts", "_start", "session_start", tie=tie)
     return tagged.groupBy("device_id", "session_start").agg(
         F.max("_ts").alias("session_end"),
@@ -182,6 +184,7 @@ def device_cohort_retention(spark: SparkSession, root: str, days: int = 14) -> D
         _activity(spark, root).where(F.col("device_id").isNotNull())
         .select("device_id", bucket_date().alias("_d")).where(F.col("_d").isNotNull()).distinct()
     )
+    active = materialize(active)
     # One row per device and active day, so even the busiest device adds at
     # most one row per day to the join with its first day.
     first = active.groupBy("device_id").agg(F.min("_d").alias("cohort_day"))
@@ -228,6 +231,7 @@ def daily_active_devices_rolling(spark: SparkSession, root: str, window_days: in
         .select("org_id", "device_id", bucket_date().alias("day_date")).where(F.col("day_date").isNotNull())
         .distinct()
     )
+    active = materialize(active)
     nxt = F.lead("day_date").over(Window.partitionBy("org_id", "device_id").orderBy("day_date"))
     covered_to = F.least(F.date_add("day_date", window_days - 1), F.date_sub(F.coalesce(nxt, F.date_add("day_date", window_days)), 1))
     wau = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from telemetry_engine.functions.calendar import bucket_date, bucket_second
 from telemetry_engine.operators.timelines import with_previous
 from telemetry_engine.plans.calendar_sql import VALID_DATE, VALID_SECOND
+from telemetry_engine.session import materialize
 from telemetry_engine.sources.tables import scan_table
 
 
@@ -53,6 +54,7 @@ def firmware_changes(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("_ts").isNotNull())
         .distinct()
     )
+    events = materialize(events)
     # Device timestamps make raw events nearly unique, so a busy device's day
     # is too much for one task: order within minutes and carry across them.
     paired = with_previous(events, "device_id", "_ts", value="firmware",
@@ -86,6 +88,7 @@ def firmware_rollout_daily(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("device_id").isNotNull() & F.col("firmware").isNotNull() & F.col("day_date").isNotNull())
         .distinct()
     )
+    rows = materialize(rows)
     per = rows.groupBy("firmware", "day_date").agg(F.count("*").alias("device_count"))
     day_total = rows.groupBy("day_date").agg(F.count_distinct("device_id").alias("_day_devices"))
     out = per.join(day_total, "day_date")

@@ -18,7 +18,7 @@ from telemetry_engine import schemas
 from telemetry_engine.functions.calendar import bucket_second
 from telemetry_engine.operators.migration import legacy_to_current, null_key_predicate
 from telemetry_engine.plans.calendar_sql import VALID_SECOND
-from telemetry_engine.session import new_work_path
+from telemetry_engine.session import materialize, new_work_path
 from telemetry_engine.sources.tables import (
     latest_per_key,
     read_partitioned,
@@ -203,8 +203,8 @@ def migration_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Legacy keys missing from the current table, or present there with
     none of the legacy contents (firmware, type, timestamp)."""
     content = ["device_firmware", "device_type", "timestamp"]
-    legacy = _legacy_keyed(spark, root).select(*schemas.KEY, *content).distinct()
-    current = scan_table(spark, root, "data_collector").select(*schemas.KEY, *content).distinct()
+    legacy = materialize(_legacy_keyed(spark, root).select(*schemas.KEY, *content).distinct())
+    current = materialize(scan_table(spark, root, "data_collector").select(*schemas.KEY, *content).distinct())
     keys = legacy.select(*schemas.KEY).distinct()
     present = current.select(*schemas.KEY).distinct().withColumn("_present", F.lit(True))
     cond = [legacy[k] == current[k] for k in schemas.KEY] + [legacy[c].eqNullSafe(current[c]) for c in content]

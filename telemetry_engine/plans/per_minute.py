@@ -20,6 +20,7 @@ from telemetry_engine.functions.calendar import bucket_minute, minute_ts_literal
 from telemetry_engine.operators.filters import filter_context, filter_trailing_hour
 from telemetry_engine.operators.counts import count_per_minute as _count_per_minute
 from telemetry_engine.operators.series import WINDOW_MINUTES, fill_minute_gaps, window_start
+from telemetry_engine.session import materialize
 from telemetry_engine.sources.tables import scan_table
 
 # Default request of the per-minute dashboard: a busy production tenant and an
@@ -327,7 +328,7 @@ def request_context_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     requests = scan_table(spark, root, "minute_requests")
     activity = scan_table(spark, root, "data_collector")
-    exact = activity.groupBy(*schemas.CONTEXT).agg(F.count("*").alias("exact_rows"))
+    exact = materialize(activity.groupBy(*schemas.CONTEXT).agg(F.count("*").alias("exact_rows")))
     loose_cols = [f"_l_{c}" for c in schemas.CONTEXT]
     # Normalised once per distinct context, after the aggregation: summing the
     # exact counts keeps Catalyst from folding the two aggregates into one

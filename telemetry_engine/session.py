@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -33,3 +33,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A folder path no other run uses, under the session's work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for an aggregated intermediate that a job reads in several branches:
+    without it every branch would scan and aggregate the base table again.
+    The checkpoint also cuts lineage, so a lost executor recomputes from the
+    checkpoint, not from the raw table.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
