@@ -11,7 +11,8 @@ stream (the RocksDB state store provider suits that at scale).
 Called with only ``(spark, root)``, a job processes every file available now
 (``availableNow`` trigger) into fresh folders under the work root and returns
 the resulting table; give ``target`` and ``checkpoint`` to run it against a
-long-lived table.
+long-lived table, and ``once=False`` to keep it running (the started
+streaming query is returned).
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def stream_ingest_legacy_activity(
               f"{checkpoint}/good", once)
     q2 = _run(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/bad", once)
     if not once:
-        return None
+        return [q1, q2]
     return read_partitioned(spark, target, schemas.LEGACY)
 
 
@@ -143,9 +144,9 @@ def stream_txn_count_per_minute(
     counts = _minute_counts_stream(spark, path, files_per_batch)
     sink = keyed_upsert(target, schemas.CONTEXT + ["minute_date", "minute_ts"], ["minute_date"], MINUTE_TABLE,
                         prepare=lambda b: b.withColumn("minute_date", F.to_date("minute_ts")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
+    query = _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
     if not once:
-        return None
+        return query
     return read_partitioned(spark, target, MINUTE_TABLE).drop("minute_date")
 
 
@@ -199,9 +200,9 @@ def stream_device_last_seen(
         F.pmod(F.xxhash64("device_id"), F.lit(DEVICE_SLICES)).cast("int").alias("device_slice"),
     )
     sink = keyed_upsert(target, ["device_slice", "device_id"], ["device_slice"], DEVICE_STATE)
-    _run(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
+    query = _run(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
     if not once:
-        return None
+        return query
     return read_partitioned(spark, target, DEVICE_STATE).drop("device_slice")
 
 
@@ -240,9 +241,9 @@ def stream_hourly_aggregates(
     rows = read_stream(spark, path, schemas.CURRENT, files_per_batch)
     counts = rows.groupBy(*schemas.HOURLY_CELL).agg(F.count("*").alias("txn_count"))
     sink = keyed_upsert(target, schemas.HOURLY_CELL, schemas.CALENDAR_DAY, schemas.HOURLY, null_safe_key=True)
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
+    query = _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
     if not once:
-        return None
+        return query
     return read_partitioned(spark, target, schemas.HOURLY)
 
 
@@ -284,9 +285,9 @@ def stream_approx_active_devices_hourly(
         F.to_date("hour_ts").alias("hour_date"),
     )
     sink = keyed_upsert(target, schemas.CONTEXT + ["hour_date", "hour_ts"], ["hour_date"], ACTIVE_DEVICES_TABLE)
-    _run(estimates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
+    query = _run(estimates.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
     if not once:
-        return None
+        return query
     return read_partitioned(spark, target, ACTIVE_DEVICES_TABLE).drop("hour_date")
 
 
@@ -377,9 +378,9 @@ def stream_per_minute_alerts(
                       ["alert_date"], ALERT_TABLE)
         changed.unpersist()
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    query = _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
     if not once:
-        return None
+        return query
     alerts = read_partitioned(spark, alerts_path, ALERT_TABLE)
     return alerts.where(F.col("minute_ts").isNotNull()).drop("alert_date")
 

@@ -76,3 +76,16 @@ def test_empty_source_gives_empty_tables(spark):
 def test_active_devices_restart(spark, sf001):
     out = _run_with_restart(spark, sf001, "data_collector", jobs.stream_approx_active_devices_hourly)
     assert_same(out, sf001, jobs.STREAM_APPROX_ACTIVE_DEVICES_HOURLY_SQL)
+
+
+def test_long_running_query_can_be_driven_and_stopped(spark, sf001):
+    from telemetry_engine import schemas
+    from telemetry_engine.sources.tables import read_partitioned
+
+    target, ckpt = new_work_path(spark, "stream-target"), new_work_path(spark, "stream-ckpt")
+    query = jobs.stream_hourly_aggregates(spark, sf001, target=target, checkpoint=ckpt, once=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(read_partitioned(spark, target, schemas.HOURLY), sf001, jobs.STREAM_HOURLY_AGGREGATES_SQL)
