@@ -130,3 +130,10 @@ def test_timed_report_counts_match_the_single_job_report(spark, sf001):
     assert all(r.elapsed_s >= 0 for r in timed)
     plain = {r.table_name: r.row_count for r in aggregates.table_size_report(spark, sf001).collect()}
     assert {r.table_name: r.row_count for r in timed} == plain
+
+
+def test_hourly_refresh_rerun_changes_nothing(spark, odd):
+    first = aggregates.upsert_hourly_aggregates(spark, odd)
+    snap = _snapshot(first)
+    target = first.inputFiles()[0].split("/year=")[0]
+    assert _snapshot(aggregates.upsert_hourly_aggregates(spark, odd, target=target)) == snap
