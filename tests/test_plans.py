@@ -61,3 +61,17 @@ def test_no_window_keyed_by_a_hot_column_alone(spark, sf001):
                 checked = True
                 assert "_day" in line, line
     assert checked
+
+
+def test_upsert_reads_only_touched_hour_partitions(spark, sf001):
+    from telemetry_engine import schemas
+    from telemetry_engine.plans.migration import load_activity_partitioned
+    from telemetry_engine.sources.tables import read_partitioned, scan_table
+
+    stored = load_activity_partitioned(spark, sf001)
+    path = stored.inputFiles()[0].split("/year=")[0]
+    incoming = scan_table(spark, sf001, "data_collector").where("month = 3 AND day = 3")
+    touched = incoming.select(*schemas.CALENDAR_HOUR).distinct()
+    plan = _plan(read_partitioned(spark, path, schemas.CURRENT).join(touched, schemas.CALENDAR_HOUR, "left_semi"))
+    assert "dynamicpruning" in plan.lower()
+    assert "PartitionFilters: [(month" in plan
