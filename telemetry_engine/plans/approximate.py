@@ -48,6 +48,42 @@ SELECT org_id, make_date(year, month, day) AS day_date, count(DISTINCT device_id
 FROM data_collector WHERE {VALID_DATE} GROUP BY ALL
 """
 
+def device_sketches_per_org_day(spark: SparkSession, root: str) -> DataFrame:
+    """One HLL sketch of the distinct devices per organisation and receive day.
+
+    Sketches merge, so a dashboard stores these rows once and answers any
+    date range with ``hll_union_agg`` over the days it covers, without
+    rereading the activity.
+    """
+    df = scan_table(spark, root, "data_collector").withColumn("day_date", bucket_date())
+    df = df.where(F.col("day_date").isNotNull())
+    return df.groupBy("org_id", "day_date").agg(distinct_sketch("device_id").alias("device_sketch"))
+
+
+def distinct_devices_over_days(sketches: DataFrame, start=None, end=None) -> DataFrame:
+    """Approximate distinct devices per organisation over ``[start, end]``
+    (whole history when unset), merged from daily sketches."""
+    if start is not None:
+        sketches = sketches.where(F.col("day_date") >= F.lit(start))
+    if end is not None:
+        sketches = sketches.where(F.col("day_date") <= F.lit(end))
+    merged = sketches.groupBy("org_id").agg(F.hll_union_agg("device_sketch").alias("_u"))
+    return merged.select("org_id", F.hll_sketch_estimate("_u").alias("approx_devices"))
+
+
+def approx_distinct_devices_per_org(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct devices per organisation over its whole history,
+    merged from the daily sketches (rows without a real date left out)."""
+    return distinct_devices_over_days(device_sketches_per_org_day(spark, root))
+
+
+# Exact counts: the estimate equals them for the small groups of the test tables.
+APPROX_DISTINCT_DEVICES_PER_ORG_SQL = f"""
+SELECT org_id, count(DISTINCT device_id) AS approx_devices
+FROM data_collector WHERE {VALID_DATE} GROUP BY org_id
+"""
+
+
 QUANTILE_ACCURACY = 10000
 
 
