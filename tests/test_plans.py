@@ -75,3 +75,21 @@ def test_upsert_reads_only_touched_hour_partitions(spark, sf001):
     plan = _plan(read_partitioned(spark, path, schemas.CURRENT).join(touched, schemas.CALENDAR_HOUR, "left_semi"))
     assert "dynamicpruning" in plan.lower()
     assert "PartitionFilters: [(month" in plan
+
+
+_WRITERS = ("migrate", "upsert", "load_activity", "stream_", "build_hourly", "validate_legacy", "timed",
+            "clusters")
+
+
+def _read_only_jobs():
+    from telemetry_engine.jobs import all_jobs
+
+    return sorted(n for n in all_jobs() if not any(w in n for w in _WRITERS))
+
+
+@pytest.mark.parametrize("name", _read_only_jobs())
+def test_every_read_only_job_stays_in_the_jvm(spark, sf001, name):
+    from telemetry_engine.jobs import all_jobs
+
+    plan = _plan(all_jobs()[name](spark, sf001))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "InPandas" not in plan
