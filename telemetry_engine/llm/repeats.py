@@ -154,5 +154,6 @@ def known_mask(values: np.ndarray, known: list[bytes] | None) -> np.ndarray:
 
 
 def default_buckets(df: DataFrame) -> int:
-    """As many buckets as the session has shuffle partitions, which follow the input's size."""
-    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """As many buckets as the session has shuffle partitions, which follow the
+    input's size, and at least 64."""
+    return max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
