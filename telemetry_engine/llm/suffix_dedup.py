@@ -87,11 +87,14 @@ def sort_suffixes(data: bytes, starts: np.ndarray, length: int) -> tuple[np.ndar
     fresh = np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])]
     begins = np.flatnonzero(fresh)
     sizes = np.diff(np.r_[begins, len(starts)])
-    for begin, size in zip(begins[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+    # where all strings of a group are equal to the end, there is nothing left to order
+    differs = np.zeros(len(starts), bool)
+    for at in [*range(SHALLOW, length - 8, 8), length - 8]:
+        word = word_at(starts + at)
+        differs[1:] |= word[1:] != word[:-1]
+    open_groups = (sizes > 1) & np.logical_or.reduceat(differs & ~fresh, begins)
+    for begin, size in zip(begins[open_groups].tolist(), sizes[open_groups].tolist()):
         group = starts[begin:begin + size].tolist()
-        first = data[group[0]:group[0] + length]
-        if all([data[s:s + length] == first for s in group]):
-            continue
         trie = BlindTrie(data, length)
         for start in group:
             trie.add(start)
@@ -103,7 +106,7 @@ def sort_suffixes(data: bytes, starts: np.ndarray, length: int) -> tuple[np.ndar
     return starts, fresh
 
 
-def _earliest_owner(segments: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _earliest_owner(segments: list[bytes], owners: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of every segment the smallest owner of an equal window.
 
     Returns these for all windows in a row, and where each segment's begin.
@@ -115,11 +118,17 @@ def _earliest_owner(segments: list[bytes], owners: np.ndarray, length: int) -> t
     begins = np.cumsum(counts) - counts
     segment = np.repeat(np.arange(len(segments)), counts)
     starts = offsets[segment] + np.arange(counts.sum()) - begins[segment]
-    order, fresh = sort_suffixes(data, starts, length)
-    position = np.searchsorted(starts, order)
-    least = np.minimum.reduceat(owners[segment[position]], np.flatnonzero(fresh)) if len(order) else owners[:0]
-    earliest = np.empty(len(starts), np.int64)
-    earliest[position] = least[np.cumsum(fresh) - 1]
+    earliest = owners[segment]
+    if len(segments):
+        # equal windows have equal smallest grams: a segment alone with its gram has no window in common
+        grams = smallest_grams(np.frombuffer(data, np.uint8), length, gram)[offsets]
+        _, which, times = np.unique(grams, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero((times[which] > 1)[segment])
+        if len(shared):
+            order, fresh = sort_suffixes(data, starts[shared], length)
+            position = shared[np.searchsorted(starts[shared], order)]
+            least = np.minimum.reduceat(earliest[position], np.flatnonzero(fresh))
+            earliest[position] = least[np.cumsum(fresh) - 1]
     return earliest, begins
 
 
@@ -185,7 +194,7 @@ def remove_earlier_strings(
         least = np.full(len(numbers), _LAST, np.int64)
         np.minimum.at(least, which, owners)
         distinct = list(numbers)
-        earliest, window_begins = _earliest_owner(distinct, least, length)
+        earliest, window_begins = _earliest_owner(distinct, least, length, gram)
         counts = np.fromiter(map(len, distinct), np.int64, len(distinct)) - length + 1
         out_keys, out_spans = [], []
         for start in range(0, len(which), 50_000):
@@ -213,9 +222,12 @@ def remove_earlier_strings(
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * keep_bytes
         for part, sources in text_slices(batches):
             columns: list[list] = [[] for _ in names[1:]]
-            for packed, text in zip(part.column("spans").to_pylist(), sources):
+            for packed, copied, text in zip(part.column("spans").to_pylist(), part.column("copied").to_pylist(), sources):
                 data = text.encode("utf-8")
-                spans = merged_spans(np.frombuffer(b"".join(packed or []), np.int64).reshape(-1, 2))
+                if copied and len(data) >= length:
+                    spans = np.array([[0, len(data)]])
+                else:
+                    spans = merged_spans(np.frombuffer(b"".join(packed or []), np.int64).reshape(-1, 2))
                 edges = [0, *spans.ravel().tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 row = (len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept)
@@ -224,12 +236,17 @@ def remove_earlier_strings(
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
+    # a later copy of a whole text goes as a whole, and needs no sorting
+    digests = texts.select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("owner"), F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("owner").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    copies = digests.join(firsts, "digest").where("owner > first").select("key", F.lit(True).alias("copied")).distinct()
     grams = repeated_grams(texts, to_units, length, gram, buckets, within=False)
-    dealt = texts.join(grams, "key").mapInArrow(
+    dealt = texts.join(grams.join(copies, "key", "left_anti"), "key").mapInArrow(
         stretches, "bucket int, keys binary, owners binary, begins binary, sizes binary, data binary")
     spans = dealt.groupBy("bucket").applyInArrow(match, "key long, spans binary").groupBy("key").agg(F.collect_list("spans").alias("spans"))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes
-    return texts.join(spans, "key", "left").mapInArrow(clean, result)
+    known = spans.join(copies, "key", "full")
+    return texts.join(known, "key", "left").mapInArrow(clean, result)
 
 
 def merged_spans(spans: np.ndarray) -> np.ndarray:
