@@ -60,7 +60,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None) -> DataFrame:
-    """``doc_id, text, next_text``: each document beside the one after it by descending id.
+    """Each document beside the one after it by descending id, with the fingerprints
+    of both: ``doc_id, text, fingerprint, next_text, next_fingerprint``.
 
     After the last document comes the first.  Documents with one id follow
     each other by text, a null id comes last.  Ids are cut into ``buckets``
@@ -72,6 +73,7 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = id_and_text(docs, id_col, text_col).withColumn("order_id", F.coalesce(F.col("doc_id"), F.lit(-(1 << 62))).cast("double"))
+    printed = lambda df: df.withColumn("fingerprint", fingerprint(F.col("text")))
     cuts = sorted(set(texts.approxQuantile("order_id", [i / buckets for i in range(1, buckets)], 0.2 / buckets))) if buckets > 1 else []
     splits = [float("-inf"), *cuts, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="order_id", outputCol="bucket").transform(texts) if len(splits) > 2 else texts.withColumn("bucket", F.lit(0.0))
@@ -80,18 +82,19 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # the head of each range closes the range before it; the very first head closes the last range
     closes = {b: filled[i - 1] for i, b in enumerate(filled)}
     if not closes:
-        return texts.select("doc_id", "text", F.col("text").alias("next_text"))
+        return printed(texts).select("doc_id", "text", "fingerprint", F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
     head = F.create_map(*[F.lit(x) for b in filled for x in (b, heads[b])])
     before = F.create_map(*[F.lit(x) for b in filled for x in (b, closes[b])])
     own = F.struct(F.col("bucket").alias("range"), F.lit(False).alias("closing"))
     copy = F.struct(F.get(F.map_values(F.map_filter(before, lambda k, v: k == F.col("bucket"))), F.lit(0)).alias("range"), F.lit(True).alias("closing"))
-    placed = bucketed.withColumn(
+    placed = printed(bucketed).withColumn(
         "place", F.explode(F.when(F.col("order_id") == F.element_at(head, F.col("bucket")), F.array(own, copy)).otherwise(F.array(own))))
     after = Window.partitionBy("place.range").orderBy("place.closing", F.desc("order_id"), "text")
     return (
         placed.withColumn("next_text", F.lead("text").over(after))
+        .withColumn("next_fingerprint", F.lead("fingerprint").over(after))
         .where(~F.col("place.closing"))
-        .select("doc_id", "text", "next_text")
+        .select("doc_id", "text", "fingerprint", "next_text", "next_fingerprint")
     )
 
 

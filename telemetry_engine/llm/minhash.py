@@ -94,36 +94,42 @@ def _describe(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
 
 
 def _bucketed(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """One row for each set and band: ``set_id, copies, bucket``."""
+    """One row for each set and band: ``set_id, copies, band, bucket``."""
     width = 4 * rows
     keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width))))
-    return sets.select("set_id", "copies", F.explode(keys).alias("bucket"))
+    return sets.select("set_id", "copies", F.posexplode(keys).alias("band", "bucket"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set ids whose sets reach the similarity.
+def _members(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``set_id, members``: the shingle sets of the documents listed in ``ids``, packed."""
 
-    A set's id is the id of a document that has it.  The sets meet in two
-    joins by id and are compared where they meet.
-    """
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part, sources in text_slices(batches):
             packed = pa.array([shingle_set(t, size, hashes).tobytes() for t in sources], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["set_id", "members"])
 
+    needed = ids.select(F.col("set_id").alias("doc_id")).distinct()
+    return texts.join(needed, "doc_id", "left_semi").mapInArrow(to_sets, "set_id long, members binary").distinct()
+
+
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate((x, y)), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _confirmed(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of set ids whose sets reach the similarity."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate((x, y))))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            keep = [_alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                    for x, y in zip(batch.column("x"), batch.column("y"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    members = stored(
-        texts.join(needed, "doc_id", "left_semi").mapInArrow(to_sets, "set_id long, members binary").distinct(), "shingle-sets")
     left = members.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
     right = members.select(F.col("set_id").alias("b"), F.col("members").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct()
@@ -155,44 +161,50 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         "set_id", F.coalesce("group", "set_id").alias("group"))
 
 
-def _open_pairs(sets: DataFrame, buckets: DataFrame, groups: DataFrame, percent: int, bands: int, rows: int) -> DataFrame:
-    """Pairs of one bucket whose sets are in different groups and whose signatures
-    leave the similarity possible.
+def _links_between_groups(
+    sets: DataFrame, buckets: DataFrame, groups: DataFrame, members: DataFrame, percent: int, bands: int, rows: int
+) -> DataFrame:
+    """Links ``a, b`` that connect different groups which share a bucket.
 
     A large bucket is cut into blocks of about ``BLOCK_SETS`` sets, and every
-    two blocks meet in a task of their own.
+    two blocks meet in a task of their own.  There a pair is compared only in
+    the first band it shares, only if its signatures leave the similarity
+    possible, and only while nothing found so far connects it, so a task
+    returns fewer links than it has sets.
     """
     placed = buckets.join(groups, "set_id")
     open_buckets = (
         placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
         .where("low != high").select("bucket", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(F.col("own"), other).alias("i"), F.greatest(F.col("own"), other).alias("j")))
     rows_in = (
-        placed.join(open_buckets, "bucket").withColumn("own", own)
-        .select("set_id", "group", "bucket", "own", F.explode(meets).alias("meet"))
-        .join(sets.select("set_id", "signature"), "set_id")
-        .select("set_id", "group", "own", "signature", "bucket", F.col("meet.i").alias("i"), F.col("meet.j").alias("j")))
-    total = bands * rows
+        placed.join(open_buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+        .select("set_id", "group", "bucket", "band", "own", F.explode(meets).alias("meet"))
+        .join(sets.select("set_id", "signature"), "set_id").join(members, "set_id")
+        .select("set_id", "group", "own", "band", "signature", "members", "bucket", F.col("meet.i").alias("i"), F.col("meet.j").alias("j")))
     share = percent / 100
-    least = share - 4.5 * (share * (1 - share) / total) ** 0.5
+    least = share - 4.5 * (share * (1 - share) / (bands * rows)) ** 0.5
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("set_id")
-        ids, group, own_block = (frame[c].to_numpy() for c in ("set_id", "group", "own"))
-        signs = np.frombuffer(b"".join(frame["signature"]), np.uint32).reshape(len(ids), total)
-        i, j = frame["i"].iloc[0], frame["j"].iloc[0]
-        found_a, found_b = [], []
+        ids, group, own = (frame[c].to_numpy() for c in ("set_id", "group", "own"))
+        signs = np.frombuffer(b"".join(frame["signature"]), np.uint32).reshape(len(ids), bands * rows)
+        packed = [np.frombuffer(m, np.uint64) for m in frame["members"]]
+        band, within = int(frame["band"].iloc[0]), frame["i"].iloc[0] == frame["j"].iloc[0]
+        group = np.unique(group, return_inverse=True)[1]
+        found = []
         for k in range(len(ids) - 1):
-            rest = np.flatnonzero((group[k + 1:] != group[k]) & ((own_block[k + 1:] != own_block[k]) | (i == j))) + k + 1
-            near = rest[(signs[rest] == signs[k]).mean(1) >= least]
-            found_a.append(np.full(len(near), ids[k]))
-            found_b.append(ids[near])
-        join = lambda parts: np.concatenate(parts) if parts else np.empty(0, np.int64)
-        return pd.DataFrame({"a": join(found_a), "b": join(found_b)})
+            rest = np.flatnonzero((group[k + 1:] != group[k]) & (within | (own[k + 1:] != own[k]))) + k + 1
+            same = signs[rest] == signs[k]
+            near = same.mean(1) >= least
+            rest, same = rest[near], same[near].reshape(-1, bands, rows).all(2)
+            for other in rest[~same[:, :band].any(1)].tolist():
+                if group[other] != group[k] and _alike(packed[k], packed[other], percent):
+                    found.append((ids[k], ids[other]))
+                    group[group == group[other]] = group[k]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return rows_in.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    return rows_in.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(
@@ -229,12 +241,11 @@ def near_duplicate_groups(
     buckets = stored(buckets.join(shared.select("bucket", "centre"), "bucket"), "buckets")
     first = buckets.where("set_id != centre").select(
         F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
-    links = stored(same_id.unionByName(_confirmed(first, texts, shingle_words, percent)), "confirmed")
+    members = stored(_members(texts, buckets, shingle_words), "shingle-sets")
+    links = stored(same_id.unionByName(_confirmed(first, members, percent)), "confirmed")
     groups = stored(connected_groups(nodes, links), "groups")
-
-    left = _open_pairs(sets, buckets.select("set_id", "bucket"), groups, percent, bands, rows)
-    left = stored(left.join(first, ["a", "b"], "left_anti"), "pairs")
-    groups = connected_groups(nodes, links.unionByName(_confirmed(left, texts, shingle_words, percent)))
+    more = _links_between_groups(sets, buckets.select("set_id", "band", "bucket"), groups, members, percent, bands, rows)
+    groups = connected_groups(nodes, links.unionByName(more))
     component = groups.select(F.col("set_id").alias("doc_id"), F.col("group").alias("component_id"))
     return described.select("doc_id", "n_shingles").join(component, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

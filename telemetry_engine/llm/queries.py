@@ -61,14 +61,14 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how alike they are."""
     pairs = fingerprints.with_next_document(read_documents(spark, root))
     text, other = F.col("text"), F.col("next_text")
-    edited = pairs.select("doc_id", "text", "next_text", fingerprints.edited_text(text, other).alias("edited"))
+    edited = pairs.select("*", fingerprints.edited_text(text, other).alias("edited"))
     prints = edited.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.fingerprint(text).alias("fingerprint"),
+        "fingerprint",
         fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprints.fingerprint(other).alias("next_fingerprint"),
+        "next_fingerprint",
     )
     own = F.col("fingerprint")
     return prints.select(
