@@ -11,8 +11,7 @@ def stringify_map(col: str | Column, mode: str = "entry") -> Column:
 
     ``mode="entry"`` writes every entry ``k -> v`` as key and value ``"k=v"``
     (a null value is written ``null``), which is how the original migration
-    stored parameters; two entries that render to the same text fail the row
-    with a duplicate-key error.  ``mode="kv"`` keeps each entry unchanged.
+    stored parameters; entries that render to the same text become one.  ``mode="kv"`` keeps each entry unchanged.
     """
     m = F.col(col) if isinstance(col, str) else col
     empty = F.create_map().cast("map<string,string>")
@@ -24,4 +23,5 @@ def stringify_map(col: str | Column, mode: str = "entry") -> Column:
         F.map_entries(m),
         lambda e: F.concat(e["key"].cast("string"), F.lit("="), F.coalesce(e["value"].cast("string"), F.lit("null"))),
     )
-    return F.coalesce(F.map_from_arrays(entries, entries), empty)
+    distinct = F.array_distinct(entries)
+    return F.coalesce(F.map_from_arrays(distinct, distinct), empty)

@@ -1,50 +1,34 @@
-"""Connected components of a bipartite graph, by iterated min-label joins."""
+"""Connected components of a graph whose nodes are any orderable values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_engine.session import materialize
 
-def connected_components(
-    edges: DataFrame,
-    node_cols: Sequence[str],
-    link_col: str,
-    nodes: DataFrame | None = None,
-    max_iterations: int = 100,
-) -> DataFrame:
-    """Label each node with the least node of its connected component.
 
-    ``edges`` holds (link, node) pairs: two nodes are connected when they share
-    a link value (e.g. two projects reported into by one device).  The graph
-    is kept bipartite (node - link - node), so a link shared by many nodes
-    costs one edge per node instead of every pair of them.  Each round moves
-    the least label from nodes to links and back, both as grouped minimums;
-    rounds repeat until no label changes (at most the component diameter).
-    Each round's labels are checkpointed to the shared checkpoint folder, so
-    lineage stays short and a lost executor does not replay earlier rounds.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, label``: each node with the least node it reaches over ``links`` (``a, b``).
 
-    Returns ``node_cols`` plus ``label``, a struct of the least node's columns.
+    Every round first ties the neighbours of a node to its least neighbour and
+    then the node itself to the least it knows, so labels jump instead of
+    moving one link at a time: rounds grow with the logarithm of the longest
+    chain, and there is no limit on them.  Links are stored after each round,
+    so none replays an earlier one.
     """
-    node_cols = list(node_cols)
-    edges = edges.select(link_col, *node_cols).distinct()
-    if nodes is None:
-        nodes = edges.select(*node_cols)
-    labels = nodes.select(*node_cols).distinct().withColumn("label", F.struct(*[F.col(c) for c in node_cols]))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        link_labels = edges.join(labels, node_cols).groupBy(link_col).agg(F.min("label").alias("_link_label"))
-        offered = edges.join(link_labels, link_col).groupBy(*node_cols).agg(F.min("_link_label").alias("_offer"))
-        updated = labels.join(offered, node_cols, "left").select(
-            *node_cols,
-            F.when(F.col("_offer").isNotNull() & (F.col("_offer") < F.col("label")), F.col("_offer"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("_offer").isNotNull() & (F.col("_offer") < F.col("label"))).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_iterations} rounds")
+    links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    while True:
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        tied = both.join(least, "u").where("v > u and v != m").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        lowest = tied.groupBy("hi").agg(F.min("lo").alias("m"))
+        moved = tied.join(lowest, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        after = materialize(moved.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct())
+        changed = after.join(links, ["hi", "lo"], "left_anti").limit(1).count() + links.join(after, ["hi", "lo"], "left_anti").limit(1).count()
+        links = after
+        if not changed:
+            break
+    labels = links.select(F.col("hi").alias("node"), F.col("lo").alias("label"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

@@ -114,19 +114,19 @@ def upsert_daily_aggregates(spark: SparkSession, root: str, target: str | None =
     Same rules as the hourly refresh at day grain: cells the raw table covers
     (null device ids skipped) get the new count, other stored cells keep
     theirs (the largest non-null count when the stored table repeats a cell).
-    Stored cells without a device id cannot be keyed and are dropped.
+    Stored cells without a device id are cells of their own and stay.
     Partitioned by year and month; a rerun leaves the table unchanged.
     """
     partition_by = ["year", "month"]
     if target is None:
         target = new_work_path(spark, "daily_aggregator")
-        stored = scan_table(spark, root, "daily_aggregator").where(F.col("device_id").isNotNull())
+        stored = scan_table(spark, root, "daily_aggregator")
         one_per_cell = stored.groupBy(*schemas.DAILY_CELL).agg(F.max("txn_count").alias("txn_count"))
         write_partitioned(one_per_cell.select(*schemas.DAILY.names), target, partition_by, sort_by=DAILY_SORT)
     activity = scan_table(spark, root, "data_collector").where(F.col("device_id").isNotNull())
     fresh = activity.groupBy(*schemas.DAILY_CELL).agg(F.count("*").alias("txn_count"))
     return upsert_table(fresh, target, schemas.DAILY_CELL, partition_by, schemas.DAILY, ts_col=None,
-                        sort_by=DAILY_SORT)
+                        null_safe_key=True, sort_by=DAILY_SORT)
 
 
 UPSERT_DAILY_AGGREGATES_SQL = """
@@ -137,7 +137,7 @@ WITH fresh AS (
 ), old AS (
   SELECT year, month, day, org_bucket, project_bucket, org_id, project_id, environment, device_id,
          max(txn_count) AS txn_count
-  FROM daily_aggregator WHERE device_id IS NOT NULL GROUP BY ALL
+  FROM daily_aggregator GROUP BY ALL
 )
 SELECT * FROM fresh
 UNION ALL
@@ -346,7 +346,7 @@ HOUR_CONTEXT = schemas.CALENDAR_HOUR + schemas.CONTEXT
 def unaggregated_hours(spark: SparkSession, root: str) -> DataFrame:
     """Tenant-context hours with raw activity but no row in the hourly aggregate."""
     raw = scan_table(spark, root, "data_collector").groupBy(*HOUR_CONTEXT).agg(F.count("*").alias("raw_count"))
-    covered = scan_table(spark, root, "hourly_aggregator").select(*HOUR_CONTEXT)
+    covered = scan_table(spark, root, "hourly_aggregator").select(*HOUR_CONTEXT).distinct()
     return raw.join(covered, HOUR_CONTEXT, "left_anti")
 
 

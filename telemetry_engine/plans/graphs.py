@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_engine.operators.graph import connected_components
+from telemetry_engine.session import materialize
 from telemetry_engine.sources.tables import scan_table
 
 
@@ -16,13 +17,17 @@ def linked_projects_by_device(spark: SparkSession, root: str) -> DataFrame:
     ``group_id`` is the least member as ``org_id/project_id`` (org first, then
     project, by code point); ``group_size`` counts the members.
     """
-    df = scan_table(spark, root, "data_collector").select("org_id", "project_id", "device_id")
-    nodes = df.select("org_id", "project_id").distinct()
-    edges = df.where(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
-    labels = connected_components(edges, ["org_id", "project_id"], "device_id", nodes=nodes)
-    labels = labels.withColumn("group_id", F.concat(F.col("label.org_id"), F.lit("/"), F.col("label.project_id")))
-    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "group_id").select("org_id", "project_id", "group_id", "group_size")
+    df = scan_table(spark, root, "data_collector")
+    seen = materialize(df.select(F.struct("org_id", "project_id").alias("node"), "device_id").distinct())
+    # a device links each of its projects to the least of them; one seen in a single project links nothing
+    known = seen.where("device_id != ''")
+    shared = known.groupBy("device_id").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).where("least != greatest")
+    links = known.join(shared, "device_id").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    labels = connected_components(seen, links)
+    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "label").select(
+        "node.org_id", "node.project_id",
+        F.concat(F.col("label.org_id"), F.lit("/"), F.col("label.project_id")).alias("group_id"), "group_size")
 
 
 LINKED_PROJECTS_BY_DEVICE_SQL = """

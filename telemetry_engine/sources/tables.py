@@ -7,6 +7,7 @@ receive-time columns, so that time predicates prune whole folders.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from telemetry_engine import schemas
-from telemetry_engine.session import work_root
+from telemetry_engine.session import materialize, new_work_path
 
 
 class SchemaMismatch(ValueError):
@@ -164,9 +165,9 @@ def upsert_table(
     null an ordinary key value.
 
     Only partitions that receive rows are rewritten: the merge of those
-    partitions is checkpointed to the shared checkpoint folder and then
-    swapped in with dynamic partition overwrite, so a rerun, or a restart
-    after a failure, gives the same table.  The partition columns must be
+    partitions is staged beside the table, recorded, and then swapped in with
+    dynamic partition overwrite.  A run that stops during the swap leaves its
+    record, and the next upsert finishes that swap before it reads.  The partition columns must be
     part of the key, and one writer at a time may upsert into a table.
     """
     if not set(partition_by) <= set(key):
@@ -183,6 +184,8 @@ def upsert_table(
     if ts_col is not None:
         incoming = latest_per_key(incoming, key, ts_col)
 
+    finish_pending_swap(spark, path, partition_by, sort_by)
+    incoming = materialize(incoming)  # read several times below
     if not _exists(spark, path):
         # Append: the folder may exist already, empty, after an empty batch.
         write_partitioned(incoming, path, partition_by, mode="append", sort_by=sort_by)
@@ -190,23 +193,59 @@ def upsert_table(
 
     stored = read_partitioned(spark, path, schema)
     touched = incoming.select(*partition_by).distinct()
-    stored_touched = stored.join(touched, list(partition_by), "left_semi")
+    stored_touched = stored.where(_within(touched, partition_by)).join(touched, list(partition_by), "left_semi")
     if null_safe_key:
         cond = [stored_touched[k].eqNullSafe(incoming[k]) for k in key]
         kept = stored_touched.join(incoming, cond, "left_anti")
     else:
         kept = stored_touched.join(incoming, list(key), "left_anti")
     merged = kept.select(*cols).unionByName(incoming.select(*cols))
-    # The merge reads the table it replaces: materialise it in the shared
-    # checkpoint folder first, so the overwrite no longer depends on the
-    # files it deletes.
     _overwrite_partitions(merged, path, partition_by, sort_by)
     return read_partitioned(spark, path, schema)
 
 
+def _within(touched: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A condition on each partition column that leaves only folders near the touched ones.
+
+    Its values reach the driver: the calendar bounds how many there are.
+    """
+    values = touched.agg(*[F.collect_set(c).alias(c) for c in partition_by]).first()
+    condition = F.lit(True)
+    for c in partition_by:
+        condition = condition & F.col(c).isin(list(values[c]))
+    return condition
+
+
+_SWAPS = "swap long, staged string, finished boolean"
+
+
+def _swap_log(path: str) -> str:
+    return f"{path.rstrip('/')}_swaps"
+
+
+def _log_swap(spark: SparkSession, path: str, swap: int, staged: str, finished: bool) -> None:
+    spark.createDataFrame([(swap, staged, finished)], _SWAPS).coalesce(1).write.mode("append").parquet(_swap_log(path))
+
+
+def finish_pending_swap(spark: SparkSession, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Write the staged partitions of a swap that was recorded but never finished."""
+    if not _exists(spark, _swap_log(path)):
+        return
+    last = (spark.read.schema(_SWAPS).parquet(_swap_log(path)).groupBy("swap", "staged").agg(F.max("finished").alias("finished"))
+            .orderBy(F.desc("swap")).first())
+    if last is not None and not last["finished"]:
+        write_partitioned(spark.read.parquet(last["staged"]), path, partition_by, mode="overwrite", sort_by=sort_by)
+        _log_swap(spark, path, last["swap"], last["staged"], True)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
-    work_root(df.sparkSession)
-    write_partitioned(df.checkpoint(eager=True), path, partition_by, mode="overwrite", sort_by=sort_by)
+    """Stage ``df``, record the swap, and replace the partitions it has rows for."""
+    spark, swap = df.sparkSession, time.time_ns()
+    staged = new_work_path(spark, "staged-partitions")
+    df.write.parquet(staged)
+    _log_swap(spark, path, swap, staged, False)
+    write_partitioned(spark.read.schema(df.schema).parquet(staged), path, partition_by, mode="overwrite", sort_by=sort_by)
+    _log_swap(spark, path, swap, staged, True)
 
 
 def replace_cells(
@@ -231,8 +270,9 @@ def replace_cells(
     if not _exists(spark, path):
         write_partitioned(fresh, path, partition_by, mode="append")
         return read_partitioned(spark, path, schema)
-    stored = read_partitioned(spark, path, schema)
+    finish_pending_swap(spark, path, partition_by)
     parts = touched.select(*partition_by).distinct()
+    stored = read_partitioned(spark, path, schema).where(_within(parts, partition_by))
     kept = stored.join(parts, list(partition_by), "left_semi").join(touched.select(*cell).distinct(), list(cell), "left_anti")
     merged = kept.select(*cols).unionByName(fresh)
     _overwrite_partitions(merged, path, partition_by)

@@ -361,7 +361,7 @@ def stream_per_minute_alerts(
         upsert_table(changed, minutes_path, schemas.CONTEXT + ["minute_date", "minute_ts"], ["minute_date"],
                      MINUTE_TABLE, ts_col=None)
         touched = changed.select(*schemas.CONTEXT, F.explode(F.array(
-            F.to_date("minute_ts"), F.to_date(F.timestamp_add("MINUTE", F.lit(59), F.col("minute_ts"))),
+            F.to_date("minute_ts"), F.to_date(F.timestamp_add("MINUTE", F.lit(60), F.col("minute_ts"))),
         )).alias("alert_date")).distinct()
         looked = touched.select(*schemas.CONTEXT, F.explode(F.array(
             F.col("alert_date"), F.date_sub("alert_date", 1))).alias("minute_date")).distinct()

@@ -28,9 +28,8 @@ def test_map_modes(spark):
     assert _maps(spark, None, "kv") == {}
     assert _maps(spark, {"a": None}, "entry") == {"a=null": "a=null"}
     assert _maps(spark, {"a": None}, "kv") == {"a": None}
-    # Two entries rendering to the same text cannot both be stored.
-    with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):
-        _maps(spark, {"a": "b=c", "a=b": "c"}, "entry")
+    # Entries that render to the same text are the same entry once written.
+    assert _maps(spark, {"a": "b=c", "a=b": "c"}, "entry") == {"a=b=c": "a=b=c"}
 
 
 def _table(spark, rows):
