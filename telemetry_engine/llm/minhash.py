@@ -17,7 +17,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,20 +56,24 @@ def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
     out = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
         out = _mixed(out * _MIX + h[i:len(h) - size + 1 + i])
-    return np.unique(out)
+    out.sort()
+    return out[np.r_[True, out[1:] != out[:-1]]]
 
 
 def _coefficients(count: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(1)
-    return rng.integers(0, 1 << 63, count, np.uint64) * np.uint64(2) + np.uint64(1), rng.integers(0, 1 << 63, count, np.uint64)
+    return rng.integers(0, 1 << 32, count, np.uint32) | np.uint32(1), rng.integers(0, 1 << 32, count, np.uint32)
 
 
 def signature(shingles: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The minimum of each universal hash ``a * x + b`` over the set, upper 32 bits."""
-    low = np.full(len(a), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 512):
-        np.minimum(low, (shingles[start:start + 512, None] * a + b).min(0), out=low)
-    return (low >> np.uint64(32)).astype(np.uint32)
+    """The minimum of each universal hash ``a * x + b`` over the upper halves of the set's values."""
+    low = np.full(len(a), np.iinfo(np.uint32).max, np.uint32)
+    halves = (shingles >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(halves), 1024):
+        hashed = a[:, None] * halves[None, start:start + 1024]
+        hashed += b[:, None]
+        np.minimum(low, hashed.min(1), out=low)
+    return low
 
 
 def _describe(texts: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
@@ -161,16 +164,70 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
         "set_id", F.coalesce("group", "set_id").alias("group"))
 
 
+def _whole_meets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``bucket, i, j`` in tables that cut none of these groups,
+    with the places where groups start and the end."""
+
+    def starts(table: pa.Table) -> np.ndarray:
+        keys = [table.column(c).to_numpy() for c in ("bucket", "i", "j")]
+        return np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)])
+
+    held: pa.Table | None = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        at = starts(held)
+        if len(at) > 1:
+            yield held.slice(0, at[-1]), at
+            held = held.slice(at[-1])
+    if held is not None:
+        yield held, np.r_[starts(held), len(held)]
+
+
+class _Meet:
+    """The sets that meet in one task for one bucket, and which of them may be alike."""
+
+    def __init__(self, columns: dict[str, np.ndarray], signs: np.ndarray, start: int, stop: int, rows: int, least: float) -> None:
+        self.group, self.own = (columns[c][start:stop].copy() for c in ("group", "own"))
+        self.within = columns["i"][start] == columns["j"][start]
+        self.band, self.signs, self.rows, self.least = int(columns["band"][start]), signs[start:stop], rows, least
+
+    def partners(self, k: int) -> np.ndarray:
+        """Later sets of other groups with a near signature that share no earlier band with set ``k``."""
+        apart = self.group[k + 1:] != self.group[k]
+        if not self.within:
+            apart &= self.own[k + 1:] != self.own[k]
+        rest = np.flatnonzero(apart) + k + 1
+        if not len(rest):
+            return rest
+        same = self.signs[rest] == self.signs[k]
+        near = same.mean(1) >= self.least
+        rest, same = rest[near], same[near]
+        earlier = same[:, :self.band * self.rows].reshape(len(rest), self.band, self.rows).all(2).any(1)
+        return rest[~earlier]
+
+
+def _meets(table: pa.Table, starts: np.ndarray, width: int, rows: int, least: float) -> Iterator[tuple[int, int, _Meet]]:
+    columns = {c: table.column(c).to_numpy() for c in ("group", "own", "band", "i", "j")}
+    signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(table), width)
+    for start, stop in zip(starts.tolist(), starts[1:].tolist()):
+        if stop - start > 1:
+            yield start, stop, _Meet(columns, signs, start, stop, rows, least)
+
+
 def _links_between_groups(
     sets: DataFrame, buckets: DataFrame, groups: DataFrame, members: DataFrame, percent: int, bands: int, rows: int
 ) -> DataFrame:
     """Links ``a, b`` that connect different groups which share a bucket.
 
     A large bucket is cut into blocks of about ``BLOCK_SETS`` sets, and every
-    two blocks meet in a task of their own.  There a pair is compared only in
-    the first band it shares, only if its signatures leave the similarity
-    possible, and only while nothing found so far connects it, so a task
-    returns fewer links than it has sets.
+    two blocks meet on their own.  There a pair counts only in the first band
+    it shares and only if its signatures leave the similarity possible.
+    Signatures alone first tell which sets have such a partner; only these
+    bring their shingles.  They are then compared as long as nothing found so
+    far connects them, so a meeting returns fewer links than it has sets.
     """
     placed = buckets.join(groups, "set_id")
     open_buckets = (
@@ -181,30 +238,43 @@ def _links_between_groups(
     rows_in = (
         placed.join(open_buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .select("set_id", "group", "bucket", "band", "own", F.explode(meets).alias("meet"))
-        .join(sets.select("set_id", "signature"), "set_id").join(members, "set_id")
-        .select("set_id", "group", "own", "band", "signature", "members", "bucket", F.col("meet.i").alias("i"), F.col("meet.j").alias("j")))
+        .join(sets.select("set_id", "signature"), "set_id")
+        .select("set_id", "group", "own", "band", "signature", "bucket", F.col("meet.i").alias("i"), F.col("meet.j").alias("j")))
     share = percent / 100
-    least = share - 4.5 * (share * (1 - share) / (bands * rows)) ** 0.5
-
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        ids, group, own = (frame[c].to_numpy() for c in ("set_id", "group", "own"))
-        signs = np.frombuffer(b"".join(frame["signature"]), np.uint32).reshape(len(ids), bands * rows)
-        packed = [np.frombuffer(m, np.uint64) for m in frame["members"]]
-        band, within = int(frame["band"].iloc[0]), frame["i"].iloc[0] == frame["j"].iloc[0]
-        group = np.unique(group, return_inverse=True)[1]
-        found = []
-        for k in range(len(ids) - 1):
-            rest = np.flatnonzero((group[k + 1:] != group[k]) & (within | (own[k + 1:] != own[k]))) + k + 1
-            same = signs[rest] == signs[k]
-            near = same.mean(1) >= least
-            rest, same = rest[near], same[near].reshape(-1, bands, rows).all(2)
-            for other in rest[~same[:, :band].any(1)].tolist():
-                if group[other] != group[k] and _alike(packed[k], packed[other], percent):
-                    found.append((ids[k], ids[other]))
-                    group[group == group[other]] = group[k]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return rows_in.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
+    width = bands * rows
+    least = share - 4.5 * (share * (1 - share) / width) ** 0.5
+
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_meets(batches):
+            keep = np.zeros(len(table), bool)
+            for start, _, meet in _meets(table, starts, width, rows, least):
+                for k in range(len(meet.group) - 1):
+                    partners = meet.partners(k)
+                    if len(partners):
+                        keep[start + k] = True
+                        keep[start + partners] = True
+            yield from table.filter(pa.array(keep)).to_batches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_meets(batches):
+            ids = table.column("set_id").to_numpy()
+            packed = [np.frombuffer(m, np.uint64) for m in table.column("members").to_pylist()]
+            found: list[tuple[int, int]] = []
+            for start, _, meet in _meets(table, starts, width, rows, least):
+                group = meet.group
+                for k in range(len(group) - 1):
+                    for other in meet.partners(k).tolist():
+                        if group[other] != group[k] and _alike(packed[start + k], packed[start + other], percent):
+                            found.append((ids[start + k], ids[start + other]))
+                            group[group == group[other]] = group[k]
+            links = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    def met(df: DataFrame) -> DataFrame:
+        return df.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+
+    likely = stored(met(rows_in).mapInArrow(with_partner, rows_in.schema), "likely")
+    return met(likely.join(members, "set_id")).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(
