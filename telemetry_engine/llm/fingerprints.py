@@ -87,13 +87,15 @@ def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     before = F.create_map(*[F.lit(x) for b in filled for x in (b, closes[b])])
     own = F.struct(F.col("bucket").alias("range"), F.lit(False).alias("closing"))
     copy = F.struct(F.get(F.map_values(F.map_filter(before, lambda k, v: k == F.col("bucket"))), F.lit(0)).alias("range"), F.lit(True).alias("closing"))
-    placed = printed(bucketed).withColumn(
+    placed = bucketed.withColumn(
         "place", F.explode(F.when(F.col("order_id") == F.element_at(head, F.col("bucket")), F.array(own, copy)).otherwise(F.array(own))))
-    after = Window.partitionBy("place.range").orderBy("place.closing", F.desc("order_id"), "text")
+    # only texts travel: their fingerprints, which hardly compress, are made where the texts arrive
+    arrived = printed(placed.select("doc_id", "text", "order_id", F.col("place.range").cast("int").alias("range"), "place.closing").repartition("range"))
+    after = Window.partitionBy("range").orderBy("closing", F.desc("order_id"), "text")
     return (
-        placed.withColumn("next_text", F.lead("text").over(after))
+        arrived.withColumn("next_text", F.lead("text").over(after))
         .withColumn("next_fingerprint", F.lead("fingerprint").over(after))
-        .where(~F.col("place.closing"))
+        .where(~F.col("closing"))
         .select("doc_id", "text", "fingerprint", "next_text", "next_fingerprint")
     )
 
