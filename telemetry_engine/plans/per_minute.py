@@ -21,7 +21,7 @@ from telemetry_engine.operators.filters import filter_context, filter_trailing_h
 from telemetry_engine.operators.counts import count_per_minute as _count_per_minute
 from telemetry_engine.operators.series import WINDOW_MINUTES, fill_minute_gaps, window_start
 from telemetry_engine.session import materialize
-from telemetry_engine.sources.tables import scan_table
+from telemetry_engine.sources.tables import scan_table, within_values
 
 # Default request of the per-minute dashboard: a busy production tenant and an
 # end minute just after midnight, so the window crosses a day boundary.
@@ -274,12 +274,9 @@ def txn_count_per_minute_requests(spark: SparkSession, root: str) -> DataFrame:
     # Activity is counted per stored minute first (combined map-side, so only
     # one row per minute and context crosses the network), then matched to
     # the requested cells.
-    # Only the hours some request asks for are counted: the semi join on the
-    # (at most two per request, bounded by the calendar) requested hours
-    # runs before the aggregation, and prunes hour partitions of a
-    # partitioned table at run time.
-    hours = cells.select(*schemas.CALENDAR_HOUR).distinct()
-    activity = scan_table(spark, root, "data_collector").join(hours, schemas.CALENDAR_HOUR, "left_semi")
+    # The calendar values that requests ask for, bounded in number, prune the
+    # scan; no raw row is shuffled by its hour.
+    activity = scan_table(spark, root, "data_collector").where(within_values(cells, schemas.CALENDAR_HOUR))
     per_cell = _count_per_minute(activity)
     counts = per_cell.join(cells, schemas.CONTEXT + schemas.CALENDAR_HOUR + ["minutes"], "inner").select(
         *schemas.CONTEXT, "minute_ts", "txn_count"

@@ -10,10 +10,11 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from telemetry_engine import schemas
 from telemetry_engine.session import materialize, new_work_path
@@ -54,6 +55,19 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """All columns found in any file of a table, from the footers of all files.
+
+    Files that disagree on a column's type are refused.
+    """
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" in str(exc):
+            raise SchemaMismatch(f"{path}: files disagree on a column's type") from exc
+        raise
+
+
 def scan_table(
     spark: SparkSession,
     root: str,
@@ -63,14 +77,15 @@ def scan_table(
 ) -> DataFrame:
     """Read every row of a table under its declared schema.
 
-    The file schema (Parquet footers only) is checked against the declaration
-    and a mismatch raises instead of being coerced.  The returned frame has the
+    The schemas of all files (Parquet footers only) are checked against the
+    declaration and a mismatch raises instead of being coerced; a column that
+    only some files lack reads as null there.  The returned frame has the
     declared column order, whatever order a partitioned layout gives.
     """
     schema = schema or schemas.TABLES[table]
     path = table_path(root, table)
     if check:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        check_schema(stored_schema(spark, path), schema, path)
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[f.name for f in schema])
 
@@ -193,7 +208,7 @@ def upsert_table(
 
     stored = read_partitioned(spark, path, schema)
     touched = incoming.select(*partition_by).distinct()
-    stored_touched = stored.where(_within(touched, partition_by)).join(touched, list(partition_by), "left_semi")
+    stored_touched = stored.where(within_values(touched, partition_by)).join(touched, list(partition_by), "left_semi")
     if null_safe_key:
         cond = [stored_touched[k].eqNullSafe(incoming[k]) for k in key]
         kept = stored_touched.join(incoming, cond, "left_anti")
@@ -204,7 +219,7 @@ def upsert_table(
     return read_partitioned(spark, path, schema)
 
 
-def _within(touched: DataFrame, partition_by: Sequence[str]) -> Column:
+def within_values(touched: DataFrame, partition_by: Sequence[str]) -> Column:
     """A condition on each partition column that leaves only folders near the touched ones.
 
     Its values reach the driver: the calendar bounds how many there are.
@@ -272,7 +287,7 @@ def replace_cells(
         return read_partitioned(spark, path, schema)
     finish_pending_swap(spark, path, partition_by)
     parts = touched.select(*partition_by).distinct()
-    stored = read_partitioned(spark, path, schema).where(_within(parts, partition_by))
+    stored = read_partitioned(spark, path, schema).where(within_values(parts, partition_by))
     kept = stored.join(parts, list(partition_by), "left_semi").join(touched.select(*cell).distinct(), list(cell), "left_anti")
     merged = kept.select(*cols).unionByName(fresh)
     _overwrite_partitions(merged, path, partition_by)

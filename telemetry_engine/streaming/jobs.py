@@ -17,12 +17,15 @@ streaming query is returned).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetry_engine import schemas
 from telemetry_engine.functions.calendar import bucket_hour, bucket_minute
+from telemetry_engine.operators.series import day_halo_window, minute_number
 from telemetry_engine.plans.approximate import distinct_sketch
 from telemetry_engine.plans.calendar_sql import VALID_HOUR, VALID_MINUTE, VALID_SECOND
 from telemetry_engine.plans.migration import legacy_row_problems
@@ -31,6 +34,7 @@ from telemetry_engine.sources.tables import (
     check_schema,
     read_partitioned,
     replace_cells,
+    stored_schema,
     table_path,
     upsert_table,
 )
@@ -56,7 +60,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 def _source(spark, root, table, source):
     path = source or table_path(root, table)
-    check_schema(spark.read.parquet(path).schema, schemas.TABLES[table], path)
+    check_schema(stored_schema(spark, path), schemas.TABLES[table], path)
     return path
 
 
@@ -315,19 +319,21 @@ def trailing_hour_crossings(counts: DataFrame, threshold: int) -> DataFrame:
     ``counts`` holds (context, minute_ts, txn_count) for minutes with rows.
     The trailing count only rises at such minutes, so the crossings are the
     active minutes m with count over ``[m-59, m]`` at or above the threshold
-    and count over ``[m-60, m-1]`` below it.
+    and count over ``[m-60, m-1]`` below it.  Both frames share one shuffle and
+    one sort.
     """
-    from telemetry_engine.operators.series import rolling_minute_sums
-
-    rolled = rolling_minute_sums(counts, schemas.CONTEXT, "txn_count", 60, include_current=True)
-    prev = rolling_minute_sums(counts, schemas.CONTEXT, "txn_count", 60, include_current=False)
-    prev = prev.select(*schemas.CONTEXT, "minute_ts", F.col("txn_count_rolling").alias("_prev"))
-    j = rolled.join(prev, schemas.CONTEXT + ["minute_ts"])
-    cur = F.col("txn_count_rolling").cast("long")
-    before = F.coalesce(F.col("_prev"), F.lit(0)).cast("long")
-    return j.where((cur >= threshold) & (before < threshold)).select(
-        *schemas.CONTEXT, "minute_ts", cur.alias("trailing_count"), before.alias("previous_count"),
-        F.to_date("minute_ts").alias("alert_date"),
+    framed, parts = day_halo_window(counts, schemas.CONTEXT, "minute_ts", dt.timedelta(minutes=60))
+    by_minute = Window.partitionBy(*parts).orderBy("_minute_no")
+
+    def total(first: int, last: int) -> Column:
+        return F.coalesce(F.sum("txn_count").over(by_minute.rangeBetween(first, last)), F.lit(0)).cast("long")
+
+    rolled = framed.withColumn("_minute_no", minute_number(F.col("minute_ts"))).withColumns(
+        {"trailing_count": total(-59, 0), "previous_count": total(-60, -1)}
+    )
+    crossed = (F.col("trailing_count") >= threshold) & (F.col("previous_count") < threshold)
+    return rolled.where(~F.col("_halo") & crossed).select(
+        *schemas.CONTEXT, "minute_ts", "trailing_count", "previous_count", F.to_date("minute_ts").alias("alert_date"),
     )
 
 

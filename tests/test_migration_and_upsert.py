@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetry_engine import schemas
 from telemetry_engine.functions.maps import stringify_map
@@ -106,6 +107,20 @@ def test_declared_schema_refuses_other_types(spark):
     assert loaded.columns == schemas.CURRENT.names and loaded.count() == 1
 
 
+@pytest.mark.parametrize("odd_first", [True, False])
+@pytest.mark.parametrize("change", [
+    lambda df: df.withColumn("minutes", F.col("minutes").cast("string")), lambda df: df.withColumn("extra", F.lit(1)),
+])
+def test_one_differing_file_of_a_folder_is_refused(spark, change, odd_first):
+    root = write_tables(spark, {"data_collector": [current_row(D(2024, 1, 1))]})
+    good = spark.read.parquet(f"{root}/data_collector.parquet")
+    folder = f"{root}/mixed/data_collector.parquet"
+    for name, df in (("a", change(good) if odd_first else good), ("b", good if odd_first else change(good))):
+        df.write.parquet(f"{folder}/part={name}")
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, f"{root}/mixed", "data_collector", schema=T.StructType([*schemas.CURRENT, T.StructField("part", T.StringType())]))
+
+
 def test_device_histogram_counts_null_once(spark):
     daily = [dict(zip(schemas.DAILY.names, (2024, 1, 1, "b", "pb", "o", "p", "prod", dev, n)))
              for dev, n in [("a", 5), ("a", None), ("b", 1), (None, 7), ("", 2)]]

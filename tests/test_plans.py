@@ -77,6 +77,17 @@ def test_upsert_reads_only_touched_hour_partitions(spark, sf001):
     assert "PartitionFilters: [(month" in plan
 
 
+def test_requests_shuffle_activity_only_after_counting(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(per_minute.txn_count_per_minute_requests(spark, sf001), "simple").splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line and "minutes#" in line)
+    above = next(i for i in range(scan, 0, -1) if "Exchange" in plan[i])
+    assert "partial_count" in plan[above + 1]
+
+
 _WRITERS = ("migrate", "upsert", "load_activity", "stream_", "build_hourly", "validate_legacy", "timed",
             "clusters")
 
