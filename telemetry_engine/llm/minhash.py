@@ -146,17 +146,18 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     link changes, which takes about the logarithm of the longest chain.
     """
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links")
-    before = None
+    state_of = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+    before = state_of(links)
     while True:
         both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).where("hi != lo").distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).where("hi != lo")
         small = large.groupBy("hi").agg(F.min("lo").alias("m"))
         joined = large.join(small, "hi")
         links = stored(
             joined.where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
             .unionByName(small.select("hi", F.col("m").alias("lo"))).distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        state = state_of(links)
         if state == before:
             break
         before = state
@@ -315,7 +316,8 @@ def near_duplicate_groups(
     links = stored(same_id.unionByName(_confirmed(first, members, percent)), "confirmed")
     groups = stored(connected_groups(nodes, links), "groups")
     more = _links_between_groups(sets, buckets.select("set_id", "band", "bucket"), groups, members, percent, bands, rows)
-    groups = connected_groups(nodes, links.unionByName(more))
+    # the groups so far are stars already, so only what joins them is left to settle
+    groups = connected_groups(nodes, groups.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(more))
     component = groups.select(F.col("set_id").alias("doc_id"), F.col("group").alias("component_id"))
     return described.select("doc_id", "n_shingles").join(component, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
