@@ -98,27 +98,6 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _seed_counts(texts: DataFrame, block: ItemBlock) -> dict[int, int]:
-    """In how many documents each seed occurs; there are no more seeds than words in the block."""
-    shared = texts.sparkSession.sparkContext.broadcast((block.vocabulary, np.array(sorted(block.seeds()), np.int64)))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = shared.value
-        total = np.zeros(len(known), np.int64)
-        for _, part in text_slices(batches):
-            for text in part:
-                numbers = _numbered(text, vocabulary)
-                places = _seed_places(numbers, known)
-                if len(places):
-                    seeds = (numbers[places] << 42) | (numbers[places + 1] << 21) | numbers[places + 2]
-                    total[np.searchsorted(known, np.unique(seeds))] += 1
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(known[some]), pa.array(total[some])], names=["seed", "documents"])
-
-    counted = texts.mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents"))
-    return {r["seed"]: r["documents"] for r in counted.collect()}
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -128,13 +107,11 @@ def find_contamination(
     item_text_col: str = "text",
     least_score: float = 0.5,
     least_words: int = 8,
-    seed_share: float = 0.5,
 ) -> DataFrame:
     """``doc_id, item_id, score`` of every document and the benchmark items it holds.
 
-    Seeds are word triples of the items.  Each item searches with the
-    ``seed_share`` of its seeds that the fewest documents have, so an item
-    keeps its seeds even if it has leaked into most of the corpus.  Around
+    Seeds are word triples of the items.  Each item searches with all of them,
+    as nothing tells beforehand which ones an edited copy has kept.  Around
     each seed found the passage is aligned with the item; ``score`` is the
     alignment score over the item's words, 1 for a plain copy, and pairs from
     ``least_score`` on are returned.  Items under ``least_words`` words say
@@ -144,19 +121,12 @@ def find_contamination(
     schema = "doc_id long, item_id long, score double"
     found = texts.sparkSession.createDataFrame([], schema)
     for block in item_blocks(benchmark, item_id_col, item_text_col, least_words):
-        counts = _seed_counts(texts, block)
-        chosen = defaultdict(list)
-        for item, words in enumerate(block.words):
-            seeds = _triples(words).tolist()
-            order = sorted(range(len(seeds)), key=lambda at: (counts.get(seeds[at], 0), at))
-            for at in order[: max(4, round(seed_share * len(seeds)))]:
-                chosen[seeds[at]].append((item, at))
-        found = found.unionByName(texts.mapInArrow(_aligner(texts, block, dict(chosen), least_score), schema))
+        found = found.unionByName(texts.mapInArrow(_aligner(texts, block, least_score), schema))
     return found
 
 
-def _aligner(texts: DataFrame, block: ItemBlock, chosen: dict[int, list[tuple[int, int]]], least_score: float):
-    shared = texts.sparkSession.sparkContext.broadcast((block, chosen))
+def _aligner(texts: DataFrame, block: ItemBlock, least_score: float):
+    shared = texts.sparkSession.sparkContext.broadcast((block, dict(block.seeds())))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, places_of = shared.value
@@ -186,15 +156,17 @@ def _aligner(texts: DataFrame, block: ItemBlock, chosen: dict[int, list[tuple[in
 def _best_score(item: np.ndarray, numbers: np.ndarray, begins: list[int], least: float) -> float:
     """Best alignment of the item with the passages where it would begin."""
     slack = len(item) // 2 + 5
-    item_words = np.unique(item)
+    item_words, item_counts = np.unique(item, return_counts=True)
     best, covered = 0.0, -1
     for begin in begins:
         if begin <= covered:
             continue
         covered = begin + slack // 2
         passage = numbers[max(0, begin - slack):begin + len(item) + 2 * slack]
-        # an alignment can't have more equal words than the passage has words of the item
-        if np.isin(passage, item_words).sum() < least * len(item):
+        # an alignment can't have more equal words than item and passage have in common
+        ordered = np.sort(passage)
+        counts = np.searchsorted(ordered, item_words, "right") - np.searchsorted(ordered, item_words)
+        if np.minimum(counts, item_counts).sum() < least * len(item):
             continue
         best = max(best, local_alignment(item, passage)[0] / len(item))
         if best > 0.999:

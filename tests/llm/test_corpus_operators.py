@@ -158,6 +158,14 @@ def test_leaks_are_found_edited_or_not(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found} == {(50, 1), (51, 2), (10, 5)}
 
 
+def test_copy_with_every_fifth_word_replaced_is_found(spark):
+    item = prose(210, 30)
+    edited = " ".join(f"edit{i}" if i % 5 == 4 else w for i, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(1, prose(63, 40) + " " + edited + " " + prose(64, 40)), (2, item), (3, prose(65, 90))], "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.score, 2) for r in found} == {(1, 7): 0.72, (2, 7): 1}
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/x">Home</a></nav>'
