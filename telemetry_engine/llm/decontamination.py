@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from telemetry_engine.llm.texts import id_and_text, text_slices
 
-_WORD = re.compile(r"[^\W_]+")
+#: Letters and vowel signs of scripts that put no spaces between words: Thai,
+#: Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u109a-\u109d\u1780-\u17d3\u17dd"
+    "\u3005-\u3007\u3041-\u309a\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 #: Words in a seed; three word numbers of 21 bits fit one 64-bit seed.
 SEED_WORDS = 3
@@ -31,13 +38,53 @@ class ItemBlock:
     ids: list[int]
     words: list[np.ndarray]
     vocabulary: dict[str, int]
+    least_words: int  # shorter items are only found word for word
 
     def seeds(self) -> dict[int, list[tuple[int, int]]]:
-        """Item and position of every word triple."""
+        """Item and position of every word triple of the longer items."""
         found = defaultdict(list)
         for item, words in enumerate(self.words):
-            for at, seed in enumerate(_triples(words).tolist()):
-                found[seed].append((item, at))
+            if len(words) >= self.least_words:
+                for at, seed in enumerate(_triples(words).tolist()):
+                    found[seed].append((item, at))
+        return found
+
+    def short_items(self) -> ShortItems:
+        """The items under ``least_words`` words as a tree of their words."""
+        nodes: dict[int, int] = {}
+        ending = defaultdict(list)
+        for item, words in enumerate(self.words):
+            if len(words) < self.least_words:
+                node = 0
+                for word in words.tolist():
+                    node = nodes.setdefault((node << 21) | word, len(nodes) + 1)
+                ending[node].append(item)
+        steps = np.array(sorted(nodes), np.int64)
+        return ShortItems(steps, np.array([nodes[s] for s in steps.tolist()], np.int64), dict(ending))
+
+
+@dataclass
+class ShortItems:
+    """Word sequences as a tree: a step is a node and the word that follows it."""
+
+    steps: np.ndarray
+    nodes: np.ndarray
+    ending: dict[int, list[int]]  # items whose last word leads to a node
+
+    def within(self, numbers: np.ndarray) -> set[int]:
+        """Items whose whole word sequence occurs in a text, given as word numbers."""
+        found: set[int] = set()
+        places = np.flatnonzero(numbers) if len(self.steps) else np.empty(0, np.int64)
+        reached = np.zeros(len(places), np.int64)
+        while len(places):
+            steps = (reached << 21) | numbers[places]
+            at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+            known = self.steps[at] == steps
+            places, reached = places[known] + 1, self.nodes[at[known]]
+            for node in np.unique(reached).tolist():
+                found.update(self.ending.get(node, ()))
+            inside = places < len(numbers)
+            places, reached = places[inside], reached[inside]
         return found
 
 
@@ -51,16 +98,16 @@ def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, least_words: i
     ids, words, vocabulary, held = [], [], {}, 0
     for item_id, text in rows.distinct().toLocalIterator():
         found = _WORD.findall(text.lower())
-        if len(found) < max(SEED_WORDS, least_words):
+        if not found:
             continue
         if held and held + len(text) > BLOCK_CHARS:
-            yield ItemBlock(ids, words, vocabulary)
+            yield ItemBlock(ids, words, vocabulary, max(SEED_WORDS, least_words))
             ids, words, vocabulary, held = [], [], {}, 0
         ids.append(item_id)
         words.append(np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in found], np.int64))
         held += len(text)
     if ids:
-        yield ItemBlock(ids, words, vocabulary)
+        yield ItemBlock(ids, words, vocabulary, max(SEED_WORDS, least_words))
 
 
 def _numbered(text: str, vocabulary: dict[str, int]) -> np.ndarray:
@@ -114,8 +161,11 @@ def find_contamination(
     as nothing tells beforehand which ones an edited copy has kept.  Around
     each seed found the passage is aligned with the item; ``score`` is the
     alignment score over the item's words, 1 for a plain copy, and pairs from
-    ``least_score`` on are returned.  Items under ``least_words`` words say
-    nothing and are left out, as are null ids and texts of the benchmark.
+    ``least_score`` on are returned.  Items under ``least_words`` words are too
+    short to tell an edited copy from chance: a document holds one if it has
+    its whole word sequence, with score 1.  In scripts without spaces each
+    character counts as a word.  Items without any word are left out, as are
+    null ids and texts of the benchmark.
     """
     texts = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, item_id long, score double"
@@ -126,10 +176,10 @@ def find_contamination(
 
 
 def _aligner(texts: DataFrame, block: ItemBlock, least_score: float):
-    shared = texts.sparkSession.sparkContext.broadcast((block, dict(block.seeds())))
+    shared = texts.sparkSession.sparkContext.broadcast((block, dict(block.seeds()), block.short_items()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, places_of = shared.value
+        items, places_of, short_items = shared.value
         known = np.array(sorted(places_of), np.int64)
         for part, sources in text_slices(batches):
             rows, item_ids, scores = [], [], []
@@ -140,6 +190,10 @@ def _aligner(texts: DataFrame, block: ItemBlock, least_score: float):
                     seed = int((numbers[at] << 42) | (numbers[at + 1] << 21) | numbers[at + 2])
                     for item, offset in places_of[seed]:
                         starts[item].add(at - offset)
+                for item in sorted(short_items.within(numbers)):
+                    rows.append(row)
+                    item_ids.append(items.ids[item])
+                    scores.append(1.0)
                 for item, begins in starts.items():
                     score = _best_score(items.words[item], numbers, sorted(begins), least_score)
                     if score >= least_score:

@@ -166,6 +166,15 @@ def test_copy_with_every_fifth_word_replaced_is_found(spark):
     assert {(r.doc_id, r.item_id): round(r.score, 2) for r in found} == {(1, 7): 0.72, (2, 7): 1}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Who wrote Faust?"), (2, "river"), (3, "世界上最高的山峰是哪一座"), (4, "ภูเขา"), (5, "..."), (6, "who wrote")]
+    docs = [(1, "So: who wrote FAUST, then"), (2, "who wrote the Faust of a river"), (3, "请问世界上最高的山是哪一座吗"), (4, "ขึ้นภูเขาสูง"),
+            (5, "rivers who"), (6, "Faust who wrote"), (7, "ภเข ...")]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 6), (2, 2), (2, 6), (3, 3), (4, 4), (6, 6)}
+
+
 def test_main_text_leaves_the_frame_out(spark):
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/x">Home</a></nav>'

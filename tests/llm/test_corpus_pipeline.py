@@ -18,6 +18,6 @@ def test_each_stage_keeps_the_columns_of_documents(spark, odd):
 def test_clean_documents_stay_and_leaks_go(spark, sf001):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, sf001).select("doc_id").collect()}
     docs = {r.doc_id: r.text for r in read_documents(spark, sf001).collect()}
-    items = [r.text for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect() if len(r.text.split()) >= 8]
+    items = [r.text for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect()]
     assert kept < set(docs) and len(kept) > 0.6 * len(docs)
     assert not any(item in docs[i] for i in kept for item in items)
