@@ -39,11 +39,16 @@ _INLINE = frozenset(
 #: Elements without an end tag, or whose end tag may be left out.
 _LEAF = frozenset("p li dt dd tr td th thead tbody tfoot hr br img input meta link col area base embed source track wbr".split())
 
-#: Words of a class, id or role that mark menus, adverts, notices and comments.
-_HINT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|comments?|replies|respond|disqus|cookies?|consent|"
+#: Class names, ids and roles that mark menus, adverts, notices and comments.
+#: Only the whole name counts: "sidebar" and "social-links", but not "has-sidebar".
+_HINT_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|comments?|replies|respond|disqus|cookies?|consent|"
     r"notice|alert|popup|modal|newsletter|subscribe|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|related|"
-    r"share|sharing|social|toolbar|pagination|pager|complementary|contentinfo|search)(?=$|[\s_-])"
+    r"share|sharing|social|toolbar|pagination|pager|complementary|contentinfo|search)"
+)
+_HINT = re.compile(
+    rf"(?:(?:site|main|top|bottom)[_-])?{_HINT_WORD}(?:[_-]{_HINT_WORD})*"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|form|items?|links?|list|posts|section|slot|unit|widget|wrap|wrapper))?"
 )
 _HINTED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -63,19 +68,28 @@ class Block:
 
 
 def page_blocks(source: str) -> list[Block]:
-    """Text blocks outside menus, headers, footers, forms and the like, in page order."""
+    """Text blocks outside menus, headers, footers, forms and the like, in page order.
+
+    An element that only its class, id or role marks as such is kept if an
+    article or main element is in it, and these are never judged by their names.
+    Articles inside an article are its comments and the like, and keep nothing.
+    """
     blocks: list[Block] = []
+    hints: list[int] = []  # for each block, the innermost element marked by its names, 0 outside any
+    holding: set[int] = set()  # marked elements with an article or main element in them
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_elements: list[tuple[str, bool, int]] = []  # name, dropped, region
-    dropped, region, regions = False, 0, 0
+    outside = ("", False, 0, 0)
+    open_elements: list[tuple[str, bool, int, int]] = []  # name, dropped, region, hint
+    dropped, region, regions, hint, marked = False, 0, 0, 0, 0
 
     def close_block() -> None:
         nonlocal linked, in_link
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             blocks.append(Block(text, min(1.0, linked / len(text)), region))
+            hints.append(hint)
         parts.clear()
         linked, in_link = 0, False
 
@@ -102,23 +116,28 @@ def page_blocks(source: str) -> list[Block]:
             for i in range(len(open_elements) - 1, -1, -1):
                 if open_elements[i][0] == name:
                     del open_elements[i:]
-                    _, dropped, region = open_elements[-1] if open_elements else ("", False, 0)
+                    _, dropped, region, hint = open_elements[-1] if open_elements else outside
                     break
             continue
         if name in _LEAF and open_elements and open_elements[-1][0] == name:  # its end tag was left out
             open_elements.pop()
-            _, dropped, region = open_elements[-1] if open_elements else ("", False, 0)
+            _, dropped, region, hint = open_elements[-1] if open_elements else outside
         if name not in _LEAF or _hinted(token["attributes"]) and name in ("li", "p", "td"):
-            if name in _LEAF:  # an advert paragraph: its end tag is expected
+            if name == "span":  # part of a line, which holds no article
+                dropped = dropped or _hinted(token["attributes"])
+            elif name in _DROPPED:
                 dropped = True
-            else:
-                dropped = dropped or name in _DROPPED or name not in ("html", "body") and _hinted(token["attributes"])
-            if name in _MAIN:
+            elif name in _MAIN:
                 regions += 1
                 region = regions
-            open_elements.append((name, dropped, region))
+                if name == "main" or not _is_open(open_elements, "article"):
+                    holding.update(e[3] for e in open_elements)
+            elif name not in ("html", "body") and _hinted(token["attributes"]):
+                marked += 1
+                hint = marked
+            open_elements.append((name, dropped, region, hint))
     close_block()
-    return blocks
+    return [b for b, h in zip(blocks, hints) if not h or h in holding]
 
 
 def _is_open(elements: list[tuple[str, bool, int]], name: str) -> bool:
@@ -126,7 +145,9 @@ def _is_open(elements: list[tuple[str, bool, int]], name: str) -> bool:
 
 
 def _hinted(attributes: str) -> bool:
-    return any(_HINT.search((a or b or c).lower()) for a, b, c in _HINTED.findall(attributes)) if "=" in attributes else False
+    if "=" not in attributes:
+        return False
+    return any(_HINT.fullmatch(name) for a, b, c in _HINTED.findall(attributes) for name in (a or b or c).lower().split())
 
 
 def main_text(source: str, link_limit: float = 0.5, long_words: int = 12, stop_share: float = 0.12) -> str:

@@ -185,6 +185,17 @@ def test_main_text_leaves_the_frame_out(spark):
     assert found == {1: "A & B\nThe cat sat on the mat and it was happy with the world.\nShort.", 2: "", 3: "", 4: "Hello"}
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="content has-sidebar"><p>The story.</p></main>',
+    '<article class="post category-social" id="share"><p>The story.</p></article>',
+    '<div class="search"><div class="related"><p>Others</p></div><main><p>The story.</p></main></div>',
+    '<div class="no-sidebar"><p>The story.</p></div><div class="sidebar">Others</div><div class="wide social-links">Others</div>',
+    '<article><p>The story.</p><div class="comments"><article class="comment">Nice</article></div></article>',
+])
+def test_names_of_elements_do_not_hide_the_article(page):
+    assert html_text.main_text(page) == "The story."
+
+
 def test_quality_on_the_held_out_fold(spark, sf001):
     scored = {r.doc_id: r for r in queries.document_quality(spark, sf001).collect()}
     labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect()}
