@@ -15,21 +15,35 @@ from pyspark.sql import functions as F
 
 from telemetry_engine.llm.texts import id_and_text
 
-#: Between phrases: white space after the end of a sentence, or before a word
-#: with one of a few first letters.  The rule sees only the text around the
-#: place, so an edit moves no other break.
-_PHRASE_BREAK = r"(?<=[.!?])[ \t]+|[ \t]+(?=[bfgmvwBFGMVW])"
+#: Low bytes of characters, two in nine of all: a phrase ends where two characters
+#: in a row have one.  They are spread evenly, so every script has such places,
+#: and the rule sees only the text around a place, so an edit moves no other end.
+_ENDING = "[" + "".join(f"\\x{b:02x}" for b in range(256) if b * 45 % 256 < 56) + "]"
+
+#: Characters in a phrase at most, for text that has no such places.
+_LONGEST = 96
+
+#: A phrase in UTF-16, each byte as one character; surrogate pairs stay whole.
+_PHRASE = (
+    rf"(?s)(?:..){{1,{_LONGEST}}}?(?<={_ENDING}.{_ENDING})(?![\xdc-\xdf])"
+    rf"|(?:..){{1,{_LONGEST}}}(?![\xdc-\xdf])"
+)
+
+
+def _phrases(paragraph: Column) -> Column:
+    """The phrases of a paragraph, each byte of their UTF-16 as one character."""
+    return F.regexp_extract_all(F.decode(F.encode(paragraph, "UTF-16BE"), "ISO-8859-1"), F.lit(_PHRASE), F.lit(0))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: ``root/section;section;...``.
 
     A section lists its paragraphs with ``,`` and a paragraph its phrases
-    with ``.``; a phrase is its 64-bit hash and its length, both in hex.
+    with ``.``; a phrase is its 64-bit hash and its length, 16 and 2 hex digits.
     The root is the SHA-256 of the hashes of all sections.
     """
-    phrase = lambda s: F.concat(F.lpad(F.hex(F.xxhash64(s)), 16, "0"), F.hex(F.length(s)))
-    paragraph = lambda p: F.array_join(F.transform(F.split(p, _PHRASE_BREAK, -1), phrase), ".")
+    phrase = lambda s: F.concat(F.lpad(F.hex(F.xxhash64(s)), 16, "0"), F.lpad(F.hex((F.length(s) / 2).cast("long")), 2, "0"))
+    paragraph = lambda p: F.array_join(F.transform(_phrases(p), phrase), ".")
     section = lambda s: F.array_join(F.transform(F.split(s, "\n", -1), paragraph), ",")
     sections = F.transform(F.split(text, "\n\n", -1), section)
 
@@ -44,19 +58,35 @@ def fingerprint(text: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of the longer of two fingerprinted texts that lies in common phrases, 0 to 1.
 
-    Distinct phrases weigh their length; equal fingerprints give 1.
+    Phrases weigh their length, and a repeated one counts as often as both texts
+    have it; equal fingerprints give 1.
     """
-    leaves = lambda f: F.array_distinct(F.split(F.substring_index(f, "/", -1), "[.,;]", -1))
-    # a little more than the length, so that empty texts have a weight too
-    weight = lambda x: F.aggregate(x, F.lit(0.0), lambda s, e: s + F.conv(F.substring(e, 17, 8), 16, 10).cast("double") + 0.001)
-
-    def share(pair: Column) -> Column:
-        common = weight(F.array_intersect(pair.a, pair.b))
-        return common / F.greatest(weight(pair.a), weight(pair.b))
-
-    pair = F.array(F.struct(leaves(a).alias("a"), leaves(b).alias("b")))
-    return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.element_at(F.transform(pair, share), 1)))
+    leaves = lambda f, side: F.transform(
+        F.filter(F.split(F.substring_index(f, "/", -1), "[.,;]", -1), lambda e: e != ""), lambda e: F.concat(e, F.lit(side)))
+    weight = lambda e: F.conv(F.substring(e, 17, 2), 16, 10).cast("long")
+    start = F.struct(F.lit("0" * 18).alias("phrase"), *[F.lit(0).cast("long").alias(n) for n in ("a", "b", "common", "all_a", "all_b")])
+
+    def step(s: Column, e: Column) -> Column:
+        """Count a phrase on its side; at the first of a new phrase, settle the one before."""
+        phrase, in_a = F.substring(e, 1, 18), F.substring(e, 19, 1) == "a"
+        same, length = phrase == s.phrase, weight(e)
+        one = lambda mine: F.when(mine, 1).otherwise(0).cast("long")
+        return F.struct(
+            phrase.alias("phrase"),
+            (F.when(same, s.a).otherwise(0) + one(in_a)).alias("a"),
+            (F.when(same, s.b).otherwise(0) + one(~in_a)).alias("b"),
+            (s.common + F.when(same, 0).otherwise(F.least(s.a, s.b) * weight(s.phrase))).alias("common"),
+            (s.all_a + one(in_a) * length).alias("all_a"),
+            (s.all_b + one(~in_a) * length).alias("all_b"),
+        )
+
+    def share(s: Column) -> Column:
+        longer = F.greatest(s.all_a, s.all_b)
+        # texts of line breaks alone have no phrases
+        return F.when(longer == 0, F.lit(1.0)).otherwise((s.common + F.least(s.a, s.b) * weight(s.phrase)) / longer)
+
+    phrases = F.sort_array(F.concat(leaves(a, "a"), leaves(b, "b")))
+    return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), F.lit(1.0)).otherwise(F.aggregate(phrases, start, step, share))
 
 
 def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None) -> DataFrame:

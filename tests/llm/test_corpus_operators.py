@@ -158,6 +158,17 @@ def test_leaks_are_found_edited_or_not(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found} == {(50, 1), (51, 2), (10, 5)}
 
 
+def test_half_of_any_text_stays_alike(spark):
+    han = "".join(chr(0x4E00 + i * i * 7 % 5000) for i in range(400))
+    thai = "".join(chr(0x0E01 + i * i * 5 % 46) for i in range(400))
+    texts = [han, thai, "the red cat " * 60, "x" * 500, "".join(chr(0x1F300 + i * i % 211) for i in range(400)), "a, " + "so near a shore, " * 40]
+    rows = spark.createDataFrame([(i, t, prose(70, 200)) for i, t in enumerate(texts)], "id int, text string, other string")
+    edited = fingerprints.edited_text(F.col("text"), F.col("other"))
+    alike = fingerprints.likeness(fingerprints.fingerprint(F.col("text")), fingerprints.fingerprint(edited))
+    for r in rows.select("id", alike.alias("alike")).collect():
+        assert 0.3 < r.alike < 0.6, r
+
+
 def test_copy_with_every_fifth_word_replaced_is_found(spark):
     item = prose(210, 30)
     edited = " ".join(f"edit{i}" if i % 5 == 4 else w for i, w in enumerate(item.split()))
