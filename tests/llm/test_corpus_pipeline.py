@@ -4,6 +4,7 @@ import os
 
 import corpus_pipeline
 from telemetry_engine.llm.texts import read_documents
+from tests.llm.conftest import prose
 
 
 def test_each_stage_keeps_the_columns_of_documents(spark, odd):
@@ -21,3 +22,15 @@ def test_clean_documents_stay_and_leaks_go(spark, sf001):
     items = [r.text for r in spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).collect()]
     assert kept < set(docs) and len(kept) > 0.6 * len(docs)
     assert not any(item in docs[i] for i in kept for item in items)
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_by_their_text(spark, sf001):
+    item = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).first().text
+    texts = [(1, prose(1, 80)), (1, prose(3, 80)), (2, prose(1, 80)), (None, prose(5, 80)), (None, prose(5, 80)), (None, prose(3, 80)),
+             (4, prose(8, 80)), (4, item), (None, item + " " + prose(9, 20))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf001)
+    left = {(r.doc_id, r.text) for r in single.collect()}
+    assert single.count() == len(left) and left == set(texts) - {texts[2], texts[5]}
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, sf001)
+    assert {(r.doc_id, r.text) for r in clean.collect()} == {texts[0], texts[1], texts[3], texts[6]}
