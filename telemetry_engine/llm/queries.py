@@ -22,6 +22,7 @@ from telemetry_engine.llm import (
     minhash,
     personal_data,
     quality,
+    resampling,
     suffix_dedup,
     token_counts,
     word_windows,
@@ -122,3 +123,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
     )
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the benchmark's words, with each document's score."""
+    return resampling.resample(read_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
