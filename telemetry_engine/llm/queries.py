@@ -23,6 +23,7 @@ from telemetry_engine.llm import (
     personal_data,
     quality,
     resampling,
+    set_join,
     suffix_dedup,
     token_counts,
     word_windows,
@@ -128,3 +129,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """A quarter of the documents, drawn towards the benchmark's words, with each document's score."""
     return resampling.resample(read_documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
+
+
+def alike_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of 5-word shingles are at least 80 % alike, no link missed."""
+    return set_join.join_alike(read_documents(spark, root))
