@@ -33,6 +33,9 @@ GROUP_TOKENS = 50_000
 #: Sets held against one group in one task.
 GROUP_QUERIES = 4_000
 
+#: Sets with a rare token in common from which they are first held against one of them.
+CROWD = 8
+
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
     """Set size and digests of every document, and for every task one more row
@@ -78,13 +81,19 @@ class RareFirst:
         return tokens[np.lexsort((tokens, step))[:count]]
 
 
-def _sharing(texts: DataFrame, size: int, percent: int, order: RareFirst) -> DataFrame:
-    """``lead`` of the sets that have one of their rarest tokens in common with another set."""
+def _rare_entries(texts: DataFrame, size: int, percent: int, order: RareFirst) -> DataFrame:
+    """``token, lead, size, rest``: the rarest tokens of all sets, where another set shares
+    the token and may be alike.
+
+    ``rest`` counts the set's tokens from this one on.  The first common token
+    of two sets leaves no more than the lesser rest in common, which rules out
+    most sets that only share a common passage.
+    """
 
     def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for _, sources in text_slices(batches):
-            tokens, leads = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            rows = [np.empty((0, 4), np.int64)]
             for text in sources:
                 members = shingle_set(text, size, hashes)
                 lead = int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=16).digest()[:8], "little", signed=True)
@@ -92,29 +101,31 @@ def _sharing(texts: DataFrame, size: int, percent: int, order: RareFirst) -> Dat
                     if len(seen) > 500_000:
                         seen.clear()
                     seen.add(lead)
-                    tokens.append(order.rarest(members, percent))
-                    leads.append(np.full(len(tokens[-1]), lead))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(leads))], names=["token", "lead"])
+                    rarest = order.rarest(members, percent).view(np.int64)
+                    rest = len(members) - np.arange(len(rarest))
+                    rows.append(np.c_[rarest, np.full(len(rest), lead), np.full(len(rest), len(members)), rest])
+            columns = np.concatenate(rows).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "lead", "size", "rest"])
 
-    same = Window.partitionBy("token")
-    found = texts.mapInArrow(rare_tokens, "token long, lead long")
-    return found.select("lead", F.min("lead").over(same).alias("low"), F.max("lead").over(same).alias("high")).where("low != high").select("lead").distinct()
+    found = texts.mapInArrow(rare_tokens, "token long, lead long, size long, rest long").repartition("token").dropDuplicates(["token", "lead"])
+    # a set can offer common tokens to sets up to a size; all but the best offer look at that one, and it at the next
+    found = found.withColumn("offer", (100 + percent) * F.col("rest") - percent * F.col("size"))
+    best = Window.partitionBy("token").orderBy(F.desc("offer"), "lead")
+    others = F.when(F.row_number().over(best) == 1, F.lead("offer").over(best)).otherwise(F.first("offer").over(best))
+    return found.withColumn("others", others).where(F.col("others") >= percent * F.col("size")).select("token", "lead", "size", "rest")
 
 
-def _members(texts: DataFrame, ids: DataFrame, size: int, percent: int, order: RareFirst) -> DataFrame:
-    """``set_id, size, members, rare``: the sets of the listed documents and their rarest tokens in order."""
+def _members(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``set_id, members``: the shingle sets of the listed documents, packed."""
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for part, sources in text_slices(batches):
-            sets = [shingle_set(text, size, hashes) for text in sources]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([order.rarest(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["set_id", "size", "members", "rare"])
+            packed = pa.array([shingle_set(text, size, hashes).tobytes() for text in sources], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["set_id", "members"])
 
-    wanted = texts.join(ids.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return wanted.mapInArrow(to_sets, "set_id long, size long, members binary, rare array<long>").where("size > 0")
+    wanted = texts.join(ids.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
+    return wanted.mapInArrow(to_sets, "set_id long, members binary").where("length(members) > 0")
 
 
 def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -125,7 +136,7 @@ def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def _opened(groups: DataFrame, asked: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _opened(groups: DataFrame, asked: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` between sets and members of the groups they are held against.
 
     ``groups`` lists ``head, part, set_id``, and ``asked`` has ``head, part,
@@ -140,7 +151,8 @@ def _opened(groups: DataFrame, asked: DataFrame, members: DataFrame, percent: in
     askers = asked.join(shares, ["head", "part"]).select(
         "head", "part", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int").alias("share"), F.lit(True).alias("asks"), "set_id", "own")
     key = ["head", "part", "share"]
-    rows = holders.unionByName(askers).join(members.select("set_id", "members"), "set_id")
+    needed = groups.join(asked.select("head", "part").distinct(), ["head", "part"], "left_semi").select("set_id").unionByName(asked.select("set_id"))
+    rows = holders.unionByName(askers).join(_members(texts, needed.distinct(), size), "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, union, linked = None, [], None, set()
@@ -180,37 +192,41 @@ def _reachable(size: str, rest: str, other_low: str, other_high: str, other_rest
             & ((100 + percent) * least >= percent * (F.col(size) + F.col(other_low))))
 
 
-def _star_links(members: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """Links of sets with one set for each of their tokens, which join most of what is alike."""
+def _crowd_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """``head, part, set_id, own``: sets of a large family, each to be held against a few of them.
+
+    A set is asked about one set for each of its common tokens, which joins
+    most of a family of near copies with about one comparison for each.
+    """
     pairs = None
     for seed in (1, 2):
         first = F.min(F.struct(F.xxhash64(F.lit(seed), "set_id").alias("draw"), "set_id", "size", "rest"))
-        centre = entries.groupBy("token").agg(first.alias("c"), F.count("*").alias("sets")).where("sets > 1").select(
+        centre = entries.groupBy("token").agg(first.alias("c"), F.count("*").alias("sets")).where(F.col("sets") > CROWD).select(
             "token", F.col("c.set_id").alias("head"), F.col("c.size").alias("head_size"), F.col("c.rest").alias("head_rest"))
         near = entries.join(centre, "token").where("set_id != head").where(
             _reachable("size", "rest", "head_size", "head_size", "head_rest", percent)).select("head", "set_id")
         pairs = near if pairs is None else pairs.unionByName(near)
-    asked = stored(pairs.distinct().select("head", F.lit(0).alias("part"), "set_id", F.col("set_id").alias("own")), "star-pairs")
-    heads = asked.select("head", "part", F.col("head").alias("set_id")).distinct()
-    return _opened(heads, asked, members, percent)
+    return pairs.distinct().select("head", F.lit(0).alias("part"), "set_id", F.col("set_id").alias("own"))
 
 
-def _matrix_links(members: DataFrame, entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that no link joins so far, found through the token-group matrix."""
-    sized = members.select("set_id", "size").join(labels.withColumnRenamed("group", "head"), "set_id")
+def _grouped(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """``set_id, head, part``: linked sets as one group, in parts of a bounded number of tokens."""
+    sized = entries.select("set_id", "size").distinct().join(labels.withColumnRenamed("group", "head"), "set_id")
     parts = sized.groupBy("head").agg(F.ceil(F.sum("size") / GROUP_TOKENS).alias("parts"))
-    placed = stored(
-        sized.join(parts, "head").select("set_id", "head", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int").alias("part")).distinct(), "set-groups")
-    entries = stored(entries.join(placed, "set_id"), "grouped-entries")
-    divided = entries.groupBy("token").agg(F.min("head").alias("low_head"), F.max("head").alias("high_head")).where("low_head != high_head")
-    divided = divided.select("token")
-    open_entries = entries.join(divided, "token", "left_semi")
-    matrix = open_entries.groupBy("token", F.col("head").alias("to_head"), F.col("part").alias("to_part")).agg(
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    return sized.join(parts, "head").select("set_id", "head", part.alias("part")).distinct()
+
+
+def _group_queries(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``head, part, set_id, own``: which sets to hold against which groups, by the rows
+    of the token-group matrix that belong to rare tokens.  Linked sets don't ask for each other."""
+    entries = entries.join(groups, "set_id")
+    divided = entries.groupBy("token").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low != high").select("token")
+    entries = stored(entries.join(divided, "token", "left_semi"), "divided-entries")
+    matrix = entries.groupBy("token", F.col("head").alias("to_head"), F.col("part").alias("to_part")).agg(
         F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("to_rest"))
-    asked = open_entries.join(matrix, "token").where("head > to_head").where(
-        _reachable("size", "rest", "low", "high", "to_rest", percent))
-    asked = stored(asked.select(F.col("to_head").alias("head"), F.col("to_part").alias("part"), "set_id", F.col("head").alias("own")).distinct(), "group-queries")
-    return _opened(placed, asked, members, percent)
+    asked = entries.join(matrix, "token").where("head > to_head").where(_reachable("size", "rest", "low", "high", "to_rest", percent))
+    return asked.select(F.col("to_head").alias("head"), F.col("to_part").alias("part"), "set_id", F.col("head").alias("own")).distinct()
 
 
 def join_alike(
@@ -232,20 +248,23 @@ def join_alike(
     filled = rows.where("doc_id is not null and digest is not null")
     sets = stored(filled.groupBy("digest", "lead").agg(F.min("doc_id").alias("set_id")), "sets")
     order = RareFirst(described)
-    sharing = sets.join(_sharing(texts, shingle_words, percent, order), "lead").select("set_id")
-    members = stored(_members(texts, sharing, shingle_words, percent, order), "shingle-sets")
-    entries = members.select("set_id", "size", F.posexplode("rare").alias("place", "token")).select(
-        "set_id", "token", "size", (F.col("size") - F.col("place")).alias("rest"))
+    entries = stored(_rare_entries(texts, shingle_words, percent, order), "rare-entries")
+    entries = entries.join(sets.select("lead", "set_id"), "lead").drop("lead")
 
     of_set = filled.select("doc_id", "digest").join(sets.select("digest", "set_id"), "digest").select("doc_id", "set_id")
     repeated = of_set.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b").select("doc_id", "a")
     same_id = of_set.join(repeated, "doc_id").select("a", F.col("set_id").alias("b")).where("a != b").distinct()
-    nodes = members.select("set_id").unionByName(same_id.select(F.col("a").alias("set_id"))).unionByName(
+    nodes = entries.select("set_id").unionByName(same_id.select(F.col("a").alias("set_id"))).unionByName(
         same_id.select(F.col("b").alias("set_id"))).distinct()
 
-    stars = stored(_star_links(members, entries, percent).unionByName(same_id), "star-links")
-    labels = stored(connected_groups(nodes, stars), "star-groups")
-    more = _matrix_links(members, entries, labels, percent)
+    crowds = stored(_crowd_pairs(entries, percent), "crowd-pairs")
+    heads = crowds.select("head", "part", F.col("head").alias("set_id")).distinct()
+    links = _opened(heads, crowds, texts, shingle_words, percent).unionByName(same_id)
+    labels = stored(connected_groups(nodes, links), "crowds")
+
+    groups = stored(_grouped(entries, labels), "set-groups")
+    asked = stored(_group_queries(entries, groups, percent), "group-queries")
+    more = _opened(groups, asked, texts, shingle_words, percent)
     joined = connected_groups(nodes, labels.select(F.col("set_id").alias("a"), F.col("group").alias("b")).unionByName(more))
     components = sets.join(joined, "set_id", "left").select("digest", F.coalesce("group", "set_id").alias("component_id"))
     return rows.join(components, "digest", "left").select(
