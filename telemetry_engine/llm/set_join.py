@@ -6,7 +6,7 @@ common with the union, so most groups are turned away by that one count and
 only the others are opened and compared member by member.
 
 Which groups a set is held against at all follows from its rarest tokens: two
-sets that reach the similarity share one of them.  How common a token is comes
+sets that reach the similarity share several of them.  How common a token is comes
 from counts in a fixed number of cells.  They only order tokens, so a count
 that is too high costs time, never a link.  Equal sets count as one throughout.
 """
@@ -34,7 +34,10 @@ GROUP_TOKENS = 50_000
 GROUP_QUERIES = 4_000
 
 #: Sets with a rare token in common from which they are first held against one of them.
-CROWD = 8
+CROWD = 16
+
+#: Rare tokens that two sets must have in common (all of them in smaller sets).
+LEAST_SHARED = 16
 
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
@@ -71,8 +74,8 @@ class RareFirst:
         self.steps = np.log2(counts).astype(np.int8) if len(counts) else np.zeros(0, np.int8)
 
     def rarest(self, tokens: np.ndarray, percent: int) -> np.ndarray:
-        """So many of the rarest tokens that any set alike has one of them among its own rarest."""
-        count = len(tokens) - -(-percent * len(tokens) // 100) + 1
+        """So many of the rarest tokens that any set alike has ``LEAST_SHARED`` of them among its own rarest."""
+        count = len(tokens) - -(-percent * len(tokens) // 100) + LEAST_SHARED
         if not len(self.cells) or not len(tokens):
             return tokens[:count]
         cell = (tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)
@@ -85,9 +88,9 @@ def _rare_entries(texts: DataFrame, size: int, percent: int, order: RareFirst) -
     """``token, lead, size, rest``: the rarest tokens of all sets, where another set shares
     the token and may be alike.
 
-    ``rest`` counts the set's tokens from this one on.  The first common token
-    of two sets leaves no more than the lesser rest in common, which rules out
-    most sets that only share a common passage.
+    ``rest`` counts the set's tokens from this one on, and those that may be
+    common before it.  Two sets have no more than the lesser rest in common,
+    which rules out most sets that only share a passage.
     """
 
     def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +105,7 @@ def _rare_entries(texts: DataFrame, size: int, percent: int, order: RareFirst) -
                         seen.clear()
                     seen.add(lead)
                     rarest = order.rarest(members, percent).view(np.int64)
-                    rest = len(members) - np.arange(len(rarest))
+                    rest = len(members) - np.arange(len(rarest)) + LEAST_SHARED - 1
                     rows.append(np.c_[rarest, np.full(len(rest), lead), np.full(len(rest), len(members)), rest])
             columns = np.concatenate(rows).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "lead", "size", "rest"])
@@ -186,7 +189,7 @@ def _opened(groups: DataFrame, asked: DataFrame, texts: DataFrame, size: int, pe
 
 def _reachable(size: str, rest: str, other_low: str, other_high: str, other_rest: str, percent: int):
     """Whether sets that share a token can be alike, given their sizes and how many
-    tokens each has from there on: the first common token leaves no more than these."""
+    tokens each can have in common with another set."""
     least = F.least(F.col(rest), F.col(other_rest))
     return ((100 * F.col(other_high) >= percent * F.col(size)) & (100 * F.col(size) >= percent * F.col(other_low))
             & ((100 + percent) * least >= percent * (F.col(size) + F.col(other_low))))
@@ -195,8 +198,8 @@ def _reachable(size: str, rest: str, other_low: str, other_high: str, other_rest
 def _crowd_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """``head, part, set_id, own``: sets of a large family, each to be held against a few of them.
 
-    A set is asked about one set for each of its common tokens, which joins
-    most of a family of near copies with about one comparison for each.
+    A set is held against those that several of its common tokens name, which
+    joins most of a family of near copies with about one comparison for each.
     """
     pairs = None
     for seed in (1, 2):
@@ -206,7 +209,8 @@ def _crowd_pairs(entries: DataFrame, percent: int) -> DataFrame:
         near = entries.join(centre, "token").where("set_id != head").where(
             _reachable("size", "rest", "head_size", "head_size", "head_rest", percent)).select("head", "set_id")
         pairs = near if pairs is None else pairs.unionByName(near)
-    return pairs.distinct().select("head", F.lit(0).alias("part"), "set_id", F.col("set_id").alias("own"))
+    pairs = pairs.groupBy("head", "set_id").agg(F.count("*").alias("times")).where("times >= 4")
+    return pairs.select("head", F.lit(0).alias("part"), "set_id", F.col("set_id").alias("own"))
 
 
 def _grouped(entries: DataFrame, labels: DataFrame) -> DataFrame:
@@ -226,7 +230,9 @@ def _group_queries(entries: DataFrame, groups: DataFrame, percent: int) -> DataF
     matrix = entries.groupBy("token", F.col("head").alias("to_head"), F.col("part").alias("to_part")).agg(
         F.min("size").alias("low"), F.max("size").alias("high"), F.max("rest").alias("to_rest"))
     asked = entries.join(matrix, "token").where("head > to_head").where(_reachable("size", "rest", "low", "high", "to_rest", percent))
-    return asked.select(F.col("to_head").alias("head"), F.col("to_part").alias("part"), "set_id", F.col("head").alias("own")).distinct()
+    shared = asked.groupBy(F.col("to_head").alias("head"), F.col("to_part").alias("part"), "set_id", F.col("head").alias("own")).agg(
+        F.count("*").alias("shared"), F.min("size").alias("size"))
+    return shared.where(F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("size") / 100))).drop("shared", "size")
 
 
 def join_alike(
