@@ -16,13 +16,14 @@ from telemetry_engine.plans import (
     migration,
     per_minute,
     quality,
+    retention,
     tenants,
 )
 from telemetry_engine.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (per_minute, aggregates, tenants, devices, firmware, migration, quality, approximate, graphs, anomalies,
+_MODULES = (per_minute, aggregates, tenants, devices, firmware, migration, retention, quality, approximate, graphs, anomalies,
             streaming)
 
 

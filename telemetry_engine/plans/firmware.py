@@ -104,3 +104,65 @@ WITH r AS (
 SELECT firmware, day_date, count(*) AS device_count, count(*) / any_value(t.n) AS share_of_devices
 FROM r JOIN t USING (day_date) GROUP BY firmware, day_date
 """
+
+
+#: Hours looked at on each side of an adoption, and after which a silent device counts as lost.
+IMPACT_HOURS, SILENT_AFTER_HOURS = 72, 24
+
+
+def firmware_upgrade_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per firmware: devices that adopted it, their rows in the 72 hours before and
+    after, and how many sent nothing from 24 to 72 hours after.
+
+    A device adopts a firmware when it first reports it after having reported
+    another.  Only adoptions with both windows inside the table's time count.
+    Rows are counted by device and second before they meet the adoptions by
+    device and day, so a device that sends most of the rows brings at most one
+    row a second and is spread over its days.
+    """
+    rows = scan_table(spark, root, "data_collector").where("device_id != ''").select(
+        "device_id", normalise_firmware().alias("firmware"), bucket_second().alias("ts")).where("ts is not null")
+    hours = lambda n, ts: F.timestamp_add("HOUR", F.lit(n), ts)
+
+    first = rows.groupBy("device_id", "firmware").agg(F.min("ts").alias("adopted_at"), F.max("ts").alias("last_at"))
+    first = materialize(first)  # a row for each device and firmware
+    ends = first.agg(F.min("adopted_at").alias("earliest"), F.max("last_at").alias("latest"))
+    started = first.where("firmware is not null").groupBy("device_id").agg(F.min("adopted_at").alias("started_at"))
+    adopted = (
+        first.where("firmware is not null").join(started, "device_id").where("adopted_at > started_at").crossJoin(F.broadcast(ends))
+        .where((hours(-IMPACT_HOURS, F.col("adopted_at")) >= F.col("earliest")) & (hours(IMPACT_HOURS, F.col("adopted_at")) <= F.col("latest")))
+        .select("device_id", "firmware", "adopted_at"))
+
+    days = F.sequence(F.to_date(hours(-IMPACT_HOURS, F.col("adopted_at"))), F.to_date(hours(IMPACT_HOURS, F.col("adopted_at"))))
+    windows = adopted.withColumn("date", F.explode(days))
+    seconds = rows.groupBy("device_id", "ts").agg(F.count("*").alias("txns")).withColumn("date", F.to_date("ts"))
+    at, ts = F.col("adopted_at"), F.col("ts")
+    before = (ts >= hours(-IMPACT_HOURS, at)) & (ts < at)
+    after = (ts >= at) & (ts < hours(IMPACT_HOURS, at))
+    heard = after & (ts >= hours(SILENT_AFTER_HOURS, at))
+    total = lambda which: F.sum(F.when(which, F.col("txns")).otherwise(0))
+    per_device = windows.join(seconds, ["device_id", "date"]).groupBy("device_id", "firmware").agg(
+        total(before).alias("before"), total(after).alias("after"), total(heard).alias("heard"))
+    return per_device.groupBy("firmware").agg(
+        F.count("*").alias("device_count"), F.sum("before").alias("txns_before"), F.sum("after").alias("txns_after"),
+        F.count_if(F.col("heard") == 0).alias("silent_devices"))
+
+
+FIRMWARE_UPGRADE_IMPACT_SQL = f"""
+WITH r AS (
+  SELECT device_id, {_NORM_SQL} AS firmware, make_timestamp(year, month, day, hour, minutes, seconds::DOUBLE) AS ts
+  FROM (SELECT * FROM data_collector WHERE device_id <> '' AND {VALID_SECOND})
+), f AS (
+  SELECT device_id, firmware, min(ts) AS since FROM r WHERE firmware IS NOT NULL GROUP BY ALL
+), a AS (
+  SELECT f.* FROM f WHERE EXISTS (SELECT 1 FROM f g WHERE g.device_id = f.device_id AND g.since < f.since)
+    AND since - INTERVAL 72 HOUR >= (SELECT min(ts) FROM r) AND since + INTERVAL 72 HOUR <= (SELECT max(ts) FROM r)
+), d AS (
+  SELECT a.device_id, a.firmware,
+         count(*) FILTER (ts < since) AS b, count(*) FILTER (ts >= since) AS c, count(*) FILTER (ts >= since + INTERVAL 24 HOUR) AS h
+  FROM a JOIN r ON r.device_id = a.device_id AND ts >= since - INTERVAL 72 HOUR AND ts < since + INTERVAL 72 HOUR GROUP BY ALL
+)
+SELECT firmware, count(*) AS device_count, sum(b)::BIGINT AS txns_before, sum(c)::BIGINT AS txns_after,
+       count(*) FILTER (h = 0) AS silent_devices
+FROM d GROUP BY firmware
+"""

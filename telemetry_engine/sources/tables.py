@@ -7,7 +7,6 @@ receive-time columns, so that time predicates prune whole folders.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException, PySparkException
 
 from telemetry_engine import schemas
-from telemetry_engine.session import materialize, new_work_path
+from telemetry_engine.session import materialize
 
 
 class SchemaMismatch(ValueError):
@@ -96,6 +95,7 @@ def write_partitioned(
     partition_by: Sequence[str],
     mode: str = "errorifexists",
     sort_by: Sequence[str] = (),
+    by_range: bool = False,
 ) -> None:
     """Write a table partitioned by ``partition_by``.
 
@@ -104,8 +104,16 @@ def write_partitioned(
     size whatever the skew across hours.  ``sort_by`` orders rows inside each
     file (after the partition columns the writer sorts by anyway), so Parquet
     row-group statistics let tenant predicates skip row groups.
+
+    ``by_range`` deals rows out by ranges of equal size instead, which splits
+    a partition value that holds most of the rows at any size.  It samples
+    ``df`` first, so ``df`` should be stored.
     """
-    rebalanced = df.hint("rebalance", *partition_by)
+    if by_range:
+        plain = [c for c in df.columns if not isinstance(df.schema[c].dataType, T.MapType)]
+        rebalanced = df.repartitionByRange(*partition_by, *sort_by, F.xxhash64(*plain))
+    else:
+        rebalanced = df.hint("rebalance", *partition_by)
     if sort_by:
         rebalanced = rebalanced.sortWithinPartitions(*partition_by, *sort_by)
     (
@@ -182,8 +190,9 @@ def upsert_table(
     Only partitions that receive rows are rewritten: the merge of those
     partitions is staged beside the table, recorded, and then swapped in with
     dynamic partition overwrite.  A run that stops during the swap leaves its
-    record, and the next upsert finishes that swap before it reads.  The partition columns must be
-    part of the key, and one writer at a time may upsert into a table.
+    record, and the next upsert finishes that swap before it reads.  The
+    partition columns must be part of the key, and one writer at a time may
+    upsert into a table.
     """
     if not set(partition_by) <= set(key):
         raise ValueError("partition columns must be part of the key")
@@ -215,7 +224,7 @@ def upsert_table(
     else:
         kept = stored_touched.join(incoming, list(key), "left_anti")
     merged = kept.select(*cols).unionByName(incoming.select(*cols))
-    _overwrite_partitions(merged, path, partition_by, sort_by)
+    overwrite_partitions(merged, path, partition_by, sort_by)
     return read_partitioned(spark, path, schema)
 
 
@@ -231,36 +240,92 @@ def within_values(touched: DataFrame, partition_by: Sequence[str]) -> Column:
     return condition
 
 
-_SWAPS = "swap long, staged string, finished boolean"
+_SWAP = "staged string, emptied array<string>, finished boolean"
+
+
+def _beside(path: str, what: str) -> str:
+    return f"{path.rstrip('/')}_{what}"
 
 
-def _swap_log(path: str) -> str:
-    return f"{path.rstrip('/')}_swaps"
+def _record_swap(spark: SparkSession, path: str, emptied: Sequence[str], finished: bool) -> None:
+    """Replace the table's one swap record.
+
+    A stop while it is replaced leaves none.  Then nothing is pending: the swap
+    has either not begun or is complete.
+    """
+    row = (_beside(path, "staged"), list(emptied), finished)
+    spark.createDataFrame([row], _SWAP).coalesce(1).write.mode("overwrite").parquet(_beside(path, "swap"))
 
 
-def _log_swap(spark: SparkSession, path: str, swap: int, staged: str, finished: bool) -> None:
-    spark.createDataFrame([(swap, staged, finished)], _SWAPS).coalesce(1).write.mode("append").parquet(_swap_log(path))
+def _swap_in(spark: SparkSession, path: str, emptied: Sequence[str], partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
+    """Replace the partitions that have staged rows, and clear the ones listed."""
+    staged = spark.read.parquet(_beside(path, "staged"))
+    write_partitioned(staged, path, partition_by, mode="overwrite", sort_by=sort_by, by_range=True)
+    nothing = staged.drop(*partition_by).limit(0)
+    for folder in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
 
 
 def finish_pending_swap(spark: SparkSession, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
-    """Write the staged partitions of a swap that was recorded but never finished."""
-    if not _exists(spark, _swap_log(path)):
+    """Complete a swap that was recorded but never finished."""
+    if not _exists(spark, _beside(path, "swap")):
         return
-    last = (spark.read.schema(_SWAPS).parquet(_swap_log(path)).groupBy("swap", "staged").agg(F.max("finished").alias("finished"))
-            .orderBy(F.desc("swap")).first())
+    last = spark.read.schema(_SWAP).parquet(_beside(path, "swap")).first()
     if last is not None and not last["finished"]:
-        write_partitioned(spark.read.parquet(last["staged"]), path, partition_by, mode="overwrite", sort_by=sort_by)
-        _log_swap(spark, path, last["swap"], last["staged"], True)
+        _swap_in(spark, path, last["emptied"], partition_by, sort_by)
+        _record_swap(spark, path, [], True)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
-    """Stage ``df``, record the swap, and replace the partitions it has rows for."""
-    spark, swap = df.sparkSession, time.time_ns()
-    staged = new_work_path(spark, "staged-partitions")
-    df.write.parquet(staged)
-    _log_swap(spark, path, swap, staged, False)
-    write_partitioned(spark.read.schema(df.schema).parquet(staged), path, partition_by, mode="overwrite", sort_by=sort_by)
-    _log_swap(spark, path, swap, staged, True)
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), emptied: Sequence[str] = ()
+) -> None:
+    """Replace the partitions that ``df`` has rows for, and clear those in ``emptied``.
+
+    The rows are staged and the swap is recorded first, each in one place
+    beside the table that the next swap uses again.  So a table never has more
+    than one staged folder and one record, also after stops.  The staged rows
+    of a completed swap are removed.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(_beside(path, "staged"))
+    _record_swap(spark, path, emptied, False)
+    _swap_in(spark, path, emptied, partition_by, sort_by)
+    _record_swap(spark, path, [], True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_beside(path, "staged"))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def partition_folder(values: Sequence[tuple[str, int]]) -> str:
+    """The folder of a partition, relative to its table, for whole-number partition columns."""
+    return "/".join(f"{name}={int(value)}" for name, value in values)
+
+
+def move_partition_files(spark: SparkSession, source: str, target: str, which: Column) -> int:
+    """Move the data files of the partitions that ``which`` selects from one
+    partitioned table into another with the same layout.
+
+    ``which`` may use partition columns only, so whole files move and no row is
+    read or written.  At any moment a file is in exactly one of the two tables:
+    after a stop the next call moves the rest.  Returns the number of files.
+    """
+    if not _exists(spark, source):
+        return 0
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    base = path(source)
+    fs = base.getFileSystem(conf)
+    base, goal = fs.makeQualified(base), fs.makeQualified(path(target))
+    files = spark.read.option("basePath", source).parquet(source).where(which).select("_metadata.file_path").distinct()
+    moved = 0
+    for row in files.toLocalIterator():
+        file = path(jvm.java.net.URI(row["file_path"]))
+        relative = base.toUri().relativize(file.toUri()).getPath()
+        new = path(goal, relative)
+        fs.mkdirs(new.getParent())
+        if not fs.rename(file, new):
+            raise OSError(f"could not move {file} to {new}")
+        moved += 1
+    return moved
 
 
 def replace_cells(
@@ -290,5 +355,5 @@ def replace_cells(
     stored = read_partitioned(spark, path, schema).where(within_values(parts, partition_by))
     kept = stored.join(parts, list(partition_by), "left_semi").join(touched.select(*cell).distinct(), list(cell), "left_anti")
     merged = kept.select(*cols).unionByName(fresh)
-    _overwrite_partitions(merged, path, partition_by)
+    overwrite_partitions(merged, path, partition_by)
     return read_partitioned(spark, path, schema)

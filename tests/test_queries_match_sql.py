@@ -15,6 +15,7 @@ MODULES = [
     "telemetry_engine.plans.devices",
     "telemetry_engine.plans.firmware",
     "telemetry_engine.plans.migration",
+    "telemetry_engine.plans.retention",
     "telemetry_engine.plans.quality",
     "telemetry_engine.plans.approximate",
     "telemetry_engine.plans.graphs",
