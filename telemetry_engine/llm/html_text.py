@@ -24,8 +24,15 @@ STOP_WORDS = frozenset(
 #: Elements that never hold main text.
 _DROPPED = frozenset("nav header footer aside form menu dialog button select option label fieldset iframe object".split())
 
+#: Characters of scripts written without spaces between words, and common small words of theirs.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED_STOPS = re.compile("[的了是在不和有我这のにはをがとでも]|ที่|และ|เป็น|ของ|ใน|ได้")
+
+#: Characters that count as a word in such scripts.
+_UNSPACED_WORD = 1.5
+
 #: Elements whose content is not text at all.
-_OPAQUE = "script|style|noscript|template|textarea|svg|math|title"
+_OPAQUE = "script|style|noscript|template|textarea|annotation|title"
 
 #: Elements that mark the main text.
 _MAIN = frozenset(("article", "main"))
@@ -33,7 +40,8 @@ _MAIN = frozenset(("article", "main"))
 #: Elements that stay inside a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark meta link q ruby rp rt s samp "
-    "small span strike strong sub sup time tt u var wbr br".split()
+    "small span strike strong sub sup svg time tt u var wbr br "
+    "math merror mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 
 #: Elements without an end tag, or whose end tag may be left out.
@@ -50,10 +58,12 @@ _HINT = re.compile(
     rf"(?:(?:site|main|top|bottom)[_-])?{_HINT_WORD}(?:[_-]{_HINT_WORD})*"
     r"(?:[_-](?:area|bar|block|box|buttons?|container|form|items?|links?|list|posts|section|slot|unit|widget|wrap|wrapper))?"
 )
+_CALLOUT = re.compile(r"""\bclass\s*=\s*["']?(?:notice|alert)\b""", re.I)
 _HINTED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<opaque>{_OPAQUE})\b(?>[^<>\"']+|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=opaque)\s*>|\Z)"
+    r"|<svg\b(?>[^<>\"']+|\"[^\"]*\"|'[^']*')*+(?<!/)>.*?(?:</svg\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9]*)(?P<attributes>(?>[^<>\"']+|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^<>]*>|(?P<text>[^<]+|<)",
     re.S | re.I,
@@ -65,6 +75,7 @@ class Block:
     text: str
     link_share: float
     region: int  # blocks of one region share the innermost article or main element, 0 outside any
+    paragraph: bool = False
 
 
 def page_blocks(source: str) -> list[Block]:
@@ -83,12 +94,13 @@ def page_blocks(source: str) -> list[Block]:
     outside = ("", False, 0, 0)
     open_elements: list[tuple[str, bool, int, int]] = []  # name, dropped, region, hint
     dropped, region, regions, hint, marked = False, 0, 0, 0, 0
+    paragraph = False
 
     def close_block() -> None:
         nonlocal linked, in_link
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, min(1.0, linked / len(text)), region))
+            blocks.append(Block(text, min(1.0, linked / len(text)), region, paragraph))
             hints.append(hint)
         parts.clear()
         linked, in_link = 0, False
@@ -112,6 +124,7 @@ def page_blocks(source: str) -> list[Block]:
                 continue
         else:
             close_block()
+            paragraph = name == "p" and not token["end"]
         if token["end"]:
             for i in range(len(open_elements) - 1, -1, -1):
                 if open_elements[i][0] == name:
@@ -122,6 +135,8 @@ def page_blocks(source: str) -> list[Block]:
         if name in _LEAF and open_elements and open_elements[-1][0] == name:  # its end tag was left out
             open_elements.pop()
             _, dropped, region, hint = open_elements[-1] if open_elements else outside
+        if name == "p" and region and _CALLOUT.search(token["attributes"]):
+            continue  # a remark within the article
         if name not in _LEAF or _hinted(token["attributes"]) and name in ("li", "p", "td"):
             if name == "span":  # part of a line, which holds no article
                 dropped = dropped or _hinted(token["attributes"])
@@ -150,11 +165,23 @@ def _hinted(attributes: str) -> bool:
     return any(_HINT.fullmatch(name) for a, b, c in _HINTED.findall(attributes) for name in (a or b or c).lower().split())
 
 
+def _size_and_stops(text: str) -> tuple[float, float]:
+    """Number of words, and the share of small common ones among them, in any script."""
+    unspaced = len(_UNSPACED.findall(text)) / _UNSPACED_WORD
+    if not unspaced:
+        words = text.lower().split()
+        return len(words), sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    words = _UNSPACED.sub(" ", text).lower().split()
+    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) + len(_UNSPACED_STOPS.findall(text))
+    return len(words) + unspaced, stops / (len(words) + unspaced)
+
+
 def main_text(source: str, link_limit: float = 0.5, long_words: int = 12, stop_share: float = 0.12) -> str:
     """The main text of a page, its blocks joined by one line break.
 
-    First pass: a block made mostly of links is boilerplate; a long one, or
-    one of some length with enough stop words, is text.  Second pass: the
+    First pass: a block made mostly of links is boilerplate, unless it is a
+    paragraph of an article; a long one, or one of some length with enough
+    stop words, is text.  Second pass: the
     short blocks left over take the label of the nearest decided block of
     their region, text before boilerplate at equal distance, and are text
     where their region has no decided block.  If a page marks an article or a
@@ -165,11 +192,10 @@ def main_text(source: str, link_limit: float = 0.5, long_words: int = 12, stop_s
         blocks = [b for b in blocks if b.region]
     decided: list[bool | None] = []
     for block in blocks:
-        words = block.text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+        size, stops = _size_and_stops(block.text)
         if block.link_share > link_limit:
-            decided.append(False)
-        elif len(words) >= 3 * long_words or len(words) >= long_words and stops >= stop_share:
+            decided.append(None if block.region and block.paragraph else False)
+        elif size >= 3 * long_words or size >= long_words and stops >= stop_share:
             decided.append(True)
         else:
             decided.append(None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,13 @@ def text_features(text: str) -> list[float]:
     ]
 
 
+#: Random ramps that let a linear model bend.
+RAMPS = 32
+
+#: Weight decay, and the length of a step against overfitting.
+RIDGE, STEP = 0.1, 0.02
+
+
 @dataclass(frozen=True)
 class QualityModel:
     mean: np.ndarray
@@ -61,8 +68,18 @@ class QualityModel:
     slope: float = 1.0
     shift: float = 0.0
 
+    @property
+    def learned(self) -> bool:
+        return bool(self.weights.any())
+
+    def expanded(self, x: np.ndarray) -> np.ndarray:
+        """The standardised values, fixed random ramps of them, and a constant."""
+        x = np.clip((x - self.mean) / self.scale, -6, 6)
+        ramps = np.maximum(0, np.c_[x, np.ones(len(x))] @ self.hidden)
+        return np.c_[x, ramps, np.ones(len(x))]
+
     def margin(self, x: np.ndarray) -> np.ndarray:
-        return _expand((x - self.mean) / self.scale, self.hidden) @ self.weights
+        return self.expanded(x) @ self.weights
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability that a text is good, from 0 to 1."""
@@ -73,43 +90,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def _expand(x: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """The standardised values, fixed random ramps of them, and a constant."""
-    x = np.clip(x, -6, 6)
-    ramps = np.maximum(0, np.c_[x, np.ones(len(x))] @ hidden)
-    return np.c_[x, ramps, np.ones(len(x))]
+def _moments(x: np.ndarray) -> np.ndarray:
+    """Sums of all products of two columns; the last column is constant, so it gives the plain sums and the count."""
+    return x.T @ x
 
 
-def fit_positive_unlabelled(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300, seed: int = 7
-) -> QualityModel:
-    """Minimise the non-negative unbiased risk with the logistic loss.
+def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000) -> np.ndarray:
+    """Weights that minimise the non-negative unbiased risk with the squared loss, from moments of both sides.
 
     With class prior p the risk is ``p * R(positives, good)`` plus the risk of
     calling negatives good, which is estimated without any negative as
-    ``R(unlabelled, bad) - p * R(positives, bad)``.  Where that estimate falls
-    below zero the model has begun to overfit, and the step goes the other way.
+    ``R(unlabelled, bad) - p * R(positives, bad)``.  With the squared loss all
+    of these follow from the moments, however many texts they sum up.  Where
+    the second part falls below zero the model has begun to overfit, and steps
+    go the other way.
     """
-    both = np.r_[positives, unlabelled]
-    mean, scale = both.mean(0), both.std(0) + 1e-3
-    hidden = np.random.default_rng(seed).normal(size=(both.shape[1] + 1, 96)) / math.sqrt(both.shape[1])
-    p, u = (_expand((x - mean) / scale, hidden) for x in (positives, unlabelled))
-    w = np.zeros(p.shape[1])
-    w[-1] = math.log(prior / (1 - prior))
-    first, second = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
-        sp, su = _sigmoid(p @ w), _sigmoid(u @ w)
-        negative_risk = -np.log1p(-np.minimum(su, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(sp, 1 - 1e-12)).mean()
-        gradient_negative = u.T @ su / len(u) - prior * (p.T @ sp) / len(p)
-        if negative_risk >= 0:
-            gradient = prior * (p.T @ (sp - 1)) / len(p) + gradient_negative
-        else:
-            gradient = -gradient_negative
-        gradient += 1e-4 * w
-        first = 0.9 * first + 0.1 * gradient
-        second = 0.999 * second + 0.001 * gradient**2
-        w -= 0.03 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return QualityModel(mean, scale, w, hidden, prior)
+    p, u = positives / positives[-1, -1], unlabelled / unlabelled[-1, -1]
+    to_p, to_u = p[-1], u[-1]
+    bad = lambda m, w: (1 + 2 * m[-1] @ w + w @ m @ w) / 4
+    w = np.linalg.solve(u + RIDGE * np.eye(len(u)), 2 * prior * to_p - to_u)  # least unbiased risk
+    for _ in range(steps):
+        if bad(u, w) - prior * bad(p, w) >= 0:
+            break
+        gradient = (to_u + u @ w - prior * (to_p + p @ w)) / 2
+        w += STEP * gradient / (1e-9 + np.linalg.norm(gradient))
+    return w
 
 
 def _calibrated(model: QualityModel, x: np.ndarray, y: np.ndarray) -> QualityModel:
@@ -120,7 +125,7 @@ def _calibrated(model: QualityModel, x: np.ndarray, y: np.ndarray) -> QualityMod
         s = _sigmoid(m @ t)
         h = (m * (s * (1 - s))[:, None]).T @ m + 1e-3 * np.eye(2)
         t -= np.clip(np.linalg.solve(h, m.T @ (s - y) + 1e-3 * (t - [1.0, 0.0])), -2, 2)
-    return QualityModel(model.mean, model.scale, model.weights, model.hidden, model.prior, max(t[0], 1e-3), t[1])
+    return replace(model, slope=max(t[0], 1e-3), shift=t[1])
 
 
 def in_fold(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
@@ -145,6 +150,24 @@ def _features(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, value " + ("array<double>" if model is None else "double"))
 
 
+def _corpus_moments(texts: DataFrame, model: QualityModel) -> np.ndarray:
+    """Moments of the expanded values of all texts, summed in Spark."""
+    width = len(model.weights)
+    upper = np.triu_indices(width)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for _, sources in text_slices(batches):
+            total += _moments(model.expanded(_table(sources)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(upper[0]))), pa.array(total[upper])], names=["cell", "value"])
+
+    total = np.zeros((width, width))
+    sums = texts.mapInArrow(add, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    cells = sums.column("cell").to_numpy()  # as many as the model has pairs of weights
+    total[upper[0][cells], upper[1][cells]] = sums.column("value").to_numpy()
+    return np.triu(total) + np.triu(total, 1).T
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -152,41 +175,37 @@ def fit_quality(
     text_col: str = "text",
     label_col: str = "quality",
     sample: int = 8_000,
+    seed: int = 7,
 ) -> QualityModel:
     """Train on documents outside the held-out fold.
 
-    Only rows labelled 1 serve as trusted positives; the unlabelled side is
-    any document of the training folds without a label.  At most ``sample``
-    documents of each side are read, chosen by a hash of their id.  The class
-    prior is the share of label 1 among labelled training rows, which also
-    calibrate the final probability.
+    Rows labelled 1 serve as trusted positives.  The unlabelled side is every
+    document of the training folds, whatever its label.  At most ``sample``
+    labelled documents are read, chosen by a hash of their id; they also give
+    the class prior and calibrate the final probability.  Without a trusted
+    positive nothing can be learned: such a model scores every text 0.5 and
+    rejects none.
     """
-    ids = docs.select(F.col(id_col).cast("long").alias("doc_id")).where(F.col("doc_id").isNotNull() & ~in_fold(F.col("doc_id")))
     marks = (
         labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & ~in_fold(F.col("doc_id")) & F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    order = F.xxhash64(F.col("doc_id"), F.lit(11))
-    labelled = marks.orderBy(order, "doc_id").limit(sample)
-    free = (
-        ids.join(marks, "doc_id", "left_anti").distinct().orderBy(order, "doc_id").limit(sample)
-        .select("doc_id", F.lit(None).cast("int").alias("label"))
-    )
-    # at most 2 * sample ids of 12 bytes: small enough to broadcast at any size of the corpus
-    chosen = F.broadcast(labelled.unionByName(free))
-    texts = id_and_text(docs, id_col, text_col).join(chosen.select("doc_id"), "doc_id", "left_semi")
-    rows = _features(texts, None).join(chosen, "doc_id").select("label", "value").toArrow()
+    # at most ``sample`` ids of 12 bytes: small enough to broadcast at any size of the corpus
+    chosen = F.broadcast(marks.orderBy(F.xxhash64(F.col("doc_id"), F.lit(11)), "doc_id").limit(sample))
+    texts = id_and_text(docs, id_col, text_col)
+    rows = _features(texts.join(chosen.select("doc_id"), "doc_id", "left_semi"), None).join(chosen, "doc_id").select("label", "value").toArrow()
     x = np.array(rows.column("value").to_pylist()).reshape(-1, len(FEATURES))
-    label = np.array([-1 if v is None else v for v in rows.column("label").to_pylist()], int)
-    known = label >= 0
+    label = np.array(rows.column("label").to_pylist(), int)
+    hidden = np.random.default_rng(seed).normal(size=(len(FEATURES) + 1, RAMPS)) / math.sqrt(len(FEATURES))
+    blank = QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.zeros(len(FEATURES) + RAMPS + 1), hidden, 0.5)
     if not (label == 1).any():
-        raise ValueError("no trusted positive document to learn from")
-    prior = float(np.clip(label[known].mean(), 0.02, 0.98))
-    unlabelled = x[~known] if (~known).sum() >= 20 else x
-    model = fit_positive_unlabelled(x[label == 1], unlabelled, prior)
-    return _calibrated(model, x[known], label[known])
+        return blank
+    model = replace(blank, mean=x.mean(0), scale=x.std(0) + 1e-3, prior=float(np.clip(label.mean(), 0.02, 0.98)))
+    corpus = _corpus_moments(texts.where(F.col("doc_id").isNotNull() & ~in_fold(F.col("doc_id"))), model)
+    weights = fit_positive_unlabelled(_moments(model.expanded(x[label == 1])), corpus, model.prior)
+    return _calibrated(replace(model, weights=weights), x, label)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,7 +214,9 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def keep_scored(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text scores at least ``least``."""
+    """The rows, with all their columns, whose text scores at least ``least``; all rows if the model learned nothing."""
+    if not model.learned:
+        return docs
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text_col):

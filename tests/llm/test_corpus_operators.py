@@ -207,6 +207,44 @@ def test_names_of_elements_do_not_hide_the_article(page):
     assert html_text.main_text(page) == "The story."
 
 
+ARTICLE_LINE = "The cat sat on the mat and it was happy with the world of the house."
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<a href=/>首页</a><p>" + "这是一篇关于城市历史的文章，作者在书中写道。" * 4 + "</p><p>" + "他们在河边建造了新的房子和桥梁。" * 4 + "</p>",
+     "这是一篇关于城市历史的文章，作者在书中写道。" * 4 + "\n" + "他们在河边建造了新的房子和桥梁。" * 4),
+    ("<a href=/>ホーム</a><p>" + "町の歴史についての本を読みました。" * 5, "町の歴史についての本を読みました。" * 5),
+    ("<a href=/>หน้าแรก</a><p>" + "เมืองนี้เป็นเมืองเก่าและมีแม่น้ำ" * 5, "เมืองนี้เป็นเมืองเก่าและมีแม่น้ำ" * 5),
+    (f'<article><svg width="1"/><p>{ARTICLE_LINE}</p><svg><text>x</text></svg></article>', ARTICLE_LINE),
+    (f"<article><p>{ARTICLE_LINE} <math><mi>a</mi><mo>=</mo><mi>b</mi></math></p></article>", ARTICLE_LINE + " a=b"),
+    (f"<article><p>{ARTICLE_LINE}</p><p><a href=/x>The whole story</a></p><ul><li><a href=/y>More</a></li></ul></article>",
+     ARTICLE_LINE + "\nThe whole story"),
+    (f'<article><p>{ARTICLE_LINE}</p><p class="notice">Mind the gap.</p><p class="ad">Buy now</p></article>', ARTICLE_LINE + "\nMind the gap."),
+])
+def test_articles_keep_their_text(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_no_pages_give_no_texts(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_quality_without_anything_to_learn_from(spark, documents):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality.score_quality(documents.limit(0), quality.fit_quality(documents.limit(0), labels)).collect() == []
+    model = quality.fit_quality(documents, labels)
+    assert {r.score for r in quality.score_quality(documents, model).collect()} == {0.5}
+    assert quality.keep_scored(documents, model, 0.7).count() == documents.count()
+
+
+def test_moments_are_those_of_all_documents(spark, documents):
+    few = quality.QualityModel(np.zeros(len(quality.FEATURES)), np.ones(len(quality.FEATURES)), np.zeros(len(quality.FEATURES) + 3),
+                               np.ones((len(quality.FEATURES) + 1, 2)), 0.5)
+    docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    x = few.expanded(np.array([quality.text_features(r.text) for r in docs.collect()]))
+    assert np.allclose(quality._corpus_moments(docs.repartition(3), few), x.T @ x)
+
+
 def test_quality_on_the_held_out_fold(spark, sf001):
     scored = {r.doc_id: r for r in queries.document_quality(spark, sf001).collect()}
     labels = {r.doc_id: r.quality for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect()}

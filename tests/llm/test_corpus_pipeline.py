@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from telemetry_engine.llm.texts import read_documents
 from tests.llm.conftest import prose
@@ -34,3 +36,11 @@ def test_rows_with_repeated_or_missing_ids_are_judged_by_their_text(spark, sf001
     assert single.count() == len(left) and left == set(texts) - {texts[2], texts[5]}
     clean = corpus_pipeline.drop_benchmark_leaks(spark, single, sf001)
     assert {(r.doc_id, r.text) for r in clean.collect()} == {texts[0], texts[1], texts[3], texts[6]}
+
+
+def test_stages_take_no_documents_and_keep_other_columns(spark, odd):
+    docs = read_documents(spark, odd).withColumn("row_key", F.lit("mine"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), odd).collect() == [], name
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        assert {r.row_key for r in stage(spark, docs, odd).collect()} == {"mine"}
