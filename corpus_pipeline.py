@@ -24,29 +24,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return quality.keep_scored(docs, model, GOOD_SCORE)
 
 
+#: Name of the key that stages give to rows.
+ROW_KEY = "pipeline_row_key"
+
+
 def _with_row_key(docs: DataFrame) -> DataFrame:
     """The documents with a key for each row, as ids can be missing or repeated.
 
     They are stored, because the keys would differ if rows were read in other parts.
     """
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id, one without id only if none has one."""
     rows = _with_row_key(docs)
-    groups = minhash.near_duplicate_groups(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    groups = minhash.near_duplicate_groups(rows, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
+    kept = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW_KEY}")
+    return rows.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     rows = _with_row_key(docs)
     benchmark = spark.read.parquet(table_path(root, "benchmark"))
-    leaks = decontamination.find_contamination(rows, benchmark, id_col="row_key").select(F.col("doc_id").alias("row_key")).distinct()
-    return rows.join(leaks, "row_key", "left_anti").drop("row_key")
+    leaks = decontamination.find_contamination(rows, benchmark, id_col=ROW_KEY).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(leaks, ROW_KEY, "left_anti").drop(ROW_KEY)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
