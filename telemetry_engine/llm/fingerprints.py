@@ -9,12 +9,9 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_engine.llm.texts import id_and_text
-
 #: Low bytes of characters, two in nine of all: a phrase ends where two characters
 #: in a row have one.  They are spread evenly, so every script has such places,
 #: and the rule sees only the text around a place, so an edit moves no other end.
@@ -89,49 +86,38 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), F.lit(1.0)).otherwise(F.aggregate(phrases, start, step, share))
 
 
-def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None) -> DataFrame:
-    """Each document beside the one after it by descending id, with the fingerprints
-    of both: ``doc_id, text, fingerprint, next_text, next_fingerprint``.
+def edited_places(pairs: DataFrame, key: str, before: str, after: str) -> DataFrame:
+    """``key, section, paragraph, start, length`` of the phrases of one text that another no longer has.
 
-    After the last document comes the first.  Documents with one id follow
-    each other by text, a null id comes last.  Ids are cut into ``buckets``
-    ranges of about equal size (the session's shuffle partitions unless
-    given); each range is ordered on its own, and a copy of the first document
-    of the range after it closes the gap, so texts are shuffled once and no
-    task holds all documents.
+    ``before`` and ``after`` name the columns with the two fingerprints, and
+    ``key`` tells the pairs apart.  Only where the roots differ, sections are
+    compared by their hashes; only in those without an equal one, paragraphs
+    are, and in these the phrases.  ``start`` and ``length`` count UTF-16 units
+    of the text, and sections and paragraphs count from 0.  Equal texts give
+    no row; neither does a text that was only added to.
     """
-    spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = id_and_text(docs, id_col, text_col).withColumn("order_id", F.coalesce(F.col("doc_id"), F.lit(-(1 << 62))).cast("double"))
-    printed = lambda df: df.withColumn("fingerprint", fingerprint(F.col("text")))
-    cuts = sorted(set(texts.approxQuantile("order_id", [i / buckets for i in range(1, buckets)], 0.2 / buckets))) if buckets > 1 else []
-    splits = [float("-inf"), *cuts, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="order_id", outputCol="bucket").transform(texts) if len(splits) > 2 else texts.withColumn("bucket", F.lit(0.0))
-    heads = {r["bucket"]: r["head"] for r in bucketed.groupBy("bucket").agg(F.max("order_id").alias("head")).collect()}
-    filled = sorted(heads, reverse=True)
-    # the head of each range closes the range before it; the very first head closes the last range
-    closes = {b: filled[i - 1] for i, b in enumerate(filled)}
-    if not closes:
-        return printed(texts).select("doc_id", "text", "fingerprint", F.col("text").alias("next_text"), F.col("fingerprint").alias("next_fingerprint"))
-    head = F.create_map(*[F.lit(x) for b in filled for x in (b, heads[b])])
-    before = F.create_map(*[F.lit(x) for b in filled for x in (b, closes[b])])
-    own = F.struct(F.col("bucket").alias("range"), F.lit(False).alias("closing"))
-    copy = F.struct(F.get(F.map_values(F.map_filter(before, lambda k, v: k == F.col("bucket"))), F.lit(0)).alias("range"), F.lit(True).alias("closing"))
-    placed = bucketed.withColumn(
-        "place", F.explode(F.when(F.col("order_id") == F.element_at(head, F.col("bucket")), F.array(own, copy)).otherwise(F.array(own))))
-    # only texts travel: their fingerprints, which hardly compress, are made where the texts arrive
-    arrived = printed(placed.select("doc_id", "text", "order_id", F.col("place.range").cast("int").alias("range"), "place.closing").repartition("range"))
-    after = Window.partitionBy("range").orderBy("closing", F.desc("order_id"), "text")
-    return (
-        arrived.withColumn("next_text", F.lead("text").over(after))
-        .withColumn("next_fingerprint", F.lead("fingerprint").over(after))
-        .where(~F.col("closing"))
-        .select("doc_id", "text", "fingerprint", "next_text", "next_fingerprint")
-    )
-
-
-def edited_text(text: Column, other: Column) -> Column:
-    """``text`` with its second half replaced by as many characters from the start of ``other``."""
-    n = F.length(text)
-    half = F.floor(n / 2).cast("int")
-    return F.concat(F.substring(text, F.lit(1), n - half), F.substring(other, F.lit(1), half))
+    chars = lambda phrases: F.aggregate(
+        F.filter(F.split(phrases, "[.]", -1), lambda e: e != ""), F.lit(0).cast("long"),
+        lambda total, e: total + F.conv(F.substring(e, 17, 2), 16, 10).cast("long"))
+    size = {
+        ";": lambda s: F.aggregate(F.split(s, ",", -1), F.lit(-1).cast("long"), lambda total, p: total + chars(p) + 1),
+        ",": chars,
+        ".": chars,
+    }
+    tree = lambda name: F.substring_index(name, "/", -1)
+    root = lambda name: F.substring_index(name, "/", 1)
+    level = pairs.where(root(before) != root(after)).select(
+        key, tree(before).alias("mine"), F.array(tree(after)).alias("others"), F.lit(0).cast("long").alias("start"))
+    above: list[str] = []
+    for mark, gap, name in ((";", 2, "section"), (",", 1, "paragraph"), (".", 0, "phrase")):
+        parts = F.split("mine", f"[{mark}]", -1)
+        rest = F.array_except(F.flatten(F.transform("others", lambda o: F.split(o, f"[{mark}]", -1))), parts)
+        order = Window.partitionBy(key, *above).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+        # what only the other text has is where its children are looked for
+        level = level.select(key, *above, "start", F.flatten(F.transform("others", lambda o: F.split(o, f"[{mark}]", -1))).alias("all"),
+                             rest.alias("others"), F.posexplode(parts).alias(name, "mine"))
+        level = level.withColumn("length", size[mark](F.col("mine"))).withColumn(
+            "start", F.col("start") + F.coalesce(F.sum(F.col("length") + gap).over(order), F.lit(0)))
+        level = level.where(~F.array_contains("all", F.col("mine")) & (F.col("mine") != "")).drop("all")
+        above.append(name)
+    return level.select(key, "section", "paragraph", "start", "length")

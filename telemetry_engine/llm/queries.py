@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from telemetry_engine.llm import (
     byte_bpe,
     decontamination,
-    fingerprints,
     html_text,
     minhash,
     personal_data,
@@ -59,27 +58,6 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are."""
-    pairs = fingerprints.with_next_document(read_documents(spark, root))
-    text, other = F.col("text"), F.col("next_text")
-    edited = pairs.select("*", fingerprints.edited_text(text, other).alias("edited"))
-    prints = edited.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        "next_fingerprint",
-    )
-    own = F.col("fingerprint")
-    return prints.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the alignment score."""
     benchmark = spark.read.parquet(table_path(root, "benchmark"))

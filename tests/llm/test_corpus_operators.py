@@ -135,17 +135,38 @@ def test_personal_data_matches_plain_patterns(spark):
     assert dict(pairs(masked))[7] == 'the token = "<secret>" is out'
 
 
-def test_fingerprints_follow_edits(spark, documents):
-    docs = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
-    order = sorted(pairs(docs), reverse=True)
-    found = {r.doc_id: r for r in fingerprints.with_next_document(docs, buckets=4).collect()}
-    for i, (doc_id, text) in enumerate(order):
-        assert (found[doc_id].text, found[doc_id].next_text) == (text, order[(i + 1) % len(order)][1])
-    assert found[1].fingerprint == found[2].fingerprint != found[12].fingerprint
+def plain_phrases(print_):
+    return [e for e in re.split("[.,;]", print_.split("/")[1]) if e]
+
+
+def test_likeness_is_the_common_share_of_phrases(spark):
     a, b = prose(1, 100), prose(1, 100) + " changed"
-    near = spark.createDataFrame([(a, b), (a, a), (a, prose(8, 100)), ("", "")], "a string, b string")
-    alike = [r[0] for r in near.select(fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))).collect()]
-    assert 0.8 < alike[0] < 1 and alike[1] == alike[3] == 1 and alike[2] < 0.2
+    near = [(a, b), (a, a), (a, prose(8, 100)), ("", ""), (a + "\n" + a, a), ("", "x"), ("\n\n", "\n")]
+    prints = [fingerprints.fingerprint(F.col(c)).alias(c) for c in ("a", "b")]
+    rows = spark.createDataFrame(near, "a string, b string").select(*prints).withColumn("alike", fingerprints.likeness(F.col("a"), F.col("b"))).collect()
+    for (x, y), r in zip(near, rows):
+        sides = [Counter(plain_phrases(p)) for p in (r.a, r.b)]
+        weigh = lambda counts: sum(int(e[16:], 16) * n for e, n in counts.items())
+        longer = max(map(weigh, sides))
+        assert r.alike == pytest.approx(1 if x == y or not longer else weigh(sides[0] & sides[1]) / longer)
+    assert 0.8 < rows[0].alike < 1 and rows[2].alike < 0.2
+
+
+def test_edits_are_located(spark):
+    text = "\n\n".join("\n".join(prose(s * 10 + p, 60) for p in range(3)) for s in range(4))
+    at = text.index(prose(21, 60)) + 150
+    rows = [(1, text, text[:at] + "CHANGED" + text[at + 7:]), (2, text, text), (3, text, text + "\n\nmore"), (4, text, ""),
+            (5, "new\n\n" + text, text)]
+    pairs_ = spark.createDataFrame(rows, "id long, a string, b string").select(
+        "id", *[fingerprints.fingerprint(F.col(c)).alias(c) for c in ("a", "b")])
+    found = fingerprints.edited_places(pairs_, "id", "a", "b").collect()
+    one = [r for r in found if r.id == 1]
+    assert {(r.section, r.paragraph) for r in one} == {(2, 1)}
+    assert min(r.start for r in one) <= at and max(r.start + r.length for r in one) >= at + 7
+    assert sum(r.length for r in one) < 250
+    assert {r.id for r in found} == {1, 4, 5}
+    assert sum(r.length for r in found if r.id == 4) == len(text.replace("\n", ""))
+    assert [(r.section, r.start, r.length) for r in found if r.id == 5] == [(0, 0, 3)]
 
 
 def test_leaks_are_found_edited_or_not(spark, documents):
@@ -163,7 +184,8 @@ def test_half_of_any_text_stays_alike(spark):
     thai = "".join(chr(0x0E01 + i * i * 5 % 46) for i in range(400))
     texts = [han, thai, "the red cat " * 60, "x" * 500, "".join(chr(0x1F300 + i * i % 211) for i in range(400)), "a, " + "so near a shore, " * 40]
     rows = spark.createDataFrame([(i, t, prose(70, 200)) for i, t in enumerate(texts)], "id int, text string, other string")
-    edited = fingerprints.edited_text(F.col("text"), F.col("other"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("other", F.lit(1), half))
     alike = fingerprints.likeness(fingerprints.fingerprint(F.col("text")), fingerprints.fingerprint(edited))
     for r in rows.select("id", alike.alias("alike")).collect():
         assert 0.3 < r.alike < 0.6, r
@@ -255,7 +277,7 @@ def test_quality_on_the_held_out_fold(spark, sf001):
 
 @pytest.mark.parametrize("operator", [
     suffix_dedup.remove_earlier_strings, word_windows.remove_repeated_windows, minhash.near_duplicate_groups,
-    fingerprints.with_next_document, lambda d: token_counts.count_tokens(d, tokenizer_file("byte_bpe_50k.json")),
+    lambda d: token_counts.count_tokens(d, tokenizer_file("byte_bpe_50k.json")),
     lambda d: byte_bpe.encode_documents(d, tokenizer_file("byte_bpe_multi_50k.tiktoken")),
     lambda d: personal_data.find_personal_data(d, personal_data.learn_span_classifier(d)),
     lambda d: decontamination.find_contamination(d, d.select(F.col("doc_id").alias("item_id"), "text")),
