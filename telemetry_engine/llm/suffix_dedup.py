@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_engine.llm.repeats import default_buckets, joined, keyed_texts, known_mask, repeated_grams, smallest_grams
-from telemetry_engine.llm.texts import text_slices
+from telemetry_engine.llm.texts import stored, text_slices
 
 #: Bytes by which suffixes are sorted before tries order what is still equal.
 SHALLOW = 16
 
+#: Bytes of text that are sorted together, on average.
+GROUP_BYTES = 16 << 20
+
 _LAST = np.iinfo(np.int64).max
 
 
@@ -240,8 +243,13 @@ def remove_earlier_strings(
     digests = texts.select("key", F.coalesce("doc_id", F.lit(_LAST)).alias("owner"), F.sha2("text", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("owner").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     copies = digests.join(firsts, "digest").where("owner > first").select("key", F.lit(True).alias("copied")).distinct()
-    grams = repeated_grams(texts, to_units, length, gram, buckets, within=False)
-    dealt = texts.join(grams.join(copies, "key", "left_anti"), "key").mapInArrow(
+    copies = stored(copies, "copies")
+    once = texts.join(copies, "key", "left_anti")
+    grams = stored(repeated_grams(once.select("key", "text"), to_units, length, gram, buckets, within=False), "repeated-grams")
+    # groups of bounded size: a repeated gram stands for a stretch of about this many bytes
+    held = grams.agg(F.sum(F.aggregate("known", F.lit(0).cast("long"), lambda n, k: n + F.length(k)))).first()[0] or 0
+    buckets = max(buckets, -(-held // 8 * (length + (length - gram) // 2) // GROUP_BYTES))
+    dealt = texts.join(grams, "key").mapInArrow(
         stretches, "bucket int, keys binary, owners binary, begins binary, sizes binary, data binary")
     spans = dealt.groupBy("bucket").applyInArrow(match, "key long, spans binary").groupBy("key").agg(F.collect_list("spans").alias("spans"))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes
