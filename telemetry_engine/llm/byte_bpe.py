@@ -14,8 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,42 @@ from telemetry_engine.llm.texts import id_and_text, text_slices
 #: How a text is split before encoding; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Letters and numbers, as hexadecimal ranges, that newer Unicode tables have and the tokenizer's don't.
+NEW_LETTERS = (
+    "558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d 107bb-107bf 10940-10959 "
+    "10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11df1 16ea0-16eb8 16ebb-16ed3 16ff2-16ff3 187f8-187ff 18cd6-18cda "
+    "18d09-18d20 18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96 "
+    "1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f 2b81e "
+    "2cea2-2cead 323b0-33479 3d000-3fc3f "
+)
+NEW_NUMBERS = (
+    "11de0-11de9 1246f 12475-1247f 12550-12686 16ff4-16ff6 "
+)
+
 #: Bytes up to which merges are made directly, without halving.
-LEAF_BYTES = 48
+LEAF_BYTES = 8
+
+#: Bytes from which a window keeps its pairs in a heap, and pieces are not kept.
+LONG_BYTES = 192
 
 #: Encoded pieces kept per Python worker; the store is emptied beyond that.
 KEPT_PIECES = 400_000
 
 
+def _as_class(ranges: str) -> str:
+    return "[" + "".join("-".join(f"\\U{int(end, 16):08x}" for end in part.split("-")) for part in ranges.split()) + "]"
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Splits a text by the pattern, with letters and numbers as the tokenizer knows them."""
+    import regex
+
+    known = pattern.replace(r"\p{L}", rf"[\p{{L}}--{_as_class(NEW_LETTERS)}]").replace(r"\p{N}", rf"[\p{{N}}--{_as_class(NEW_NUMBERS)}]")
+    usual, exact = regex.compile(pattern).findall, regex.compile("(?V1)" + known).findall
+    has_new = re.compile(_as_class(NEW_LETTERS + NEW_NUMBERS)).search  # hardly any text has
+    return lambda text: exact(text) if has_new(text) else usual(text)
+
+
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     """Token ranks from the lines ``base64(token) rank``."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
@@ -55,7 +85,7 @@ class PieceEncoder(dict):
         whole = self.ranks.get(data)
         ids = [whole] if whole is not None else self.encode(data)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(data) <= 4 * LEAF_BYTES:
+        if len(data) <= LONG_BYTES:
             self[piece] = packed
         return packed
 
@@ -82,7 +112,7 @@ class PieceEncoder(dict):
     def merge(self, data: bytes) -> list[int]:
         """Join the neighbours whose union has the lowest rank, leftmost first, until none has one."""
         ranks = self.ranks
-        if len(data) > 4 * LEAF_BYTES:
+        if len(data) > LONG_BYTES:
             return self._merge_long(data)
         get = ranks.get
         cuts = list(range(len(data) + 1))
@@ -161,10 +191,8 @@ def encode_documents(
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids", "decoded"] * keep_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
         encoder = _encoder(ranks.value)
-        pieces = regex.compile(pattern).findall
+        pieces = splitter(pattern)
         for part, texts in text_slices(batches):
             columns: list[list] = [[] for _ in names[1:]]
             for text in texts:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from telemetry_engine.llm import (
@@ -91,7 +92,6 @@ def test_groups_of_a_long_chain(spark):
 
 
 def test_tokens_match_the_libraries(documents):
-    import tiktoken
     from tokenizers import Tokenizer
 
     path = tokenizer_file("byte_bpe_50k.json")
@@ -114,6 +114,24 @@ PERSONAL = [
 ]
 
 
+def test_pieces_are_built_like_the_tokenizer_builds_them():
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = byte_bpe.parse_ranks(f.read())
+    encoder, rng = byte_bpe.PieceEncoder(ranks), np.random.default_rng(5)
+    whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    for size in rng.integers(1, 300, 1500).tolist():
+        text = "".join(rng.choice(list("abcdeinrst  aaeé漢0\n"), size))
+        assert np.frombuffer(encoder[text], "<u4").tolist() == whole.encode_ordinary(text)
+
+
+def test_every_character_splits_like_the_tokenizer():
+    every = "".join(f"a{chr(c)}1{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    single = {bytes([b]): b for b in range(256)}
+    for part in (r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"):
+        known = tiktoken.Encoding("known", pat_str=part, mergeable_ranks=single, special_tokens={})
+        assert "".join(byte_bpe.splitter(part)(every)).encode() == bytes(known.encode_ordinary(every))
+
+
 def test_personal_data_matches_plain_patterns(spark):
     docs = spark.createDataFrame(PERSONAL, "doc_id long, text string")
     weights = personal_data.learn_span_classifier(docs)
