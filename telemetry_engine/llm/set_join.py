@@ -36,8 +36,8 @@ GROUP_QUERIES = 4_000
 #: Sets with a rare token in common from which they are first held against one of them.
 CROWD = 16
 
-#: Rare tokens that two sets must have in common (all of them in smaller sets).
-LEAST_SHARED = 16
+#: Two sets must have one rare token in common, and one more for each so many tokens.
+TOKENS_PER_SHARED = 50
 
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
@@ -74,8 +74,8 @@ class RareFirst:
         self.steps = np.log2(counts).astype(np.int8) if len(counts) else np.zeros(0, np.int8)
 
     def rarest(self, tokens: np.ndarray, percent: int) -> np.ndarray:
-        """So many of the rarest tokens that any set alike has ``LEAST_SHARED`` of them among its own rarest."""
-        count = len(tokens) - -(-percent * len(tokens) // 100) + LEAST_SHARED
+        """So many of the rarest tokens that any set alike has as many as needed of them among its own rarest."""
+        count = len(tokens) - -(-percent * len(tokens) // 100) + 1 + len(tokens) // TOKENS_PER_SHARED
         if not len(self.cells) or not len(tokens):
             return tokens[:count]
         cell = (tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)
@@ -105,7 +105,7 @@ def _rare_entries(texts: DataFrame, size: int, percent: int, order: RareFirst) -
                         seen.clear()
                     seen.add(lead)
                     rarest = order.rarest(members, percent).view(np.int64)
-                    rest = len(members) - np.arange(len(rarest)) + LEAST_SHARED - 1
+                    rest = len(members) - np.arange(len(rarest)) + len(members) // TOKENS_PER_SHARED
                     rows.append(np.c_[rarest, np.full(len(rest), lead), np.full(len(rest), len(members)), rest])
             columns = np.concatenate(rows).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "lead", "size", "rest"])
@@ -154,8 +154,9 @@ def _opened(groups: DataFrame, asked: DataFrame, texts: DataFrame, size: int, pe
     askers = asked.join(shares, ["head", "part"]).select(
         "head", "part", F.pmod(F.xxhash64("set_id"), F.col("shares")).cast("int").alias("share"), F.lit(True).alias("asks"), "set_id", "own")
     key = ["head", "part", "share"]
-    needed = groups.join(asked.select("head", "part").distinct(), ["head", "part"], "left_semi").select("set_id").unionByName(asked.select("set_id"))
-    rows = holders.unionByName(askers).join(_members(texts, needed.distinct(), size), "set_id")
+    # stored, so that its true size decides how the texts are joined
+    meetings = stored(holders.unionByName(askers), "meetings")
+    rows = meetings.join(_members(texts, meetings.select("set_id").distinct(), size), "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, union, linked = None, [], None, set()
@@ -199,17 +200,20 @@ def _crowd_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """``head, part, set_id, own``: sets of a large family, each to be held against a few of them.
 
     A set is held against those that several of its common tokens name, which
-    joins most of a family of near copies with about one comparison for each.
+    joins most of a family of near copies with a few comparisons for each.  The
+    first choice is the set with the fewest tokens of its own, which is the
+    least edited one and so the nearest to all others; two more are drawn.
     """
     pairs = None
-    for seed in (1, 2):
-        first = F.min(F.struct(F.xxhash64(F.lit(seed), "set_id").alias("draw"), "set_id", "size", "rest"))
+    draws = [F.xxhash64(F.lit(seed), "set_id").cast("double") for seed in (1, 2)]
+    for draw in ((F.col("size") - F.col("rest")) / F.col("size"), *draws):
+        first = F.min(F.struct(draw.alias("draw"), "set_id", "size", "rest"))
         centre = entries.groupBy("token").agg(first.alias("c"), F.count("*").alias("sets")).where(F.col("sets") > CROWD).select(
             "token", F.col("c.set_id").alias("head"), F.col("c.size").alias("head_size"), F.col("c.rest").alias("head_rest"))
         near = entries.join(centre, "token").where("set_id != head").where(
             _reachable("size", "rest", "head_size", "head_size", "head_rest", percent)).select("head", "set_id")
         pairs = near if pairs is None else pairs.unionByName(near)
-    pairs = pairs.groupBy("head", "set_id").agg(F.count("*").alias("times")).where("times >= 4")
+    pairs = pairs.groupBy("head", "set_id").agg(F.count("*").alias("times")).where("times >= 2")
     return pairs.select("head", F.lit(0).alias("part"), "set_id", F.col("set_id").alias("own"))
 
 
@@ -232,7 +236,9 @@ def _group_queries(entries: DataFrame, groups: DataFrame, percent: int) -> DataF
     asked = entries.join(matrix, "token").where("head > to_head").where(_reachable("size", "rest", "low", "high", "to_rest", percent))
     shared = asked.groupBy(F.col("to_head").alias("head"), F.col("to_part").alias("part"), "set_id", F.col("head").alias("own")).agg(
         F.count("*").alias("shared"), F.min("size").alias("size"))
-    return shared.where(F.col("shared") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("size") / 100))).drop("shared", "size")
+    # the other set may be smaller, down to the similarity
+    needed = 1 + F.floor(percent * F.col("size") / (100 * TOKENS_PER_SHARED))
+    return shared.where(F.col("shared") >= needed).drop("shared", "size")
 
 
 def join_alike(
