@@ -40,7 +40,7 @@ NEW_NUMBERS = (
 )
 
 #: Bytes up to which merges are made directly, without halving.
-LEAF_BYTES = 8
+LEAF_BYTES = 12
 
 #: Bytes from which a window keeps its pairs in a heap, and pieces are not kept.
 LONG_BYTES = 192
