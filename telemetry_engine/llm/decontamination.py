@@ -1,19 +1,23 @@
-"""Finds benchmark items inside training documents, edited copies included."""
+"""Finds benchmark items inside training documents, edited copies included.
+
+Rare word triples of the items are looked up in the corpus.  Only the passages
+around them leave their documents; Spark joins them to the items that hold the
+same triples, and an alignment scores each pair.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_engine.llm.texts import id_and_text, text_slices
+from telemetry_engine.llm.texts import id_and_text, stored, text_slices
 
 #: Letters and vowel signs of scripts that put no spaces between words: Thai,
 #: Lao, Burmese, Khmer, Japanese and Chinese.
@@ -24,125 +28,189 @@ _UNSPACED = (
 )
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
-#: Words in a seed; three word numbers of 21 bits fit one 64-bit seed.
+#: Words in a seed; items with fewer words are one seed.
 SEED_WORDS = 3
 
-#: Characters of benchmark text searched for at a time, which bounds what is broadcast.
-BLOCK_CHARS = 16_000_000
-
-
-@dataclass
-class ItemBlock:
-    """A bounded part of the benchmark, as word numbers."""
-
-    ids: list[int]
-    words: list[np.ndarray]
-    vocabulary: dict[str, int]
-    least_words: int  # shorter items are only found word for word
-
-    def seeds(self) -> dict[int, list[tuple[int, int]]]:
-        """Item and position of every word triple of the longer items."""
-        found = defaultdict(list)
-        for item, words in enumerate(self.words):
-            if len(words) >= self.least_words:
-                for at, seed in enumerate(_triples(words).tolist()):
-                    found[seed].append((item, at))
-        return found
-
-    def short_items(self) -> ShortItems:
-        """The items under ``least_words`` words as a tree of their words."""
-        nodes: dict[int, int] = {}
-        ending = defaultdict(list)
-        for item, words in enumerate(self.words):
-            if len(words) < self.least_words:
-                node = 0
-                for word in words.tolist():
-                    node = nodes.setdefault((node << 21) | word, len(nodes) + 1)
-                ending[node].append(item)
-        steps = np.array(sorted(nodes), np.int64)
-        return ShortItems(steps, np.array([nodes[s] for s in steps.tolist()], np.int64), dict(ending))
-
-
-@dataclass
-class ShortItems:
-    """Word sequences as a tree: a step is a node and the word that follows it."""
-
-    steps: np.ndarray
-    nodes: np.ndarray
-    ending: dict[int, list[int]]  # items whose last word leads to a node
-
-    def within(self, numbers: np.ndarray) -> set[int]:
-        """Items whose whole word sequence occurs in a text, given as word numbers."""
-        found: set[int] = set()
-        places = np.flatnonzero(numbers) if len(self.steps) else np.empty(0, np.int64)
-        reached = np.zeros(len(places), np.int64)
-        while len(places):
-            steps = (reached << 21) | numbers[places]
-            at = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
-            known = self.steps[at] == steps
-            places, reached = places[known] + 1, self.nodes[at[known]]
-            for node in np.unique(reached).tolist():
-                found.update(self.ending.get(node, ()))
-            inside = places < len(numbers)
-            places, reached = places[inside], reached[inside]
-        return found
-
-
-def _triples(words: np.ndarray) -> np.ndarray:
-    return (words[:-2] << 42) | (words[1:-1] << 21) | words[2:]
-
-
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, least_words: int) -> Iterator[ItemBlock]:
-    """The benchmark in blocks of about ``BLOCK_CHARS`` characters, read one after another."""
-    rows = benchmark.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    ids, words, vocabulary, held = [], [], {}, 0
-    for item_id, text in rows.distinct().toLocalIterator():
-        found = _WORD.findall(text.lower())
-        if not found:
-            continue
-        if held and held + len(text) > BLOCK_CHARS:
-            yield ItemBlock(ids, words, vocabulary, max(SEED_WORDS, least_words))
-            ids, words, vocabulary, held = [], [], {}, 0
-        ids.append(item_id)
-        words.append(np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in found], np.int64))
-        held += len(text)
-    if ids:
-        yield ItemBlock(ids, words, vocabulary, max(SEED_WORDS, least_words))
-
-
-def _numbered(text: str, vocabulary: dict[str, int]) -> np.ndarray:
-    """Word numbers of a text; 0 for words that no item has."""
-    words = _WORD.findall(text.lower())
-    return np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
-
-
-def _seed_places(numbers: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Positions of the word triples that occur in ``known`` (sorted)."""
-    if len(numbers) < SEED_WORDS or not len(known):
+#: A reach table has 2**REACH_BITS places, whatever the size of the benchmark.
+REACH_BITS = 21
+
+#: Passages longer than this, and than four times what their items reach, are cut into overlapping ones.
+PASSAGE_WORDS = 512
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
+def _seeds(words: list[str], size: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` words."""
+    if len(words) < size:
         return np.empty(0, np.int64)
-    present = numbers > 0
-    places = np.flatnonzero(present[:-2] & present[1:-1] & present[2:])
-    seeds = (numbers[places] << 42) | (numbers[places + 1] << 21) | numbers[places + 2]
-    at = np.minimum(np.searchsorted(known, seeds), len(known) - 1)
-    return places[known[at] == seeds]
+    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
+    mixed = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ hashes[i:len(hashes) - size + 1 + i]) * _MIX
+        mixed ^= mixed >> np.uint64(29)
+    return mixed.view(np.int64)
+
+
+def _read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, texts in text_slices(batches):
+        found = [_words(text) for text in texts]
+        seeds = [_seeds(words, min(SEED_WORDS, len(words))) if words else [] for words in found]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(map(" ".join, found), pa.string()), pa.array(map(len, found), pa.int32()),
+             pa.array(seeds, pa.list_(pa.int64()))],
+            names=["item_id", "item_words", "n_words", "seeds"])
+
+
+def item_seeds(items: DataFrame) -> DataFrame:
+    """Each seed of each item, and how many words an edited copy may reach before and after it."""
+    slack = F.floor(F.col("n_words") / 2) + 5
+    return (
+        items.select("item", "n_words", F.posexplode("seeds").alias("at", "seed"))
+        .groupBy("item", "n_words", "seed").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .select("item", "n_words", "seed", (F.col("last") + slack).cast("int").alias("before"),
+                (F.col("n_words") - F.col("first") + slack).cast("int").alias("after"))
+    )
+
+
+def _reach_table(seeds: DataFrame) -> np.ndarray:
+    """How far items reach around a seed, by the leading bits of its hash; 0 where no item has one.
+
+    Its size is fixed, so it can go to every task.  A place that seeds share
+    holds the farthest reach: that costs time, never a match.
+    """
+    place = F.shiftrightunsigned("seed", 64 - REACH_BITS).cast("int")
+    found = seeds.groupBy(place.alias("place")).agg(F.max("before").alias("before"), F.max("after").alias("after")).toArrow()
+    table = np.zeros((2, 1 << REACH_BITS), np.int32)
+    for row, name in enumerate(("before", "after")):
+        table[row, found["place"].to_numpy()] = found[name].to_numpy()
+    return table
+
+
+def _hits(words: list[str], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and seeds in a text for which the reach table has an entry."""
+    at, seeds = [], []
+    for size in range(1, SEED_WORDS + 1):
+        found = _seeds(words, size)
+        places = np.flatnonzero(reach[1][found.view(np.uint64) >> np.uint64(64 - REACH_BITS)])
+        at.append(places)
+        seeds.append(found[places])
+    at, seeds = np.concatenate(at), np.concatenate(seeds)
+    order = np.argsort(at, kind="stable")
+    return at[order], seeds[order]
+
+
+def seed_counts(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``seed, found``: how often each seed occurs in the corpus, some that no item has included."""
+    shared = texts.sparkSession.sparkContext.broadcast(_reach_table(seeds))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sources in text_slices(batches):
+            hits = [_hits(_words(text), shared.value)[1] for text in sources]
+            found, times = np.unique(np.concatenate(hits), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(times, pa.int64())], names=["seed", "found"])
+
+    return texts.mapInArrow(count, "seed long, found long").groupBy("seed").agg(F.sum("found").alias("found"))
+
+
+def rare_seeds(seeds: DataFrame, counts: DataFrame, least_words: int) -> DataFrame:
+    """The seeds that each item searches with.
+
+    A seed costs its occurrences in the corpus times the items that have it.
+    Each item leaves out the third of its seeds that costs most, but none that
+    costs about as much as one it keeps.  So a copy that still has more than a
+    third of the item's triples is always found, whichever triples the edits
+    broke.  Items under ``least_words`` words must occur whole: one seed will do.
+    """
+    holders = seeds.groupBy("seed").agg(F.count("*").alias("holders"))
+    cost = F.greatest(F.coalesce("found", F.lit(1)), F.lit(1)) * F.col("holders")
+    costed = seeds.join(holders, "seed").join(counts, "seed", "left").withColumn("cost", cost)
+    item = Window.partitionBy("item")
+    ranked = costed.select(
+        "*",
+        F.rank().over(item.orderBy(F.floor(F.log10("cost")))).alias("rank"),
+        F.row_number().over(item.orderBy("cost", "seed")).alias("row"),
+        F.count("*").over(item).alias("seeds"),
+    )
+    kept = F.when(F.col("n_words") < least_words, F.col("row") == 1).otherwise(F.col("rank") <= F.col("seeds") - F.floor(F.col("seeds") / 3))
+    return ranked.where(kept).select("item", "n_words", "seed", "before", "after")
+
+
+def _passages(at: np.ndarray, reach: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
+    """Bounds of the passages around seeds at ``at``, where ``reach`` says how far each one's items go."""
+    starts = np.maximum(at - reach[0], 0)
+    ends = np.minimum(at + reach[1], length)
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    first = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
+    widest = int((reach[0] + reach[1]).max())
+    size = max(PASSAGE_WORDS, 4 * widest)
+    for start, end in zip(starts[first].tolist(), ends[np.append(first[1:], len(ends)) - 1].tolist()):
+        while end - start > size:
+            yield start, start + size
+            start += size - widest
+        yield start, end
+
+
+def seeded_passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``doc_id, passage_words, seeds``: the parts of the documents that items may match."""
+    shared = texts.sparkSession.sparkContext.broadcast(_reach_table(seeds))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = shared.value
+        for part, sources in text_slices(batches):
+            rows, passages, held = [], [], []
+            for row, text in enumerate(sources):
+                words = _words(text)
+                at, found = _hits(words, reach)
+                if not len(at):
+                    continue
+                around = reach[:, found.view(np.uint64) >> np.uint64(64 - REACH_BITS)]
+                for start, end in _passages(at, around, len(words)):
+                    rows.append(row)
+                    passages.append(" ".join(words[start:end]))
+                    held.append(np.unique(found[np.searchsorted(at, start):np.searchsorted(at, end)]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(passages, pa.string()), pa.array(held, pa.list_(pa.int64()))],
+                names=["doc_id", "passage_words", "seeds"])
+
+    return texts.mapInArrow(cut, "doc_id long, passage_words string, seeds array<long>")
 
 
-def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """Smith-Waterman score of two word sequences and where in ``passage`` the
-    alignment ends: 1 for equal words, -0.5 for a changed, added or missing one."""
+def local_alignment(item: np.ndarray, passage: np.ndarray) -> float:
+    """Smith-Waterman score of two word sequences: 1 for equal words, -0.5 for
+    a changed, added or missing one."""
     gap = 0.5
     slope = gap * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1)
-    best, end = 0.0, 0
+    best = 0.0
     for word in item:
         fresh = np.zeros(len(passage) + 1)
         fresh[1:] = np.maximum(row[:-1] + np.where(passage == word, 1.0, -gap), row[1:] - gap)
         np.maximum(fresh, 0, out=fresh)
         row = np.maximum.accumulate(fresh + slope) - slope  # gaps in the item, all at once
-        at = int(row.argmax())
-        if row[at] > best:
-            best, end = float(row[at]), at
-    return best, end
+        best = max(best, float(row.max()))
+    return best
+
+
+def passage_score(item: str, passage: str, least_score: float, least_words: int) -> float:
+    """Alignment score over the item's words, 0 where it can't reach ``least_score``."""
+    if f" {item} " in f" {passage} ":
+        return 1.0
+    words = item.split(" ")
+    if len(words) < least_words:
+        return 0.0
+    numbers: dict[str, int] = {}
+    wanted = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+    there = passage.split(" ")
+    given = np.fromiter(map(numbers.get, there, repeat(-1)), np.int64, len(there))
+    # an alignment can't have more equal words than item and passage have in common
+    common = np.minimum(np.bincount(wanted), np.bincount(given[given >= 0], minlength=len(numbers))).sum()
+    return local_alignment(wanted, given) / len(words) if common >= least_score * len(words) else 0.0
 
 
 def find_contamination(
@@ -157,72 +225,30 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id, item_id, score`` of every document and the benchmark items it holds.
 
-    Seeds are word triples of the items.  Each item searches with all of them,
-    as nothing tells beforehand which ones an edited copy has kept.  Around
-    each seed found the passage is aligned with the item; ``score`` is the
-    alignment score over the item's words, 1 for a plain copy, and pairs from
-    ``least_score`` on are returned.  Items under ``least_words`` words are too
-    short to tell an edited copy from chance: a document holds one if it has
-    its whole word sequence, with score 1.  In scripts without spaces each
-    character counts as a word.  Items without any word are left out, as are
-    null ids and texts of the benchmark.
+    Each item searches with its rarest word triples (``rare_seeds``).  Passages
+    that hold one are aligned with the item; ``score`` is the best alignment
+    score over the item's words, 1 for a plain copy, and pairs from
+    ``least_score`` on are returned, one row for each pair of ids.  Items under
+    ``least_words`` words are too short to tell an edited copy from chance: a
+    document holds one if it has its whole word sequence, with score 1.  In
+    scripts without spaces each character counts as a word.  Items without any
+    word are left out, as are null ids and texts of the benchmark.
     """
     texts = id_and_text(docs, id_col, text_col)
-    schema = "doc_id long, item_id long, score double"
-    found = texts.sparkSession.createDataFrame([], schema)
-    for block in item_blocks(benchmark, item_id_col, item_text_col, least_words):
-        found = found.unionByName(texts.mapInArrow(_aligner(texts, block, least_score), schema))
-    return found
-
+    given = id_and_text(benchmark.where(F.col(item_id_col).isNotNull() & F.col(item_text_col).isNotNull()), item_id_col, item_text_col)
+    read = given.distinct().mapInArrow(_read_items, "item_id long, item_words string, n_words int, seeds array<long>")
+    items = stored(read.where("n_words > 0").withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    seeds = item_seeds(items)
+    chosen = stored(rare_seeds(seeds, seed_counts(texts, seeds), least_words), "rare-seeds")
+    passages = stored(seeded_passages(texts, chosen).withColumn("passage", F.monotonically_increasing_id()), "seeded-passages")
 
-def _aligner(texts: DataFrame, block: ItemBlock, least_score: float):
-    shared = texts.sparkSession.sparkContext.broadcast((block, dict(block.seeds()), block.short_items()))
+    pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(chosen.select("seed", "item"), "seed").select("passage", "item").distinct()
+    facing = pairs.join(items.select("item", "item_id", "item_words"), "item").join(passages.drop("seeds"), "passage")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, places_of, short_items = shared.value
-        known = np.array(sorted(places_of), np.int64)
-        for part, sources in text_slices(batches):
-            rows, item_ids, scores = [], [], []
-            for row, text in enumerate(sources):
-                numbers = _numbered(text, items.vocabulary)
-                starts: dict[int, set[int]] = defaultdict(set)
-                for at in _seed_places(numbers, known).tolist():
-                    seed = int((numbers[at] << 42) | (numbers[at + 1] << 21) | numbers[at + 2])
-                    for item, offset in places_of[seed]:
-                        starts[item].add(at - offset)
-                for item in sorted(short_items.within(numbers)):
-                    rows.append(row)
-                    item_ids.append(items.ids[item])
-                    scores.append(1.0)
-                for item, begins in starts.items():
-                    score = _best_score(items.words[item], numbers, sorted(begins), least_score)
-                    if score >= least_score:
-                        rows.append(row)
-                        item_ids.append(items.ids[item])
-                        scores.append(score)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(item_ids, pa.int64()), pa.array(scores, pa.float64())],
-                names=["doc_id", "item_id", "score"])
-
-    return align
-
-
-def _best_score(item: np.ndarray, numbers: np.ndarray, begins: list[int], least: float) -> float:
-    """Best alignment of the item with the passages where it would begin."""
-    slack = len(item) // 2 + 5
-    item_words, item_counts = np.unique(item, return_counts=True)
-    best, covered = 0.0, -1
-    for begin in begins:
-        if begin <= covered:
-            continue
-        covered = begin + slack // 2
-        passage = numbers[max(0, begin - slack):begin + len(item) + 2 * slack]
-        # an alignment can't have more equal words than item and passage have in common
-        ordered = np.sort(passage)
-        counts = np.searchsorted(ordered, item_words, "right") - np.searchsorted(ordered, item_words)
-        if np.minimum(counts, item_counts).sum() < least * len(item):
-            continue
-        best = max(best, local_alignment(item, passage)[0] / len(item))
-        if best > 0.999:
-            break
-    return best
+        for part, sources in text_slices(batches, "passage_words"):
+            scores = [passage_score(item, passage, least_score, least_words) for item, passage in zip(part.column("item_words").to_pylist(), sources)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("item_id"), pa.array(scores, pa.float64())], names=["doc_id", "item_id", "score"])
+
+    scored = facing.select("doc_id", "item_id", "item_words", "passage_words").mapInArrow(align, "doc_id long, item_id long, score double")
+    return scored.where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))

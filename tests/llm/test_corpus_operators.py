@@ -194,7 +194,8 @@ def test_leaks_are_found_edited_or_not(spark, documents):
     docs = documents.select("doc_id", "text").union(spark.createDataFrame(leaks, "doc_id long, text string"))
     found = decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert prose(202, 30) in prose(10, 20_000)  # the long text comes round to the last item
-    assert {(r.doc_id, r.item_id) for r in found} == {(50, 1), (51, 2), (10, 5)}
+    assert prose(1, 22) == prose(201, 30)[-len(prose(1, 22)):]  # documents 1, 2 and 12 begin with most of item 2
+    assert {(r.doc_id, r.item_id) for r in found} == {(50, 1), (51, 2), (10, 5), (1, 2), (2, 2), (12, 2)}
 
 
 def test_half_of_any_text_stays_alike(spark):
@@ -217,6 +218,42 @@ def test_copy_with_every_fifth_word_replaced_is_found(spark):
     assert {(r.doc_id, r.item_id): round(r.score, 2) for r in found} == {(1, 7): 0.72, (2, 7): 1}
 
 
+def test_common_openings_and_frequent_words_hide_no_edited_copy(spark):
+    opening = "which of the following is "
+    items = [(i, opening + prose(300 + i, 9 + i % 30)) for i in range(60)]
+    texts = [opening + prose(900 + i, 40) for i in range(40)]
+    for i, text in items[:30]:
+        words = [f"edit{at}" if at % (4 + i % 5) == 3 else w for at, w in enumerate(text.split())]
+        texts.append(prose(400 + i, 30) + " " + " ".join(words) + " " + prose(500 + i, 700 if i % 7 == 0 else 20))
+    texts += ["which of " * 2000 + items[40][1], None, ""]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    scores = {(r.doc_id, r.item_id): r.score for r in found.collect()}
+    plain = {}
+    for doc, text in enumerate(texts):
+        for item, wanted in items:
+            there, words = decontamination._words(text or ""), decontamination._words(wanted)
+            row, best = [0.0] * (len(there) + 1), 0.0
+            if len(set(words) & set(there)) < len(set(words)) / 3:
+                continue
+            for word in words:
+                fresh = [0.0]
+                for at, other in enumerate(there):
+                    fresh.append(max(0.0, row[at] + (1 if word == other else -0.5), row[at + 1] - 0.5, fresh[at] - 0.5))
+                row, best = fresh, max(best, *fresh)
+            if best >= 0.5 * len(words):
+                plain[doc, item] = best / len(words)
+    assert len(plain) >= 25 and scores.keys() == plain.keys()
+    assert all(abs(scores[pair] - plain[pair]) < 1e-9 for pair in plain)
+
+
+def test_seeds_that_many_items_share_are_left_out(spark):
+    items = spark.createDataFrame([(i, [1, 2, 3] + [100 * i + j for j in range(9)], 14) for i in range(200)], "item long, seeds array<long>, n_words int")
+    seeds = decontamination.item_seeds(items)
+    chosen = decontamination.rare_seeds(seeds, spark.createDataFrame([(100, 5), (1, 70)], "seed long, found long"), 8)
+    assert chosen.where("seed <= 3 and item > 0").count() == 0 and chosen.where("item > 0").count() == 199 * 9
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     items = [(1, "Who wrote Faust?"), (2, "river"), (3, "世界上最高的山峰是哪一座"), (4, "ภูเขา"), (5, "..."), (6, "who wrote")]
     docs = [(1, "So: who wrote FAUST, then"), (2, "who wrote the Faust of a river"), (3, "请问世界上最高的山是哪一座吗"), (4, "ขึ้นภูเขาสูง"),
