@@ -7,12 +7,13 @@ same triples, and an alignment scores each pair.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
-from itertools import repeat
+from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +32,9 @@ _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 #: Words in a seed; items with fewer words are one seed.
 SEED_WORDS = 3
 
-#: A reach table has 2**REACH_BITS places, whatever the size of the benchmark.
+#: A reach table has twice 2**REACH_BITS places, whatever the size of the benchmark.
 REACH_BITS = 21
+_LOW = (1 << REACH_BITS) - 1
 
 #: Passages longer than this, and than four times what their items reach, are cut into overlapping ones.
 PASSAGE_WORDS = 512
@@ -40,26 +42,34 @@ PASSAGE_WORDS = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+class _WordHashes(dict):
+    """64-bit hashes of words, remembering a bounded number of them."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 1 << 20:
+            self.clear()
+        found = self[word] = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
+        return found
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _seeds(words: list[str], size: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``size`` words."""
-    if len(words) < size:
-        return np.empty(0, np.int64)
-    hashes = pd.util.hash_array(np.array(words, object), categorize=False)
-    mixed = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ hashes[i:len(hashes) - size + 1 + i]) * _MIX
+def _seeds(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` words, from the words' hashes."""
+    mixed = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for i in range(size if len(mixed) else 0):
+        mixed = (mixed ^ hashes[i:len(mixed) + i]) * _MIX
         mixed ^= mixed >> np.uint64(29)
-    return mixed.view(np.int64)
+    return mixed
 
 
 def _read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in text_slices(batches):
-        found = [_words(text) for text in texts]
-        seeds = [_seeds(words, min(SEED_WORDS, len(words))) if words else [] for words in found]
+        found, known = [_words(text) for text in texts], _WordHashes()
+        hashes = [np.array([known[word] for word in words], np.uint64) for words in found]
+        seeds = [_seeds(h, min(SEED_WORDS, len(h))).view(np.int64) if len(h) else [] for h in hashes]
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(map(" ".join, found), pa.string()), pa.array(map(len, found), pa.int32()),
              pa.array(seeds, pa.list_(pa.int64()))],
@@ -78,30 +88,48 @@ def item_seeds(items: DataFrame) -> DataFrame:
 
 
 def _reach_table(seeds: DataFrame) -> np.ndarray:
-    """How far items reach around a seed, by the leading bits of its hash; 0 where no item has one.
+    """How far items reach around a seed, at two places that its hash names; 0 where no item has one.
 
-    Its size is fixed, so it can go to every task.  A place that seeds share
-    holds the farthest reach: that costs time, never a match.
+    Its size is fixed, so it can go to every task.  Seeds that share a place
+    leave the farthest reach there: that costs time, never a match.
     """
-    place = F.shiftrightunsigned("seed", 64 - REACH_BITS).cast("int")
-    found = seeds.groupBy(place.alias("place")).agg(F.max("before").alias("before"), F.max("after").alias("after")).toArrow()
-    table = np.zeros((2, 1 << REACH_BITS), np.int32)
+    places = F.array(F.shiftrightunsigned("seed", 64 - REACH_BITS), F.col("seed").bitwiseAND(_LOW) + (1 << REACH_BITS))
+    placed = seeds.select(F.explode(places.cast("array<int>")).alias("place"), "before", "after")
+    found = placed.groupBy("place").agg(F.max("before").alias("before"), F.max("after").alias("after")).toArrow()
+    table = np.zeros((2, 2 << REACH_BITS), np.int32)
     for row, name in enumerate(("before", "after")):
         table[row, found["place"].to_numpy()] = found[name].to_numpy()
     return table
 
 
-def _hits(words: list[str], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and seeds in a text for which the reach table has an entry."""
-    at, seeds = [], []
+@dataclass
+class Hits:
+    """Seeds found in a slice of texts, by text and place."""
+
+    rows: np.ndarray
+    at: np.ndarray
+    seeds: np.ndarray
+    reach: np.ndarray  # words before and after
+
+
+def _find_seeds(found: list[list[str]], hashes: _WordHashes, table: np.ndarray) -> Hits:
+    """The word runs in a slice of texts for which the reach table has entries."""
+    ends = np.cumsum([len(words) for words in found])
+    numbers = np.fromiter(map(hashes.__getitem__, chain.from_iterable(found)), np.uint64, int(ends[-1]) if len(ends) else 0)
+    places, seeds = [], []
     for size in range(1, SEED_WORDS + 1):
-        found = _seeds(words, size)
-        places = np.flatnonzero(reach[1][found.view(np.uint64) >> np.uint64(64 - REACH_BITS)])
-        at.append(places)
-        seeds.append(found[places])
-    at, seeds = np.concatenate(at), np.concatenate(seeds)
-    order = np.argsort(at, kind="stable")
-    return at[order], seeds[order]
+        runs = _seeds(numbers, size)
+        hit = np.flatnonzero(table[1][runs >> np.uint64(64 - REACH_BITS)])
+        hit = hit[table[1][(runs[hit] & np.uint64(_LOW)) + np.uint64(1 << REACH_BITS)] > 0]
+        hit = hit[hit + size <= ends[np.searchsorted(ends, hit, "right")]]  # not across two texts
+        places.append(hit)
+        seeds.append(runs[hit])
+    places, seeds = np.concatenate(places), np.concatenate(seeds)
+    order = np.argsort(places, kind="stable")
+    places, seeds = places[order], seeds[order]
+    rows = np.searchsorted(ends, places, "right")
+    reach = np.minimum(table[:, seeds >> np.uint64(64 - REACH_BITS)], table[:, (seeds & np.uint64(_LOW)) + np.uint64(1 << REACH_BITS)])
+    return Hits(rows, places - np.append(0, ends)[rows], seeds.view(np.int64), reach)
 
 
 def seed_counts(texts: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -109,9 +137,10 @@ def seed_counts(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_reach_table(seeds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
         for _, sources in text_slices(batches):
-            hits = [_hits(_words(text), shared.value)[1] for text in sources]
-            found, times = np.unique(np.concatenate(hits), return_counts=True)
+            hits = _find_seeds([_words(text) for text in sources], hashes, shared.value)
+            found, times = np.unique(hits.seeds, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(times, pa.int64())], names=["seed", "found"])
 
     return texts.mapInArrow(count, "seed long, found long").groupBy("seed").agg(F.sum("found").alias("found"))
@@ -161,19 +190,18 @@ def seeded_passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_reach_table(seeds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = shared.value
+        hashes = _WordHashes()
         for part, sources in text_slices(batches):
+            words = [_words(text) for text in sources]
+            hits = _find_seeds(words, hashes, shared.value)
             rows, passages, held = [], [], []
-            for row, text in enumerate(sources):
-                words = _words(text)
-                at, found = _hits(words, reach)
-                if not len(at):
-                    continue
-                around = reach[:, found.view(np.uint64) >> np.uint64(64 - REACH_BITS)]
-                for start, end in _passages(at, around, len(words)):
+            for row in np.unique(hits.rows).tolist():
+                own = slice(*np.searchsorted(hits.rows, [row, row + 1]))
+                at, seeds_there = hits.at[own], hits.seeds[own]
+                for start, end in _passages(at, hits.reach[:, own], len(words[row])):
                     rows.append(row)
-                    passages.append(" ".join(words[start:end]))
-                    held.append(np.unique(found[np.searchsorted(at, start):np.searchsorted(at, end)]))
+                    passages.append(" ".join(words[row][start:end]))
+                    held.append(np.unique(seeds_there[np.searchsorted(at, start):np.searchsorted(at, end)]))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(passages, pa.string()), pa.array(held, pa.list_(pa.int64()))],
                 names=["doc_id", "passage_words", "seeds"])
