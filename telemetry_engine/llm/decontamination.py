@@ -29,6 +29,9 @@ _UNSPACED = (
 )
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
+#: Splits plain ASCII text at the same places, several times faster.
+_ASCII_GAPS = {code: " " for code in range(128) if not chr(code).isalnum()}
+
 #: Words in a seed; items with fewer words are one seed.
 SEED_WORDS = 3
 
@@ -53,7 +56,8 @@ class _WordHashes(dict):
 
 
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    text = text.lower()
+    return text.translate(_ASCII_GAPS).split() if text.isascii() else _WORD.findall(text)
 
 
 def _seeds(hashes: np.ndarray, size: int) -> np.ndarray:
