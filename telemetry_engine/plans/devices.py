@@ -311,3 +311,41 @@ WITH r AS (
 )
 SELECT *, epoch(bucket_ts) - epoch("timestamp") AS lag_s FROM r WHERE epoch(bucket_ts) - epoch("timestamp") > 3600
 """
+
+
+def cloned_device_ids(spark: SparkSession, root: str, within_s: int = 60) -> DataFrame:
+    """Device ids that report into different organisations within ``within_s`` seconds.
+
+    Such an id is probably used by two senders.  Repeated seconds are counted
+    before anything is compared.  Each hour of a device is searched by itself,
+    together with the edges of its neighbours, so no device is one task.
+    """
+    seconds = (
+        _activity(spark, root).where(F.col("device_id") != "").withColumn("at", bucket_second()).where(F.col("at").isNotNull())
+        .groupBy("device_id", "org_id", "at").agg(F.count("*").alias("rows"))
+        .withColumn("second", F.unix_date(F.to_date("at")).cast("long") * 86400 + F.hour("at") * 3600 + F.minute("at") * 60 + F.second("at"))
+    )
+    hour = lambda shift: F.floor((F.col("second") + shift) / 3600)
+    near = seconds.withColumn("hour", F.explode(F.array_distinct(F.array(hour(-within_s), hour(0), hour(within_s)))))
+    around = Window.partitionBy("device_id", "hour").orderBy("second").rangeBetween(-within_s, within_s)
+    compared = near.withColumn("conflict", F.min("org_id").over(around) != F.max("org_id").over(around))
+    return compared.where(F.col("conflict") & (F.col("hour") == hour(0))).groupBy("device_id").agg(
+        F.sum("rows").alias("conflict_rows"),
+        F.count_distinct("org_id").alias("org_count"),
+        F.min("at").alias("first_conflict"),
+        F.max("at").alias("last_conflict"),
+    )
+
+
+CLONED_DEVICE_IDS_SQL = f"""
+WITH r AS (
+  SELECT device_id, org_id, make_timestamp(year, month, day, hour, minutes, seconds) AS seen, count(*) AS n
+  FROM data_collector WHERE device_id <> '' AND {VALID_SECOND} GROUP BY ALL
+)
+SELECT device_id, CAST(sum(n) AS BIGINT) AS conflict_rows, count(DISTINCT org_id) AS org_count,
+       min(seen) AS first_conflict, max(seen) AS last_conflict
+FROM r WHERE EXISTS (
+  SELECT 1 FROM r o WHERE o.device_id = r.device_id AND o.org_id <> r.org_id
+    AND o.seen BETWEEN r.seen - INTERVAL 60 SECOND AND r.seen + INTERVAL 60 SECOND)
+GROUP BY device_id
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_engine import schemas
@@ -20,10 +20,13 @@ from telemetry_engine.operators.migration import legacy_to_current, null_key_pre
 from telemetry_engine.plans.calendar_sql import VALID_SECOND
 from telemetry_engine.session import materialize, new_work_path
 from telemetry_engine.sources.tables import (
+    finish_pending_swap,
     latest_per_key,
+    overwrite_partitions,
     read_partitioned,
     scan_table,
     upsert_table,
+    within_values,
     write_partitioned,
 )
 
@@ -272,3 +275,65 @@ SELECT k.year, k.month, k.day, k.hour, count(*) AS legacy_keys, count(c.year) AS
 FROM k LEFT JOIN c USING ({_KEY_SQL})
 GROUP BY k.year, k.month, k.day, k.hour
 """
+
+
+#: Transaction id that the migration gives to the rows it copies.
+MIGRATED_TRANSACTION = "txn_id"
+
+
+def _repaired_params(params: Column) -> Column:
+    """A parameter map whose entries stored whole (``k=v`` as key and as value) are split again.
+
+    The map stays as it is if a key would then occur twice.
+    """
+    def repaired(entry: Column) -> Column:
+        whole = (entry.key == entry.value) & F.contains(entry.key, F.lit("="))
+        value = F.substring(entry.key, F.instr(entry.key, "=") + 1, F.length(entry.key))
+        split = F.struct(F.substring_index(entry.key, "=", 1).alias("key"), F.nullif(value, F.lit("null")).alias("value"))
+        return F.when(whole, split).otherwise(entry)
+
+    entries = F.transform(F.map_entries(params), repaired)
+    keys = F.transform(entries, lambda entry: entry.key)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_entries(entries)).otherwise(params)
+
+
+def repair_migrated_params(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Split the free parameters that migrated rows hold as whole entries; returns the stored table.
+
+    Only receive hours with such rows are rewritten.  They are staged and
+    swapped in as by an upsert, so after a stop the next run completes the
+    swap, and a run with nothing left to repair writes nothing.  Without a
+    ``target`` the activity under ``root`` is stored first.
+    """
+    if target is None:
+        target = new_work_path(spark, "data_collector")
+        load_activity_partitioned(spark, root, target)
+    hours = schemas.CALENDAR_HOUR
+    finish_pending_swap(spark, target, hours, schemas.ACTIVITY_SORT)
+    rows = read_partitioned(spark, target, schemas.CURRENT)
+    migrated = F.col("transaction_id") == MIGRATED_TRANSACTION
+    entries = lambda params: F.array_sort(F.map_entries(params))
+    changed = migrated & (entries(_repaired_params(F.col("user_param"))) != entries(F.col("user_param")))
+    touched = materialize(rows.where(changed).select(*hours).distinct())
+    if touched.isEmpty():
+        return rows
+    affected = rows.where(within_values(touched, hours)).join(touched, list(hours), "left_semi")
+    repaired = F.when(migrated, _repaired_params(F.col("user_param"))).otherwise(F.col("user_param"))
+    overwrite_partitions(affected.withColumn("user_param", repaired), target, hours, schemas.ACTIVITY_SORT)
+    return read_partitioned(spark, target, schemas.CURRENT)
+
+
+REPAIR_MIGRATED_PARAMS_SQL = """
+WITH r AS (
+  SELECT *, list_transform(map_entries(user_param), lambda e: CASE
+    WHEN e.key = e.value AND contains(e.key, '=') THEN {
+      'key': split_part(e.key, '=', 1), 'value': nullif(substr(e.key, instr(e.key, '=') + 1), 'null')}
+    ELSE e END) AS split
+  FROM data_collector
+)
+SELECT * EXCLUDE (split) REPLACE (CASE
+  WHEN transaction_id = 'txn_id' AND user_param IS NOT NULL
+    AND len(list_distinct(list_transform(split, lambda e: e.key))) = len(split) THEN map_from_entries(split)
+  ELSE user_param END AS user_param)
+FROM r
+"""
