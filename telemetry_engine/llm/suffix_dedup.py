@@ -13,99 +13,34 @@ from pyspark.sql import functions as F
 from telemetry_engine.llm.repeats import default_buckets, joined, keyed_texts, known_mask, repeated_grams, smallest_grams
 from telemetry_engine.llm.texts import stored, text_slices
 
-#: Bytes by which suffixes are sorted before tries order what is still equal.
-SHALLOW = 16
-
 #: Bytes of text that are sorted together, on average.
 GROUP_BYTES = 16 << 20
 
 _LAST = np.iinfo(np.int64).max
 
 
-class BlindTrie:
-    """Orders strings of one length that share a long prefix.
-
-    An inner node is ``[position, children by byte]`` and knows only where its
-    strings differ; a leaf is the list of equal strings' numbers.
-    """
-
-    def __init__(self, data: bytes, length: int) -> None:
-        self.data, self.length = data, length
-        self.root: list | None = None
-
-    def add(self, start: int) -> None:
-        data, length = self.data, self.length
-        if self.root is None:
-            self.root = [-1, [start]]
-            return
-        node = self.root
-        while node[0] >= 0:  # go down blindly, looking only at the branching bytes
-            node = node[1].get(data[start + node[0]]) or next(iter(node[1].values()))
-        other = node[1][0]
-        mine, its = data[start:start + length], data[other:other + length]
-        if mine == its:
-            node[1].append(start)
-            return
-        at = next(i for i, (a, b) in enumerate(zip(mine, its)) if a != b)
-        parent, byte, node = None, 0, self.root
-        while 0 <= node[0] < at:
-            parent, byte = node, mine[node[0]]
-            node = parent[1][byte]
-        if node[0] == at:
-            node[1][mine[at]] = [-1, [start]]
-            return
-        branch = [at, {mine[at]: [-1, [start]], its[at]: node}]
-        if parent is None:
-            self.root = branch
-        else:
-            parent[1][byte] = branch
-
-    def leaves(self) -> Iterator[list[int]]:
-        """Starts of equal strings together, in the order of the strings."""
-        open_nodes = [self.root] if self.root else []
-        while open_nodes:
-            node = open_nodes.pop()
-            if node[0] < 0:
-                yield node[1]
-            else:
-                open_nodes += [node[1][byte] for byte in sorted(node[1], reverse=True)]
-
-
 def sort_suffixes(data: bytes, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order the strings ``data[s:s + length]`` and tell which are equal.
 
     Returns the starts in the order of their strings, and for each whether its
-    string differs from the one before it.  Multikey sorting on the first
-    ``SHALLOW`` bytes, eight at a time, comes first; only groups that are still
-    equal then go through a blind trie.
+    string differs from the one before it.  Multikey sorting takes eight bytes
+    at a time; only groups that are equal so far and differ in the next eight
+    are sorted further.
     """
+    starts = starts.copy()
+    fresh = np.zeros(len(starts), bool)
     if not len(starts):
-        return starts, np.empty(0, bool)
-    padded = np.frombuffer(data + bytes(SHALLOW), np.uint8)
-    words = np.lib.stride_tricks.as_strided(padded[:-SHALLOW or None], (len(data), 8), (1, 1))
-    word_at = lambda at: np.ascontiguousarray(words[at]).view(">u8").ravel().astype(np.uint64)
-    high, low = word_at(starts), word_at(np.minimum(starts + 8, len(data) - 1))
-    order = np.lexsort((low, high))
-    starts, high, low = starts[order], high[order], low[order]
-    fresh = np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])]
-    begins = np.flatnonzero(fresh)
-    sizes = np.diff(np.r_[begins, len(starts)])
-    # where all strings of a group are equal to the end, there is nothing left to order
-    differs = np.zeros(len(starts), bool)
-    for at in [*range(SHALLOW, length - 8, 8), length - 8]:
-        word = word_at(starts + at)
-        differs[1:] |= word[1:] != word[:-1]
-    open_groups = (sizes > 1) & np.logical_or.reduceat(differs & ~fresh, begins)
-    for begin, size in zip(begins[open_groups].tolist(), sizes[open_groups].tolist()):
-        group = starts[begin:begin + size].tolist()
-        trie = BlindTrie(data, length)
-        for start in group:
-            trie.add(start)
-        at = begin
-        for leaf in trie.leaves():
-            starts[at:at + len(leaf)] = leaf
-            fresh[at] = True
-            at += len(leaf)
+        return starts, fresh
+    fresh[0] = True
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+    for at in [*range(0, length - 8, 8), length - 8]:
+        word = words[starts + at].astype(np.uint64)
+        group = np.cumsum(fresh, dtype=np.int32) - 1
+        differs = np.r_[False, word[1:] != word[:-1]] & ~fresh
+        some = np.flatnonzero(np.logical_or.reduceat(differs, np.flatnonzero(fresh))[group])
+        order = some[np.lexsort((word[some], group[some]))]
+        starts[some], word[some] = starts[order], word[order]
+        fresh[1:] |= word[1:] != word[:-1]
     return starts, fresh
 
 
@@ -129,7 +64,9 @@ def _earliest_owner(segments: list[bytes], owners: np.ndarray, length: int, gram
         shared = np.flatnonzero((times[which] > 1)[segment])
         if len(shared):
             order, fresh = sort_suffixes(data, starts[shared], length)
-            position = shared[np.searchsorted(starts[shared], order)]
+            places = np.empty(len(data), np.int32)
+            places[starts[shared]] = shared
+            position = places[order]
             least = np.minimum.reduceat(earliest[position], np.flatnonzero(fresh))
             earliest[position] = least[np.cumsum(fresh) - 1]
     return earliest, begins

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -56,6 +57,21 @@ def test_suffixes_sort_like_strings():
     assert fresh.tolist() == [True] + [a != b for a, b in zip(strings, strings[1:])]
 
 
+def test_sorting_takes_no_python_step_for_each_suffix():
+    def calls(copies):
+        # made-up near copies: equal for 32 bytes, then different
+        data = b"".join(b"the same opening of thirty-two b" + b"%018d" % i for i in range(copies))
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            suffix_dedup.sort_suffixes(data, np.arange(copies) * 50, 50)
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    assert calls(2000) < 2 * calls(20)
+
+
 def test_repeated_windows_go(documents):
     counts = Counter(tuple(w[i:i + 35]) for _, t in pairs(documents) for w in [t.encode().split()] for i in range(len(w) - 34))
     for r, text in by_text(word_windows.remove_repeated_windows(documents), documents):
