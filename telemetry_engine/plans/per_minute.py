@@ -252,39 +252,33 @@ WHERE org_bucket IS NULL OR project_bucket IS NULL OR org_id IS NULL OR project_
 def txn_count_per_minute_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every filed request: 60 zero-filled minute counts per valid request.
 
-    Invalid requests are dropped first.  Each valid request expands to its 60
-    minutes; the activity's per-minute counts are joined with the distinct
-    requested (context, minute) cells, and those counts are joined back to
-    every request that asked.
-    Adaptive execution broadcasts the requested cells when they are small and
-    shuffles otherwise.
+    Invalid requests are dropped first.  A request's window lies in two clock
+    hours, so each request meets the minute counts of its context in these two
+    hours, and only then expands to its 60 minutes.  The joins are merged, not
+    broadcast: requests and contexts both grow with the number of tenants, and
+    their size in memory is a multiple of what they take when compressed.
     """
     requests = request_problems(scan_table(spark, root, "minute_requests")).where(F.col("reason").isNull())
-    end = _request_end_minute()
-    asked = (
-        requests.select("request_id", *schemas.CONTEXT, end.alias("_end"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_MINUTES - 1))))
-        .withColumn("minute_ts", F.timestamp_add("MINUTE", F.col("slot") - WINDOW_MINUTES, F.col("_end")))
-        .drop("_end")
-    )
-    cells = asked.select(*schemas.CONTEXT, "minute_ts").distinct().withColumns({
-        "year": F.year("minute_ts"), "month": F.month("minute_ts"), "day": F.dayofmonth("minute_ts"),
-        "hour": F.hour("minute_ts"), "minutes": F.minute("minute_ts"),
-    })
-    # Activity is counted per stored minute first (combined map-side, so only
-    # one row per minute and context crosses the network), then matched to
-    # the requested cells.
+    asked = requests.select("request_id", *schemas.CONTEXT, _request_end_minute().alias("_end"))
+    hours = asked.select(
+        "request_id", *schemas.CONTEXT, "_end",
+        F.explode(F.array(F.timestamp_add("HOUR", F.lit(-1), "_end"), F.col("_end"))).alias("_in"),
+    ).select("*", F.year("_in").alias("year"), F.month("_in").alias("month"), F.dayofmonth("_in").alias("day"),
+             F.hour("_in").alias("hour")).drop("_in")
     # The calendar values that requests ask for, bounded in number, prune the
-    # scan; no raw row is shuffled by its hour.
-    activity = scan_table(spark, root, "data_collector").where(within_values(cells, schemas.CALENDAR_HOUR))
-    per_cell = _count_per_minute(activity)
-    counts = per_cell.join(cells, schemas.CONTEXT + schemas.CALENDAR_HOUR + ["minutes"], "inner").select(
-        *schemas.CONTEXT, "minute_ts", "txn_count"
-    )
-    out = asked.join(counts, schemas.CONTEXT + ["minute_ts"], "left")
-    return out.select(
-        "request_id", "slot", "minute_ts", F.coalesce(F.col("txn_count"), F.lit(0)).cast("long").alias("txn_count")
+    # scan.  Activity is counted per stored minute before anything is shuffled.
+    activity = scan_table(spark, root, "data_collector").where(within_values(hours, schemas.CALENDAR_HOUR)).where("minutes is not null")
+    per_hour = _count_per_minute(activity).groupBy(*schemas.CALENDAR_HOUR, *schemas.CONTEXT).agg(
+        F.map_from_entries(F.collect_list(F.struct("minutes", "txn_count"))).alias("_counts")
     )
+    found = hours.join(per_hour.hint("merge"), schemas.CALENDAR_HOUR + schemas.CONTEXT, "left")
+    # minutes before the end's own belong to its hour, the others to the hour before
+    slot = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_MINUTES - 1))).alias("slot")
+    minutes = found.select("request_id", "_end", "hour", "_counts", slot).withColumn(
+        "minute_ts", F.timestamp_add("MINUTE", F.col("slot") - WINDOW_MINUTES, F.col("_end"))
+    ).where(F.hour("minute_ts") == F.col("hour"))
+    count = F.try_element_at("_counts", F.minute("minute_ts"))
+    return minutes.select("request_id", "slot", "minute_ts", F.coalesce(count, F.lit(0)).cast("long").alias("txn_count"))
 
 
 TXN_COUNT_PER_MINUTE_REQUESTS_SQL = """

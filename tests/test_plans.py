@@ -88,6 +88,14 @@ def test_requests_shuffle_activity_only_after_counting(spark, sf001):
     assert "partial_count" in plan[above + 1]
 
 
+def test_requests_are_not_broadcast(spark, sf001):
+    # their number grows with the tenants, and so would the driver's memory
+    df = per_minute.txn_count_per_minute_requests(spark, sf001)
+    df.collect()
+    plan = _plan(df, "simple")
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 _WRITERS = ("migrate", "upsert", "load_activity", "stream_", "build_hourly", "validate_legacy", "timed",
             "clusters")
 
