@@ -9,7 +9,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_engine.session import new_work_path
+from telemetry_engine.session import stored as stored
 from telemetry_engine.sources.tables import table_path
 
 #: Bytes of text that a task turns into Python strings at a time.
@@ -20,17 +20,6 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once into the shared checkpoint folder and read it from there.
-
-    Used where a result is read several times or ends a round of an iteration:
-    it is computed once, and a lost executor takes nothing of it away.
-    """
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, a null text as the empty one.
 
