@@ -72,7 +72,7 @@ ARCHIVE_OLD_ACTIVITY_SQL = "SELECT * FROM data_collector WHERE (year, month, day
 def store_tenant_tables(spark: SparkSession, root: str, target: str) -> None:
     """Store every table with tenants' data under ``target``, partitioned by day."""
     for table in ORGANISATION_COLUMNS:
-        write_partitioned(scan_table(spark, root, table), table_path(target, table), schemas.CALENDAR_DAY)
+        write_partitioned(scan_table(spark, root, table), table_path(target, table), schemas.CALENDAR_DAY, in_place=True)
 
 
 _ERASURE = "job long, organisation string, table_name string, removed_rows long, kept_rows long, finished boolean"
@@ -127,7 +127,7 @@ def erase_organisation(
             others = stored[table].where(within_values(touched, day)).join(F.broadcast(touched), day, "left_semi").where(
                 ~F.col(column).eqNullSafe(F.lit(organisation)))
             emptied = [partition_folder([(c, d[c]) for c in day]) for d in hit if not d.kept]
-            overwrite_partitions(others.select(stored[table].columns), table_path(target, table), day, emptied=emptied)
+            overwrite_partitions(others.select(stored[table].columns), table_path(target, table), day, emptied=emptied, in_place=True)
     done = [(*tuple(c)[:5], True) for c in counts]
     spark.createDataFrame(done, _ERASURE).coalesce(1).write.mode("append").parquet(log)
     return spark.createDataFrame([tuple(c)[2:5] for c in counts], "table_name string, removed_rows long, kept_rows long")
