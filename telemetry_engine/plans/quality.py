@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetry_engine import schemas
-from telemetry_engine.sources.tables import scan_table
+from telemetry_engine.sources.tables import scan_table, split_by_shared_key
 
 
 def _comparable(df: DataFrame) -> DataFrame:
@@ -20,22 +20,22 @@ def _comparable(df: DataFrame) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, table: str, key: list[str]) -> DataFrame:
-    distinct_rows = _comparable(df).groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    _, shared = split_by_shared_key(df, key)  # a row alone with its key repeats nothing
+    distinct_rows = _comparable(shared).groupBy(*df.columns).agg(F.count("*").alias("_n"))
     per_key = distinct_rows.groupBy(*key).agg(F.count("*").alias("_variants"), F.sum("_n").alias("_rows"))
-    return per_key.agg(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"),
-        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_variants"), F.lit(0))).cast("long").alias("repeat_rows"),
+    repeats = per_key.agg(
+        F.coalesce(F.sum(F.col("_rows") - F.col("_variants")), F.lit(0)).cast("long").alias("repeat_rows"),
         F.count_if(F.col("_variants") >= 2).alias("conflicting_keys"),
     )
+    total = df.agg(F.lit(table).alias("table_name"), F.count("*").alias("total_rows"))
+    return total.crossJoin(repeats)  # one row each
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per activity table: rows, exact repeats, and keys held by differing rows.
 
-    Rows are grouped on all columns (nulls equal, maps by their entries); the
-    distinct rows are then grouped by key.  Both are ordinary aggregations
-    with map-side combining.
+    Rows that share a key are grouped on all columns (nulls equal, maps by
+    their entries); the distinct rows are then grouped by key.
     """
     cur = _duplicates(scan_table(spark, root, "data_collector"), "data_collector", schemas.KEY)
     leg = _duplicates(scan_table(spark, root, "data_collector2"), "data_collector2", schemas.LEGACY_KEY)
