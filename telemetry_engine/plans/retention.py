@@ -69,10 +69,14 @@ def archive_old_activity(
 ARCHIVE_OLD_ACTIVITY_SQL = "SELECT * FROM data_collector WHERE (year, month, day) < (2026, 3, 2)"
 
 
-def store_tenant_tables(spark: SparkSession, root: str, target: str) -> None:
-    """Store every table with tenants' data under ``target``, partitioned by day."""
+def store_tenant_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store every table with tenants' data under ``target``, partitioned by day;
+    returns the stored current activity.  A table has few days, so each task
+    writes its own rows without a shuffle."""
+    target = target or new_work_path(spark, "tenant-tables")
     for table in ORGANISATION_COLUMNS:
         write_partitioned(scan_table(spark, root, table), table_path(target, table), schemas.CALENDAR_DAY, in_place=True)
+    return read_partitioned(spark, table_path(target, "data_collector"), schemas.CURRENT)
 
 
 _ERASURE = "job long, organisation string, table_name string, removed_rows long, kept_rows long, finished boolean"
