@@ -10,6 +10,7 @@ rerun (or a restart after a failure) gives the same target.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,14 @@ def load_activity_partitioned(spark: SparkSession, root: str, target: str | None
 LOAD_ACTIVITY_PARTITIONED_SQL = "SELECT * FROM data_collector"
 
 
-def _stage_current(spark: SparkSession, root: str) -> str:
+def _stage_current(spark: SparkSession, root: str, partition_by: Sequence[str] = schemas.CALENDAR_HOUR) -> str:
     """A partitioned copy of the current table, one row per key (latest
-    timestamp), to migrate into."""
+    timestamp), to migrate into.  A table has few days, so by day each task
+    writes its own rows without a shuffle."""
     target = new_work_path(spark, "data_collector")
     current = latest_per_key(scan_table(spark, root, "data_collector"), schemas.KEY)
-    write_partitioned(current, target, schemas.CALENDAR_HOUR, sort_by=schemas.ACTIVITY_SORT)
+    write_partitioned(current, target, partition_by, sort_by=schemas.ACTIVITY_SORT,
+                      in_place=list(partition_by) == schemas.CALENDAR_DAY)
     return target
 
 
@@ -69,29 +72,37 @@ def migrate_legacy(
     target: str,
     map_mode: str = "entry",
     quarantine: str | None = None,
+    partition_by: Sequence[str] = schemas.CALENDAR_HOUR,
 ) -> DataFrame:
-    """Upsert the legacy table under ``root`` into the partitioned current
-    table at ``target``; legacy rows with a null key column are written to
+    """Upsert the legacy table under ``root`` into the current table at
+    ``target``, which is partitioned by ``partition_by``; legacy rows with a null key column are written to
     a new run folder under ``quarantine`` instead.  Returns the target read
     back."""
     legacy = scan_table(spark, root, "data_collector2")
     bad = null_key_predicate(schemas.LEGACY_KEY)
     legacy.where(bad).write.parquet(_quarantine_run(spark, quarantine, "migration-quarantine"))
     rows = legacy_to_current(legacy.where(~bad), map_mode)
-    return upsert_table(rows, target, schemas.KEY, schemas.CALENDAR_HOUR, schemas.CURRENT,
-                        sort_by=schemas.ACTIVITY_SORT)
+    return upsert_table(rows, target, schemas.KEY, partition_by, schemas.CURRENT, sort_by=schemas.ACTIVITY_SORT)
+
+
+def _migrate(spark: SparkSession, root: str, target: str | None, map_mode: str) -> DataFrame:
+    """Migrate into ``target``, or into a copy of the current table under ``root`` that is kept by day."""
+    if target:
+        return migrate_legacy(spark, root, target, map_mode)
+    by_day = schemas.CALENDAR_DAY
+    return migrate_legacy(spark, root, _stage_current(spark, root, by_day), map_mode, partition_by=by_day)
 
 
 def migrate_activity(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Copy legacy activity into the current table by key, parameters as
     stringified ``k=v`` entries.  With no ``target``, the current table under
-    ``root`` is first staged into a new partitioned table."""
-    return migrate_legacy(spark, root, target or _stage_current(spark, root), "entry")
+    ``root`` is first staged into a new table partitioned by day."""
+    return _migrate(spark, root, target, "entry")
 
 
 def migrate_activity_kv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The same migration with parameters copied key to value."""
-    return migrate_legacy(spark, root, target or _stage_current(spark, root), "kv")
+    return _migrate(spark, root, target, "kv")
 
 
 _KEY_SQL = ("year, month, day, hour, org_bucket, project_bucket, org_id, project_id, environment, "
