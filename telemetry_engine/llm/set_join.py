@@ -33,6 +33,9 @@ GROUP_TOKENS = 50_000
 #: Sets held against one group in one task.
 GROUP_QUERIES = 4_000
 
+#: Cells in which wanted documents are marked, one bit each.
+MARK_CELLS = 1 << 26
+
 #: Sets with a rare token in common from which they are first held against one of them.
 CROWD = 16
 
@@ -118,17 +121,20 @@ def _rare_entries(texts: DataFrame, size: int, percent: int, order: RareFirst) -
     return found.withColumn("others", others).where(F.col("others") >= percent * F.col("size")).select("token", "lead", "size", "rest")
 
 
-def _members(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``set_id, members``: the shingle sets of the listed documents, packed."""
-
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for part, sources in text_slices(batches):
-            packed = pa.array([shingle_set(text, size, hashes).tobytes() for text in sources], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], names=["set_id", "members"])
+def _likely_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``set_id, text`` of all documents listed in ``ids``, and of few others.
 
-    wanted = texts.join(ids.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-    return wanted.mapInArrow(to_sets, "set_id long, members binary").where("length(members) > 0")
+    The ids are marked in a bitmap of fixed size that every task can hold, so
+    the texts nobody asks for are left out before any text is shuffled.
+    """
+    cell_of = lambda name: F.pmod(F.xxhash64(name), F.lit(MARK_CELLS))
+    marks = ids.groupBy(F.bitmap_bucket_number(cell_of("set_id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell_of("set_id"))).alias("bits"))
+    bit = F.bitmap_bit_position(cell_of("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    placed = texts.withColumn("bucket", F.bitmap_bucket_number(cell_of("doc_id")))
+    return placed.join(F.broadcast(marks), "bucket").where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(
+        F.col("doc_id").alias("set_id"), "text")
 
 
 def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -156,22 +162,26 @@ def _opened(groups: DataFrame, asked: DataFrame, texts: DataFrame, size: int, pe
     key = ["head", "part", "share"]
     # stored, so that its true size decides how the texts are joined
     meetings = stored(holders.unionByName(askers), "meetings")
-    rows = meetings.join(_members(texts, meetings.select("set_id").distinct(), size), "set_id")
+    # texts travel, as they take less room than their sets
+    rows = meetings.join(_likely_texts(texts, meetings), "set_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         current, held, union, linked = None, [], None, set()
         for batch in batches:
             found = []
             columns = [batch.column(c).to_pylist() for c in (*key, "asks", "set_id", "own")]
-            for head, part, share, asks, set_id, own, packed in zip(*columns, batch.column("members")):
+            for head, part, share, asks, set_id, own, text in zip(*columns, batch.column("text")):
                 if (head, part, share) != current:
                     current, held, union, linked = (head, part, share), [], None, set()
-                tokens = np.frombuffer(packed.as_buffer(), np.uint64)
+                if asks and own in linked:
+                    continue
+                tokens = shingle_set(text.as_py(), size, hashes)
+                if not len(tokens):
+                    continue  # another text of an id that repeats
                 if not asks:
                     held.append((set_id, tokens))
                     continue
-                if own in linked:
-                    continue
                 if union is None:
                     union = np.unique(np.concatenate([t for _, t in held]))
                 at = np.minimum(np.searchsorted(union, tokens), len(union) - 1)

@@ -57,3 +57,13 @@ def test_sizes_nulls_and_empty_tables(spark, documents):
         words = texts[r.doc_id].encode().lower().split()
         assert r.n_shingles == (len({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}) if words else 0)
     assert set_join.join_alike(documents.limit(0)).collect() == []
+
+
+def test_texts_nobody_asks_for_are_left_out_before_the_join(spark):
+    texts = spark.range(-20_000, 20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    ids = spark.range(-20_000, 20_000, 100).selectExpr("id AS set_id")
+    likely = set_join._likely_texts(texts, ids.union(ids))
+    found = {r.set_id: r.text for r in likely.collect()}
+    assert {r.set_id for r in ids.collect()} <= set(found) and len(found) < 420
+    assert all(text == f"text {k}" for k, text in found.items())
+    assert "hashpartitioning(doc_id" not in likely._jdf.queryExecution().toString()
